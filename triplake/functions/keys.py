@@ -26,6 +26,16 @@ def binary_row_key(feed: Feed, separator: str = "") -> Column:
     return F.unhex(F.md5(_key_text(feed, feed.identity, separator, time_suffix="+00")))
 
 
+def key_sieve(feed: Feed, columns: Sequence[str]) -> Column:
+    """A cheap 64-bit hash that is equal whenever the row key over ``columns`` is.
+
+    A time cannot be mistaken for part of its neighbours, so it need not be written out as text.
+    """
+    times = (feed.pickup, feed.dropoff)
+    others = [column for column in columns if column not in times]
+    return F.xxhash64(*times, _key_text(feed, others, separator="", time_suffix=""))
+
+
 def key_as_hex(key: str) -> Column:
     """A binary key in lower-case hex, for people to read."""
     return F.lower(F.hex(key))

@@ -1,48 +1,68 @@
 """Iterative work on a directed graph, given as ``source``, ``target`` and ``weight`` rows.
 
-Each step is a join and an aggregation that ends in a reliable checkpoint. Whether to go on is
-measured during that same job.
+Each pair of nodes has one edge at most. Every step ends in a reliable checkpoint, and whether to
+go on is measured in the job that writes it.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Observation
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import fits_broadcast, lookup
+from triplake.operators.joins import lookup
 from triplake.storage.scratch import Scratch, cut_lineage
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    edges_per_block: int = 1_000_000,
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; the scores sum to 1.
 
     Edges must run between the listed nodes. From a node without edges the walker always jumps.
-    Iteration ends when the scores together move by less than ``tolerance``.
+
+    The nodes are hashed into blocks of bounded size. In each step a join brings every block the
+    current scores of the nodes that feed it, and the block settles its own scores in memory
+    (block Jacobi). Only flow between blocks takes further steps, and those end when the scores
+    together move by less than ``tolerance``.
     """
-    with Scratch(nodes.sparkSession) as scratch:
-        edges = scratch.keep(edges)
-        outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-        nodes = scratch.keep(nodes.select("node").join(outflow, "node", "left"))
-        size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.isnull("outflow"))).first()
-        state = cut_lineage(nodes.withColumn("score", F.lit(1 / max(size, 1))))
-        stranded, small = dead_ends / max(size, 1), fits_broadcast(nodes)
-
-        # The error shrinks by at least the damping factor in each step.
-        for _ in range(math.ceil(math.log(tolerance / 2, damping)) if size else 0):
-            jump = (1 - damping + damping * stranded) / size
-            state, measured = _checkpoint_measuring(
-                _spread_scores(state, edges, damping, jump, small),
-                moved=F.sum(F.abs(F.col("score") - F.col("before"))),
-                stranded=F.sum(F.when(F.isnull("outflow"), F.col("score")).otherwise(0.0)),
-            )
-            stranded = measured["stranded"]
-            if measured["moved"] < tolerance:
-                break
-    return state.select("node", "score")
+    moves, measured = _checkpoint_measuring(
+        _transitions(nodes, edges),
+        moves=F.count("*"),
+        nodes=F.count_if("is_loop"),
+        dead_ends=F.count_if("dead_end"),
+    )
+    size = measured.get("nodes", 0)
+    if not size:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    blocks = math.ceil(measured["moves"] / edges_per_block)
+    moves = moves.withColumn("block", F.pmod(F.hash("target"), F.lit(blocks)))
+    scores = moves.where("is_loop").select("node", F.lit(1 / size).alias("score"))
+    stranded = measured["dead_ends"] / size
+
+    # An error shrinks by at least the damping factor each time that the scores are passed on.
+    enough = math.ceil(math.log(tolerance / 100, damping))
+    for _ in range(enough):
+        jump = (1 - damping + damping * stranded) / size
+        scores, measured = _checkpoint_measuring(
+            _settle_blocks(moves.join(scores, "node"), damping, jump, enough),
+            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
+            total=F.sum("score"),
+            stranded=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
+        )
+        # The jumps were held fixed meanwhile, which may have let the total drift from 1.
+        scores = scores.select("node", (F.col("score") / measured["total"]).alias("score"))
+        stranded = measured["stranded"] / measured["total"]
+        if blocks == 1 or measured["moved"] < tolerance:
+            break
+    return scores
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -74,28 +94,42 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     )
 
 
-def _spread_scores(
-    state: DataFrame, edges: DataFrame, damping: float, jump: float, small: bool
-) -> DataFrame:
-    """One step of the walk. ``small`` says that the nodes were found to fit a broadcast."""
-    per_weight = (damping * F.col("score") / F.col("outflow")).alias("per_weight")
-    senders = state.select(F.col("node").alias("source"), per_weight)
-    sent = edges.join(F.broadcast(senders), "source") if small else lookup(edges, senders, "source")
-    received = sent.select(
-        F.col("target").alias("node"), (F.col("weight") * F.col("per_weight")).alias("inflow")
-    )
-    return (
-        state.select("node", "outflow", "score", F.lit(jump).alias("inflow"))
-        .unionByName(received, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("outflow").alias("outflow"),
-            F.max("score").alias("before"),
-            F.sum("inflow").alias("score"),
-        )
+def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge from ``node`` to ``target`` with its ``share`` of what leaves the node.
+
+    Every node also gets a loop without any share, which stands for it in its block even if no
+    edge reaches it, and says whether it is a ``dead_end``.
+    """
+    loops = nodes.select("node", F.col("node").alias("target"))
+    both = edges.withColumnRenamed("source", "node").unionByName(loops, allowMissingColumns=True)
+    # A node has at most one edge to each other node, so the window is no larger than that.
+    outflow = F.sum("weight").over(Window.partitionBy("node"))
+    return both.select(
+        "node",
+        "target",
+        F.coalesce(F.col("weight") / outflow, F.lit(0.0)).alias("share"),
+        F.isnull("weight").alias("is_loop"),
+        outflow.isNull().alias("dead_end"),
     )
 
 
+def _settle_blocks(scored_moves: DataFrame, damping: float, jump: float, passes: int) -> DataFrame:
+    """Each node's new ``score`` beside the one ``before``, other blocks' scores being as they were."""
+
+    def settle(moves: pd.DataFrame) -> pd.DataFrame:
+        own = moves[moves.is_loop]
+        places = pd.Index(own.node)
+        origin, target = places.get_indexer(moves.node), places.get_indexer(moves.target)
+        scores, outside, share = own.score.to_numpy(), moves.score.to_numpy(), moves.share.to_numpy()
+        for _ in range(passes):
+            sent = share * np.where(origin >= 0, scores[origin], outside)
+            scores = jump + damping * np.bincount(target, sent, len(own))
+        return own[["node", "dead_end"]].assign(score=scores, before=own.score)
+
+    settled = scored_moves.select("node", "dead_end", "score", F.col("score").alias("before"))
+    return scored_moves.groupBy("block").applyInPandas(settle, settled.schema)
+
+
 def _extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
     """The known paths, bettered where a just-improved one plus an edge is shorter."""
     # With all paths from a source in one task, its candidates collapse there before any shuffle.

@@ -22,11 +22,15 @@ _HOT_KEYS = 200
 How = Literal["inner", "left", "left_semi", "left_anti"]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for some rows: from their files, and huge wherever it cannot tell."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's size, which the optimizer takes from its files, is within the limit."""
+    """Whether a table is known to be within ``spark.triplake.broadcastLimitBytes``."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= int(limit)
+    return estimated_bytes(table) <= int(limit)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: How = "left") -> DataFrame:

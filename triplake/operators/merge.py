@@ -88,7 +88,6 @@ def upsert(table: Table, changes: DataFrame, resolve: Resolve) -> None:
 
 
 def _finish_interrupted(table: Table, journal: str) -> None:
-    table.recover()
     for marker in files.entries(table.spark, journal, "*.ready-*"):
         entry = f"{journal}/{marker.name.partition('.')[0]}"
         if not files.exists(table.spark, f"{entry}.applied"):
@@ -97,4 +96,4 @@ def _finish_interrupted(table: Table, journal: str) -> None:
 
 
 def _apply(table: Table, entry: str) -> None:
-    table.replace_partitions(table.spark.read.schema(table.read().schema).parquet(entry))
+    table.replace_partitions(table.spark.read.schema(table.schema).parquet(entry))

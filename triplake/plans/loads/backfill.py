@@ -18,9 +18,13 @@ from triplake.operators.joins import lookup
 from triplake.plans.loads.keyed import WAREHOUSE, KeyedLoad, Profile
 from triplake.plans.loads.load_log import LOADED, FileOutcome, outcome_rows
 from triplake.session import side_by_side
+from triplake.sources.dataset import over_feeds
 from triplake.sources.landing import Landing
 from triplake.sources.literals import literal_rows
 
+MISSING = "missing"
+WAITING = "waiting"
+
 
 def manifest_for(spark: SparkSession, feeds: Sequence[Feed], months: Sequence[Month]) -> DataFrame:
     """A manifest that asks for the same months of each feed in turn."""
@@ -46,7 +50,7 @@ def backfill(
     first_entry = dict(firsts.collect())
 
     def load(feed: Feed) -> list[FileOutcome]:
-        landed = {name.removesuffix(".gz"): name for name in reversed(landing.csv_files(feed))}
+        landed = {name.removesuffix(".gz"): name for name in landing.csv_files(feed)}
         wanted = sorted(landed.keys() & first_entry.keys(), key=first_entry.get)
         loading = KeyedLoad(spark, feed, f"{namespace}.{feed.stem}", profile)
         return loading.load_files(landing, [landed[filename] for filename in wanted])
@@ -57,7 +61,7 @@ def backfill(
     is_first = F.col("entry_id") == F.col("first_entry")
     return report.select(
         *entries.columns,
-        F.coalesce("status", F.lit("missing")).alias("status"),
+        F.coalesce("status", F.lit(MISSING)).alias("status"),
         "rows_read",
         F.col("rejected_lines").alias("bad_lines"),
         F.when(is_first, F.col("rows_inserted")).alias("rows_inserted"),
@@ -65,6 +69,16 @@ def backfill(
     ).fillna(0)
 
 
+def loaded_rows(spark: SparkSession, namespace: str, profile: Profile = WAREHOUSE) -> DataFrame:
+    """The ``filename`` of every row in a namespace's tables of both feeds."""
+
+    def stamps(feed: Feed) -> DataFrame:
+        loading = KeyedLoad(spark, feed, f"{namespace}.{feed.stem}", profile)
+        return loading.open_target().read().select("filename")
+
+    return over_feeds(stamps)
+
+
 def audit(manifest: DataFrame, landing: Landing, loaded: DataFrame) -> DataFrame:
     """Whether each expected file is ``loaded``, ``waiting`` in the landing folder, or ``missing``.
 
@@ -78,8 +92,8 @@ def audit(manifest: DataFrame, landing: Landing, loaded: DataFrame) -> DataFrame
     landed = landing.sizes().groupBy(name).agg(F.sum("size_bytes").alias("size_bytes"))
     status = (
         F.when(F.isnotnull("rows"), LOADED)
-        .when(F.isnotnull("size_bytes"), "waiting")
-        .otherwise("missing")
+        .when(F.isnotnull("size_bytes"), WAITING)
+        .otherwise(MISSING)
     )
     return (
         expected.join(stored, "name", "left")

@@ -32,7 +32,6 @@ def load_first_versions(lines: DataFrame, feed: Feed, target_name: str) -> Table
     target = _target(lines, feed, target_name)
     with _staged(lines, feed, target) as batch:
         target.create_if_absent(batch.schema)
-        target.recover()
         firsts = first_per_group(batch, feed.priced_identity, ["filename", "line_id"])
         stored = target.read_partitions_of(batch)
         # Both sides hold each trip once, so no key of this join can be hot.

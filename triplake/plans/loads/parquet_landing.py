@@ -66,11 +66,11 @@ def land_months(
     names = list(dict.fromkeys(feed.file_name(month, "parquet") for month in months))
     skipped = [name for name in names if _has_landed(landing, name)]
     pending = trips.where(F.col("filename").isin([name for name in names if name not in skipped]))
-    expected = _figures(pending.withColumn("landed_as", F.col("filename")), trips.columns)
+    expected = _figures(pending.withColumn("landed_as", F.col("filename")), feed)
     if expected:
         _write(pending, list(expected), landing)
 
-    found = _read_back(landing, [*skipped, *expected], trips.schema)
+    found = _read_back(landing, [*skipped, *expected], trips.schema, feed)
     for name, figures in expected.items():
         if found.get(name) != figures:
             raise OSError(f"{landing.path(name)} does not hold the rows that were written to it")
@@ -98,7 +98,7 @@ def _has_landed(landing: Landing, name: str) -> bool:
 def _write(pending: DataFrame, names: Sequence[str], landing: Landing) -> None:
     spark = landing.spark
     with files.OwnPath(spark, landing.folder, "_incoming") as incoming:
-        named = pending.withColumn("name", F.col("filename")).hint("rebalance", "name")
+        named = pending.withColumn("name", F.col("filename"))
         named.write.partitionBy("name").parquet(incoming.path)
         for name in names:
             if files.exists(spark, landing.path(name)):
@@ -108,19 +108,21 @@ def _write(pending: DataFrame, names: Sequence[str], landing: Landing) -> None:
                 incoming.publish(f"name={name}", landing.path(name))
 
 
-def _read_back(landing: Landing, names: Sequence[str], schema: StructType) -> dict[str, Row]:
+def _read_back(
+    landing: Landing, names: Sequence[str], schema: StructType, feed: Feed
+) -> dict[str, Row]:
     if not names:
         return {}
     rows = landing.spark.read.schema(schema).parquet(*map(landing.path, names))
     name = landed_name(F.col("_metadata.file_path"))
-    return _figures(rows.withColumn("landed_as", name), schema.names)
+    return _figures(rows.withColumn("landed_as", name), feed)
 
 
-def _figures(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
-    """For each file: its rows, their total, and a checksum that ignores their order."""
+def _figures(rows: DataFrame, feed: Feed) -> dict[str, Row]:
+    """For each file: its rows, their total, and a checksum of the trips in any order."""
     figures = F.struct(
         F.count("*").alias("row_count"),
         money_sum("total_amount").alias("total_amount"),
-        F.bit_xor(fingerprint(columns)).alias("checksum"),
+        F.bit_xor(fingerprint(feed.identity)).alias("checksum"),
     )
     return dict(rows.groupBy("landed_as").agg(figures).collect())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.feeds import WAREHOUSE_TYPES, Feed
+from triplake.feeds import WAREHOUSE_TYPES, Feed, Kind
 from triplake.functions import csv_forms
 from triplake.functions.csv_forms import BAD, GOOD, LONG, NO_DATA
 from triplake.functions.keys import binary_row_key
@@ -50,20 +50,21 @@ def inferred_types(lines: DataFrame, feed: Feed) -> DataFrame:
 
     Lines with too few fields are left out, since their values cannot be placed.
     """
-    complete = csv_forms.is_data_line(F.col("line")) & F.col("line").rlike(
-        rf"\A(?:[^,]*+,){{{len(feed.columns) - 1}}}"
-    )
-    values = lines.where(complete).select(
+    line = F.col("line")
+    split = classify(lines.where(csv_forms.is_data_line(line)), feed.fields).select(
         "filename",
-        F.posexplode(csv_forms.split_fields(F.col("line"), feed.fields)).alias("place", "value"),
+        (F.col("kind") != BAD).alias("fits"),
+        csv_forms.split_fields(line, feed.fields).alias("values"),
     )
+    complete = F.when(F.size("values") >= len(feed.columns), F.col("values"))
+    values = split.select("filename", "fits", F.posexplode(complete).alias("place", "value"))
     value = F.col("value")
     columns = (
         values.where(F.col("place") < len(feed.columns))
         .groupBy("filename", "place")
         .agg(
             F.count_if(value != "").alias("value_count"),
-            F.bit_and(_possible_types(value)).alias("types"),
+            F.bit_and(_possible_types(value, feed)).alias("types"),
         )
     )
 
@@ -115,9 +116,18 @@ def load_accounts(lines: DataFrame, feed: Feed) -> DataFrame:
     return per_file.withColumn("target_rows", F.sum("inserted_rows").over(so_far))
 
 
-def _possible_types(value: Column) -> Column:
+def _possible_types(value: Column, feed: Feed) -> Column:
+    """In a line that fits as a whole, a field's declared form spares most values their patterns."""
+
+    def declared(*kinds: Kind) -> Column:
+        places = [place for place, field in enumerate(feed.fields) if field.kind in kinds]
+        return F.col("fits") & F.col("place").isin(places)
+
+    fitting_number = F.when(value.contains("."), _NUMBER).otherwise(_INTEGER | _NUMBER)
     return (
         F.when(value == "", None)
+        .when(declared(Kind.ID, Kind.CODE, Kind.COUNT, Kind.AMOUNT), fitting_number)
+        .when(declared(Kind.TIME), _TIME)
         .when(csv_forms.has_form(value, csv_forms.INTEGER), _INTEGER | _NUMBER)
         .when(csv_forms.has_form(value, csv_forms.NUMBER), _NUMBER)
         .when(csv_forms.has_form(value, csv_forms.TIME), _TIME)

@@ -1,7 +1,7 @@
 """What the hashed row keys get wrong: repeats that slip in, and different rows that collide.
 
-Most keys occur once. Each audit first narrows the trips to those with a repeated key, and only
-compares those column by column.
+Most keys occur once. Each audit first sieves out the trips whose key is certainly theirs alone,
+and only keys the rest and compares them column by column.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.feeds import Feed
-from triplake.functions.keys import binary_row_key, hex_row_key, key_as_hex
+from triplake.functions.keys import binary_row_key, hex_row_key, key_as_hex, key_sieve
 from triplake.operators.joins import lookup
 from triplake.operators.merge import repeated_key_rows
 from triplake.storage.scratch import materialize
@@ -21,7 +21,7 @@ _KEY = "unique_row_id"
 def duplicate_keys(trips: DataFrame, feed: Feed) -> DataFrame:
     """The seven-field keys held by several rows: in which files, and in how many variants."""
     return (
-        _sharing(trips, hex_row_key(feed))
+        _likely_sharing(trips, key_sieve(feed, feed.priced_identity), hex_row_key(feed))
         .groupBy(_KEY)
         .agg(
             F.count("*").alias("copies"),
@@ -30,13 +30,14 @@ def duplicate_keys(trips: DataFrame, feed: Feed) -> DataFrame:
             F.max("filename").alias("last_file"),
             F.count_distinct(F.struct(*feed.columns)).alias("variants"),
         )
+        .where(F.col("copies") > 1)
     )
 
 
 def colliding_keys(trips: DataFrame, feed: Feed) -> DataFrame:
     """The five-field keys that cover more than one trip, or more than one fare and distance."""
     return (
-        _sharing(trips, binary_row_key(feed))
+        _likely_sharing(trips, key_sieve(feed, feed.identity), binary_row_key(feed))
         .groupBy(_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -50,7 +51,9 @@ def colliding_keys(trips: DataFrame, feed: Feed) -> DataFrame:
 
 def lost_corrections(trips: DataFrame, feed: Feed) -> DataFrame:
     """The rows that an insert-only merge drops although they differ from every row it kept."""
-    shared = materialize(_sharing(trips, binary_row_key(feed)))
+    shared = materialize(
+        _likely_sharing(trips, key_sieve(feed, feed.identity), binary_row_key(feed))
+    )
     shared = shared.withColumn("content", F.struct(*feed.columns))
     first_seen = shared.groupBy(_KEY, "content").agg(F.min("filename").alias("first_file"))
     kept = first_seen.groupBy(_KEY).agg(F.min("first_file").alias("kept_file"))
@@ -70,5 +73,7 @@ def lost_corrections(trips: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _sharing(trips: DataFrame, key: Column) -> DataFrame:
-    return repeated_key_rows(trips.withColumn(_KEY, key), _KEY)
+def _likely_sharing(trips: DataFrame, sieve: Column, key: Column) -> DataFrame:
+    """Every trip that shares its key with another, and by chance a few more, with that key."""
+    suspects = repeated_key_rows(trips.withColumn("sieve", sieve), "sieve")
+    return suspects.drop("sieve").withColumn(_KEY, key)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +31,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process, and so see the same local disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what the session had."""
@@ -47,17 +52,27 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
-def many_partition_settings(spark: SparkSession) -> dict[str, str]:
-    """Tuning for tables with hundreds of partitions, where the cost lies in files, not bytes.
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which whole trip records are parsed, keyed or cast.
+
+    Whole-stage code generation turns that into a single method too large for the JVM to compile
+    well, or at all. Beyond this size Spark generates many small ones, which run three times as fast.
+    """
+    return scoped_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "4000"})
+
+
+def many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block that writes or lists hundreds of partitions, where files cost more than bytes.
 
     By default a small batch is coalesced into one task, which then opens every file in turn,
-    and listing the table starts a task for each folder.
+    and listing a table starts a task for each folder.
     """
     cores = spark.sparkContext.defaultParallelism
-    return {
+    settings = {
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
     }
+    return scoped_settings(spark, settings)
 
 
 def side_by_side(
@@ -65,6 +80,6 @@ def side_by_side(
 ) -> list[Result]:
     """Submit independent jobs together, so that one fills the cores that another leaves idle."""
     # Set around the pool, so that the threads' own overlapping scopes restore the same values.
-    with scoped_settings(spark, many_partition_settings(spark)), ThreadPoolExecutor() as pool:
+    with wide_rows(spark), many_files(spark), ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]

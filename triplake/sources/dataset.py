@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.feeds import FEEDS, Feed
+from triplake.operators.joins import estimated_bytes
+from triplake.session import scoped_settings
+from triplake.storage import files
+
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_SHUFFLE = 300 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_raw_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of unparsed text, spread over all cores if its scan would leave them idle.
+
+    Spark sizes a scan by its bytes, but such text packs tightly and is costly to parse. A large
+    table has splits enough, and is not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    worth_spreading = _WORTH_A_SHUFFLE < estimated_bytes(rows) < cores * _SMALLEST_SPLIT // 2
+    return rows.repartition(cores) if worth_spreading else rows
+
+
 def read_trips(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's typed trips, each with the ``filename`` of the monthly file it came in."""
     return read_table(spark, data_dir, f"{feed.name}_trips")
@@ -27,7 +45,7 @@ def read_trips(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def read_archived_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The unparsed lines of a feed's CSV files: ``line_id``, ``filename`` and ``line``."""
-    return read_table(spark, data_dir, f"{feed.name}_csv_lines")
+    return read_raw_text(spark, data_dir, f"{feed.name}_csv_lines")
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +53,17 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zones")
 
 
+def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run SQL text over the folder's tables by name. Double quotes may enclose identifiers."""
+    for entry in files.entries(spark, str(data_dir), "*.parquet"):
+        name = entry.name.removesuffix(".parquet")
+        if name.isidentifier() and name.lower() in statement.lower():
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    standard = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+    with scoped_settings(spark, standard):
+        return spark.sql(statement)
+
+
 def over_feeds(report: Callable[[Feed], DataFrame]) -> DataFrame:
     """The rows of one report for every feed together."""
     return reduce(DataFrame.unionByName, map(report, FEEDS.values()))

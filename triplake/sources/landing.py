@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from triplake.feeds import Feed
 from triplake.functions.file_names import lineage_name
 from triplake.months import Month
+from triplake.session import many_files
 from triplake.sources.literals import literal_rows
 from triplake.storage import files
+from triplake.storage.scratch import Scratch
 
 _ANY_MONTH = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 _CSV = "{csv,csv.gz}"
@@ -39,9 +42,17 @@ class Landing:
         """The files that match a wildcard pattern, in name order."""
         return [entry.name for entry in files.entries(self.spark, self.folder, pattern)]
 
-    def csv_files(self, feed: Feed, month: Month | str = _ANY_MONTH) -> list[str]:
-        """A feed's CSV files, zipped or not, in name order: all of them, or one month's."""
-        return self.names(feed.file_name(month, _CSV))
+    def csv_files(self, feed: Feed) -> list[str]:
+        """A feed's CSV files in name order. Of a month that is here twice, the unzipped one."""
+        names = self.names(feed.file_name(_ANY_MONTH, _CSV))
+        return [name for name in names if name.endswith(".csv") or name[:-3] not in names]
+
+    def csv_file(self, feed: Feed, month: Month) -> str:
+        """The name of one month's CSV file, which must have landed."""
+        names = self.names(feed.file_name(month, _CSV))
+        if not names:
+            raise FileNotFoundError(self.path(feed.file_name(month, "csv[.gz]")))
+        return names[0]
 
     def lines(self, names: Sequence[str]) -> DataFrame:
         """The lines of the named files, each with its ``filename``."""
@@ -87,8 +98,9 @@ class Landing:
         )
         landed = set(self.names("*"))
         with files.OwnPath(self.spark, self.folder, "_incoming") as incoming:
-            writer = in_order.write.partitionBy("name")
-            writer.text(incoming.path, compression="gzip" if gzip else "none")
+            with many_files(self.spark):
+                writer = in_order.write.partitionBy("name")
+                writer.text(incoming.path, compression="gzip" if gzip else "none")
             written = files.entries(self.spark, incoming.path, "name=*")
             folders = {unquote(entry.name.removeprefix("name=")): entry.name for entry in written}
             new = sorted(folders.keys() - landed)
@@ -97,6 +109,15 @@ class Landing:
         return new
 
 
+@contextmanager
+def extracted(archived: DataFrame, *, gzip: bool = False) -> Iterator[Landing]:
+    """A new landing folder that holds some archived files for the length of a block."""
+    with Scratch(archived.sparkSession) as scratch:
+        landing = Landing(archived.sparkSession, scratch.path)
+        landing.unpack(archived, gzip=gzip)
+        yield landing
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     name = landed_name(F.col("_metadata.file_path"))
     return text.select(name.alias("filename"), F.col("value").alias("line"))

@@ -10,13 +10,15 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
+
+
+def spec_names() -> set[str]:
+    """The names of all statements: those of jobs, and the parts that they share."""
+    return set(_FILES)
 
 
 def sql_spec(name: str) -> str:
     """The statement in ``<name>.sql``, with the statements it refers to filled in."""
-    found = list(_PACKAGE.glob(f"**/sql/{name}.sql"))
-    if len(found) != 1:
-        raise KeyError(f"expected one {name}.sql, found {len(found)}")
-    text = found[0].read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda part: sql_spec(part[1]), text)

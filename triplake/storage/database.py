@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.session import is_single_process
 from triplake.storage import files
 from triplake.storage.scratch import Scratch
 from triplake.storage.tables import plain_name
@@ -24,22 +25,26 @@ DEFAULT_BATCH_SIZE = 100_000
 class Connection:
     """A JDBC address, its login, and how many connections the database should get at once."""
 
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
 
+def configured_connection(spark: SparkSession) -> Connection:
+    """The database that the session names in ``spark.triplake.databaseUrl``."""
+    url = spark.conf.get(URL_SETTING, None)
+    if not url:
+        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    return Connection(url)
+
+
 def default_connection(spark: SparkSession) -> Connection:
-    """The database named in ``spark.triplake.databaseUrl``, or else a new embedded one.
+    """The configured database or, on a single machine without one, a new embedded database.
 
-    Embedded Derby ships with Spark and needs no server, but only one process can open it, so it
-    serves a single-machine session only.
+    Embedded Derby ships with Spark and needs no server, but only one process can open it.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
-        return Connection(url)
-    if spark.sparkContext.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    if spark.conf.get(URL_SETTING, None) or not is_single_process(spark):
+        return configured_connection(spark)
     folder = Scratch(spark).path
     files.make_folder(spark, folder)
     folder = folder.removeprefix("file:")

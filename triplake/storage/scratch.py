@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake.session import is_single_process, wide_rows
 from triplake.storage.files import OwnPath
 
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
     return context.getCheckpointDir()
@@ -33,7 +34,8 @@ class Scratch(OwnPath):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows here and read them back: computed once, of known size, free of lineage."""
         path = OwnPath(rows.sparkSession, self.path, "rows").path
-        rows.write.parquet(path)
+        with wide_rows(rows.sparkSession):
+            rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplake.functions.times import on_days
-from triplake.session import many_partition_settings, scoped_settings
+from triplake.session import many_files, wide_rows
 from triplake.sources.literals import literal_rows
 from triplake.storage import files
 from triplake.storage.layouts import ByPeriod, Layout
@@ -71,6 +70,11 @@ class Table:
         """The name within the namespace."""
         return self.name.rpartition(".")[2].lower()
 
+    @property
+    def schema(self) -> StructType:
+        """The columns that rows are written and read with."""
+        return self._visible(self.scan()).schema
+
     def companion(self, suffix: str, layout: Layout | None = None) -> Table:
         """The table ``<name>_<suffix>`` beside this one."""
         return Table(self.spark, f"{self.name}_{suffix}", layout)
@@ -86,21 +90,11 @@ class Table:
     def create_if_absent(self, schema: StructType) -> None:
         """Define the table with its column comments, keeping any rows it already has.
 
-        That includes files left by a session whose catalog was not persistent.
+        That includes files that the catalog missed: those of a writer that stopped before it
+        registered its partitions, or of a session whose catalog was not persistent.
         """
-        if self.exists():
-            return
-        partitioning = ""
-        if self.layout:
-            empty = literal_rows(self.spark, [], schema)
-            schema = empty.withColumn(self.layout.column, self.layout.value()).schema
-            partitioning = f"PARTITIONED BY ({self.layout.column})"
-        folder = self._default_folder()
-        files.make_folder(self.spark, folder)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {sql_string(folder)}"
-        )
+        if not self.exists():
+            self._create(schema)
         self.recover()
 
     def replace(self, rows: DataFrame) -> None:
@@ -108,20 +102,20 @@ class Table:
         writer = self._arranged(rows).write.format("parquet").mode("overwrite")
         if self.layout:
             writer = writer.partitionBy(self.layout.column)
-        with _tuned(rows.sparkSession):
+        with wide_rows(self.spark), many_files(self.spark):
             writer.saveAsTable(
                 self.name, path=self._default_folder(), partitionOverwriteMode="static"
             )
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching their columns to the table's by name."""
-        with _tuned(rows.sparkSession):
+        with wide_rows(self.spark), many_files(self.spark):
             self._arranged(rows).select(self.scan().columns).write.insertInto(self.name)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""
         writer = self._arranged(rows).to(self.scan().schema).write.mode("overwrite")
-        with _tuned(rows.sparkSession):
+        with wide_rows(self.spark), many_files(self.spark):
             # As a write option, the mode cannot be changed by another user of the session.
             writer.option("partitionOverwriteMode", "dynamic").parquet(
                 self._folder(), partitionBy=self.layout.column
@@ -139,12 +133,12 @@ class Table:
 
     def truncate(self) -> None:
         """Remove every row and keep the columns. ``TRUNCATE`` refuses a table with a location."""
-        self.replace(literal_rows(self.spark, [], self.read().schema))
+        self.replace(literal_rows(self.spark, [], self.schema))
 
     def recover(self) -> None:
         """Bring the catalog's list of partitions, and this session's, in line with the files."""
         if self.layout:
-            with _tuned(self.spark):
+            with many_files(self.spark):
                 self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -159,7 +153,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, with the columns that they were written with."""
-        return self._visible(self.scan())
+        stored = self.scan()
+        with many_files(self.spark):
+            # Lists the partitions into the session's cache, where the query will find them.
+            stored._jdf.inputFiles()
+        return self._visible(stored)
 
     def scan_days(self, time: str, first: date, last: date) -> DataFrame:
         """Every row of the partitions that can hold a range of days of ``time``."""
@@ -183,10 +181,23 @@ class Table:
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of ``rows``."""
         if not self.partitions():
-            return self.read().limit(0)
+            return literal_rows(self.spark, [], self.schema)
         touched = rows.select(self.layout.value()).distinct().collect()
         return self.read_partitions(row[0] for row in touched)
 
+    def _create(self, schema: StructType) -> None:
+        partitioning = ""
+        if self.layout:
+            empty = literal_rows(self.spark, [], schema)
+            schema = empty.withColumn(self.layout.column, self.layout.value()).schema
+            partitioning = f"PARTITIONED BY ({self.layout.column})"
+        folder = self._default_folder()
+        files.make_folder(self.spark, folder)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
+            f"USING parquet {partitioning} LOCATION {sql_string(folder)}"
+        )
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.layout.column) if self.layout and self.layout.derived else rows
 
@@ -204,7 +215,3 @@ class Table:
     def _folder(self) -> str:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()
         return json.loads(described[0])["location"]
-
-
-def _tuned(spark: SparkSession) -> AbstractContextManager[None]:
-    return scoped_settings(spark, many_partition_settings(spark))

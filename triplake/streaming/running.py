@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from triplake.operators.merge import replacing, upsert
-from triplake.session import scoped_settings
+from triplake.session import scoped_settings, wide_rows
 from triplake.storage.lease import sole_writer
 from triplake.storage.scratch import Scratch
 from triplake.storage.tables import Table
@@ -76,7 +76,8 @@ def start(
         .queryName(tables[0].name)
         .option("checkpointLocation", tables[0].side_folder("checkpoint"))
     )
-    with scoped_settings(stream.sparkSession, _STATE_ON_DISK):
+    # A stream keeps the settings that it was started under.
+    with scoped_settings(stream.sparkSession, _STATE_ON_DISK), wide_rows(stream.sparkSession):
         return Running(writer.start(), tuple(tables))
 
 
