@@ -92,5 +92,14 @@ def as_number(value: Column, sql_type: str) -> Column:
 def _untagged(value: Column) -> Column:
     """The JSON text of a value that is not a string."""
     return F.when(value.endswith(":"), F.rtrim(value, F.lit(":"))).otherwise(
-        F.regexp_replace(value, _TAGGED_SCALAR, "$1$3$2$3")
+        _with_plain_emoji(F.regexp_replace(value, _TAGGED_SCALAR, "$1$3$2$3"))
     )
+
+
+def _with_plain_emoji(text: Column) -> Column:
+    """Undo the surrogate escapes that Spark puts into nested JSON, and leave all others.
+
+    The text is quoted as a JSON string, just those escapes are exposed, and it is read back.
+    """
+    exposed = F.regexp_replace(F.to_json(F.array(text)), r"(\\{4})|\\(\\uD[89A-F])", "$1$2")
+    return elements(exposed)[0]

@@ -23,6 +23,7 @@ from triplake.plans.retrieval.embedders import Embedder, word_counts
 from triplake.plans.retrieval.store import embed_questions, nearest_notes
 from triplake.sources.literals import literal_rows
 from triplake.storage.layouts import ByColumn
+from triplake.storage.scratch import cut_lineage
 from triplake.storage.tables import Table
 
 # This bounds the table of cells, which is sent to every task that embeds questions.
@@ -54,11 +55,7 @@ class NoteIndex:
     def build(self, stored: DataFrame) -> None:
         """Create or replace the index from a store's rows."""
         notes = stored.select("note_id", "vector").where(F.exists("vector", lambda x: x != 0))
-        size = notes.count()
-        if size:
-            placed, centres = _clustered(notes, size)
-        else:
-            placed, centres = notes.withColumn("cell", F.lit(0)), []
+        placed, centres = _clustered(notes)
         self.vectors.replace(placed.hint("rebalance", "cell"))
         described = literal_rows(self.spark, enumerate(centres), "cell int, centre array<double>")
         self.cells.replace(lookup(self.vectors.read().groupBy("cell").count(), described, "cell"))
@@ -81,12 +78,21 @@ class NoteIndex:
         return nearest_notes(self.vectors.read_partitions(row[0] for row in picked), probes, limit)
 
 
-def _clustered(notes: DataFrame, size: int) -> tuple[DataFrame, list[list[float]]]:
+def _clustered(notes: DataFrame) -> tuple[DataFrame, list[list[float]]]:
     """The notes with their ``cell``, by k-means on their directions, and the cells' centres."""
+    size = max(notes.count(), 1)
     count = min(MAX_CELLS, max(2, math.isqrt(size) // 2))
     dense = notes.withColumn("dense", array_to_vector(F.col("vector").cast("array<double>")))
     directions = Normalizer(inputCol="dense", outputCol="features").transform(dense)
+
+    # Copies of one text must not draw several centres to the same spot.
     sample = directions.sample(min(1.0, count * _TRAINING_NOTES_PER_CELL / size), seed=1)
+    sample = cut_lineage(sample.select("features").distinct())
+    few = sample.take(2)
+    if len(few) < 2:
+        only = [row.features.toArray().tolist() for row in few]
+        return notes.withColumn("cell", F.lit(0)), only
+
     model = KMeans(
         k=count, initMode="random", maxIter=_TRAINING_STEPS, seed=1, predictionCol="cell"
     ).fit(sample)

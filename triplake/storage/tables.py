@@ -206,8 +206,7 @@ class Table:
 
     def _namespace_folder(self) -> str:
         namespace = create_namespace(self.spark, self.namespace)
-        described = self.spark.sql(f"DESCRIBE DATABASE {namespace}").collect()
-        return dict(described)["Location"].rstrip("/")
+        return unquote(self.spark.catalog.getDatabase(namespace).locationUri).rstrip("/")
 
     def _default_folder(self) -> str:
         return f"{self._namespace_folder()}/{self.short_name}"

@@ -62,8 +62,9 @@ def start(
     *,
     output_mode: str = "append",
     every: str | None = None,
+    checkpoint: str | None = None,
 ) -> Running:
-    """Start a stream whose checkpoint lies beside its main table, so a restart finds it.
+    """Start a stream. By default its checkpoint lies beside its main table, for a restart to find.
 
     It takes what has arrived and stops, which suits a scheduler; or, given an interval such as
     ``"1 hour"`` in ``every``, it keeps running.
@@ -74,7 +75,7 @@ def start(
         .outputMode(output_mode)
         .trigger(**trigger)
         .queryName(tables[0].name)
-        .option("checkpointLocation", tables[0].side_folder("checkpoint"))
+        .option("checkpointLocation", checkpoint or tables[0].side_folder("checkpoint"))
     )
     # A stream keeps the settings that it was started under.
     with scoped_settings(stream.sparkSession, _STATE_ON_DISK), wide_rows(stream.sparkSession):
