@@ -27,7 +27,9 @@ _CSV_TIMES = (
     "2019-05-31T23:59:59 2019-06-01T00:00 2019-06-30T23:59:59 2020-02-29T10:00 2020-03-08T02:30 "
     "2020-12-31T23:59:59 2021-01-01T00:00"
 )
-_PARQUET_MONTHS = {YELLOW: ["2024-02", "2024-03", "2024-06"], GREEN: ["2025-09", "2025-11", "2025-12"]}
+_PARQUET_MONTHS = {YELLOW: "2024-02 2024-03 2024-06", GREEN: "2025-09 2025-11 2025-12"}
+_ROUTES = [(1, 23), (12, 3), (1, 1), (3, 30), (30, 12), (31, 40), (99, 41), (None, 99), (23, None)]
+_BRANDS = ["A", "a", "A ", "", "N/A", 'É"\\\n', ":7:", "[x]", None, 7, True, {"z": 1, "a": []}]
 
 ZONES = [
     (1, "North", "East Larkmoor North"),
@@ -76,7 +78,7 @@ def write(folder: Path, seed: int) -> str:
     """Write every input table into ``folder`` and return its path."""
     rng = random.Random(seed)
     for feed in (YELLOW, GREEN):
-        names = [feed.file_name(month, "parquet") for month in _PARQUET_MONTHS[feed]]
+        names = [feed.file_name(month, "parquet") for month in _PARQUET_MONTHS[feed].split()]
         fields = _trip_fields(rng, _TIMES[feed], 400)
         trips = [trip(feed, filename=rng.choice(names), **values) for values in fields]
         write_trips(folder / f"{feed.name}_trips.parquet", trips, feed)
@@ -109,11 +111,10 @@ def _numbered(rows: list[tuple]) -> list[tuple]:
 
 def _trip_fields(rng: random.Random, times: str, count: int) -> list[dict]:
     moments = [datetime.fromisoformat(text) for text in times.split()]
-    routes = [(1, 23), (12, 3), (1, 1), (3, 30), (30, 12), (31, 40), (99, 41), (None, 99), (23, None)]
 
     def one() -> dict:
         start = rng.choice(moments)
-        source, target = rng.choice(routes)
+        source, target = rng.choice(_ROUTES)
         return {
             "vendorid": rng.choice([1, 1, 2, 7, None]),
             "pickup": rng.choice([start, start, start, None]),
@@ -163,7 +164,7 @@ def _fetched(rng: random.Random) -> datetime:
 
 def _pages(rng: random.Random) -> list[tuple]:
     choices = {
-        "brand": ["A", "a", "A ", "", "N/A", 'É"\\\n', ":7:", "[x]", None, 7, True, {"z": 1, "a": []}],
+        "brand": _BRANDS,
         "price": [1.005, 0.125, 2, -3.335, "9.5", "free", None, [1.5]],
         "title": ["Lamp", "{}", None],
         "Brand": ["other case"],

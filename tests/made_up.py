@@ -68,7 +68,9 @@ def line(feed: Feed = YELLOW, **changes: object) -> str:
     return ",".join("" if values[name] is None else str(values[name]) for name in feed.columns)
 
 
-def land(landing: Landing, month: str, *lines: str, feed: Feed = YELLOW, zipped: bool = True) -> str:
+def land(
+    landing: Landing, month: str, *lines: str, feed: Feed = YELLOW, zipped: bool = True
+) -> str:
     """Put a month's CSV file, with a header, into the landing folder."""
     name = feed.file_name(month, "csv.gz" if zipped else "csv")
     content = "".join(f"{text}\n" for text in (header(feed), *lines)).encode()

@@ -112,13 +112,17 @@ def test_the_forecast_beats_last_week(spark, medium_data):
     assert sum((n - forecast) ** 2 for _, _, n, forecast in rows) < 0.7 * naive
 
 
-def test_a_short_history_is_not_diluted_by_stray_rows(spark):
+def test_neither_stray_rows_nor_a_flood_of_repeats_set_the_level(spark):
     days = [datetime(2024, 5, 31) - timedelta(days=back) for back in range(14)]
     trips = [trip(pickup=day) for day in days * 50] + [trip(pickup=datetime(2024, 3, 1))]
     zones = literal_rows(spark, [(142,)], "locationid bigint")
     rows = demand.forecast(trip_rows(spark, trips), zones, YELLOW, Month(2024, 6)).collect()
     assert [row.forecast_trips for row in rows] == pytest.approx([50] * 30, abs=0.5)
 
+    flooded = trip_rows(spark, trips + [trip(pickup=days[9])] * 20_000)
+    rows = demand.forecast(flooded, zones, YELLOW, Month(2024, 6)).collect()
+    assert sum(row.forecast_trips for row in rows) < 1.5 * 50 * 30
+
 
 def test_nothing_is_learnt_from_the_predicted_month(spark, small_data, tmp_path):
     trips = read_trips(spark, small_data, YELLOW)

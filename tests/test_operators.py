@@ -67,6 +67,7 @@ def test_an_empty_table_still_has_a_shape_and_a_profile(spark, namespace):
     empty = literal_rows(spark, [], "n bigint, seen timestamp_ntz")
     assert_rows(profiling.numeric_profile(empty), [("n", 0, 0, None, None, None)])
     first, second = profiling.shape(empty, f"{namespace}.copy").collect()
-    assert (first[1:6], second[1:6]) == (("n", 1, "bigint", 0, 2), ("seen", 2, "timestamp_ntz", 0, 2))
+    assert first[1:6] == ("n", 1, "bigint", 0, 2)
+    assert second[1:6] == ("seen", 2, "timestamp_ntz", 0, 2)
     spark.sql(first.table_ddl)
     assert spark.table(f"{namespace}.copy").schema == empty.schema

@@ -5,6 +5,8 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows
@@ -71,6 +73,28 @@ def test_replacing_an_external_table_leaves_its_files(landing, namespace):
     assert landing.names("*") == names
 
 
+def test_an_external_table_does_not_replace_a_managed_one(spark, landing, namespace):
+    spark.range(3).write.saveAsTable(f"{namespace}.managed")
+    with pytest.raises(ValueError, match="would delete its rows"):
+        external.external_table(spark, f"{namespace}.managed", landing.folder)
+    assert spark.table(f"{namespace}.managed").count() == 3
+
+
+def test_parquet_files_as_they_are_published(landing):
+    name = GREEN.file_name("2025-11", "parquet")
+    pq.write_table(pa.table({"VendorID": [2], "PULocationID": [74]}), landing.path(name))
+    assert landing.trips([name]).first().asDict() == {
+        "filename": name,
+        "vendorid": 2,
+        "pulocationid": 74,
+    }
+
+
+def test_a_zone_lookup_with_a_further_column(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,tariff 2\n1,N,Quay,x\n2,N,Mill")
+    assert_rows(zone_lookup.read_zone_lookup(spark, str(tmp_path)), [(1, "N", "Quay")])
+
+
 def test_inferred_csv_types(spark, tmp_path):
     (tmp_path / "zones.csv").write_text('Id,Name,Area\n1,"A ""b"", c",1.5\n2,N/A,\n')
     rows = zone_lookup.read_inferred_csv(spark, str(tmp_path / "zones.csv"))

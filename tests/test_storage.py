@@ -63,6 +63,15 @@ def test_appending_matches_columns_by_name(table, trips):
     assert_rows(table.read(), trips.collect() * 2)
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(table, trips):
+    part = local(table.scan().inputFiles()[0])
+    abandoned = part.parents[1] / "_temporary/0/task_202101010000_0001_m_000000" / part.parent.name
+    abandoned.mkdir(parents=True)
+    (abandoned / "part-abandoned.parquet").write_bytes(part.read_bytes())
+    table.append(trips)
+    assert_rows(table.read(), trips.collect() * 2)
+
+
 def test_truncating_keeps_the_columns(table, trips):
     table.truncate()
     assert table.read().dtypes == trips.dtypes and table.read().isEmpty()

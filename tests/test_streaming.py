@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever the batches, the stops and the replays."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -11,10 +12,10 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import Stopped, land, line, trip, write_trips
 from triplake.feeds import YELLOW
 from triplake.plans.loads.keyed import STRICT, WAREHOUSE
+from triplake.sources.arrivals import arriving_parquet
 from triplake.sql_specs import sql_spec
 from triplake.storage.tables import Table
 from triplake.streaming import jobs, loads, trips
-from triplake.streaming.running import arriving_parquet
 
 
 @pytest.mark.parametrize(
@@ -68,7 +69,9 @@ def test_each_arriving_file_is_loaded_once(spark, landing, namespace, tmp_path,
     land(landing, "2021-01", line(), line())
     assert_rows(run(), [("loaded", 2, 1)])
 
-    land(landing, "2021-02", line(), line(vendorid=2))
+    february = land(landing, "2021-02", line(), line(vendorid=2))
+    # Copying a file in can keep the time at which it was written, years ago.
+    os.utime(landing.path(february), (1e9, 1e9))
     # The faulty line is made up.
     land(landing, "2021-03", line(vendorid=2), line(vendorid=3), "faulty")
     expected = [("loaded", 2, 1), ("loaded", 1, 1), march]

@@ -114,13 +114,14 @@ def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _settle_blocks(scored_moves: DataFrame, damping: float, jump: float, passes: int) -> DataFrame:
-    """Each node's new ``score`` beside the one ``before``, other blocks' scores being as they were."""
+    """Each node's new ``score`` beside the one ``before``, holding other blocks' fixed."""
 
     def settle(moves: pd.DataFrame) -> pd.DataFrame:
         own = moves[moves.is_loop]
         places = pd.Index(own.node)
         origin, target = places.get_indexer(moves.node), places.get_indexer(moves.target)
-        scores, outside, share = own.score.to_numpy(), moves.score.to_numpy(), moves.share.to_numpy()
+        outside, share = moves.score.to_numpy(), moves.share.to_numpy()
+        scores = own.score.to_numpy()
         for _ in range(passes):
             sent = share * np.where(origin >= 0, scores[origin], outside)
             scores = jump + damping * np.bincount(target, sent, len(own))

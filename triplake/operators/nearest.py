@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from triplake.operators.ranking import top_per_group
@@ -70,20 +70,22 @@ def _against_one_block(items: DataFrame, block: pa.Table, limit: int) -> DataFra
 
 def _tile_by_tile(items: DataFrame, queries: DataFrame, limit: int, query_block: int) -> DataFrame:
     """Many queries meet the items in tiles of bounded size: one block with one shard."""
-    blocks = math.ceil(queries.count() / query_block)
-    shards = max(1, math.ceil(items.count() / _SHARD_ITEMS))
-
-    def tiled(rows: DataFrame, key: str, own: str, count: int, other: str, copies: int):
-        placed = rows.withColumn(own, F.pmod(F.hash(key), F.lit(count)))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    ways = {
+        "block": math.ceil(queries.count() / query_block),
+        "shard": max(1, math.ceil(items.count() / _SHARD_ITEMS)),
+    }
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        placed = rows.withColumn(own, F.pmod(F.hash(key), F.lit(ways[own])))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(ways[other] - 1))))
         return copied.groupBy("block", "shard")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _best_hits(shard.sort_by("cell").to_batches(), block, limit)
 
     return (
-        tiled(items, "item_id", "shard", shards, "block", blocks)
-        .cogroup(tiled(queries, "query_id", "block", blocks, "shard", shards))
+        tiled(items, "item_id", "shard", "block")
+        .cogroup(tiled(queries, "query_id", "block", "shard"))
         .applyInArrow(search, _HIT_COLUMNS)
     )
 
@@ -117,11 +119,16 @@ def _cosines(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
 def _contenders(
     scores: np.ndarray, query_ids: np.ndarray, item_ids: np.ndarray, limit: int
 ) -> np.ndarray:
-    """The positive scores that are among a query's ``limit`` highest, ties included."""
+    """The positive scores that can be among a query's first ``limit``: under twice that many."""
+    by_id = np.argsort(item_ids)
+    scores, item_ids = scores[:, by_id], item_ids[by_id]
     levels = scores.round(_DECIMALS)
     place = max(len(item_ids) - limit, 0)
     cutoff = np.partition(levels, place, axis=1)[:, [place]]
-    rows, columns = np.nonzero((levels >= cutoff) & (scores > 0))
+    # Among any number of copies that tie at the cutoff, only the smallest ids can win.
+    tied = levels == cutoff
+    leading = (levels > cutoff) | (tied & (tied.cumsum(axis=1) <= limit))
+    rows, columns = np.nonzero(leading & (scores > 0))
     fields = [query_ids[rows], item_ids[columns], scores[rows, columns], levels[rows, columns]]
     return np.rec.fromarrays(fields, dtype=_HIT)
 

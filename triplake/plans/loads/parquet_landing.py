@@ -8,13 +8,12 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from triplake.feeds import Feed
 from triplake.functions.keys import fingerprint
 from triplake.functions.money import money_sum
 from triplake.months import Month
-from triplake.sources.landing import Landing, landed_name
+from triplake.sources.landing import Landing
 from triplake.sources.literals import literal_rows
 from triplake.storage import files
 
@@ -66,11 +65,12 @@ def land_months(
     names = list(dict.fromkeys(feed.file_name(month, "parquet") for month in months))
     skipped = [name for name in names if _has_landed(landing, name)]
     pending = trips.where(F.col("filename").isin([name for name in names if name not in skipped]))
-    expected = _figures(pending.withColumn("landed_as", F.col("filename")), feed)
+    expected = _figures(pending, feed)
     if expected:
         _write(pending, list(expected), landing)
 
-    found = _read_back(landing, [*skipped, *expected], trips.schema, feed)
+    present = [*skipped, *expected]
+    found = _figures(landing.trips(present, trips.schema), feed) if present else {}
     for name, figures in expected.items():
         if found.get(name) != figures:
             raise OSError(f"{landing.path(name)} does not hold the rows that were written to it")
@@ -108,16 +108,6 @@ def _write(pending: DataFrame, names: Sequence[str], landing: Landing) -> None:
                 incoming.publish(f"name={name}", landing.path(name))
 
 
-def _read_back(
-    landing: Landing, names: Sequence[str], schema: StructType, feed: Feed
-) -> dict[str, Row]:
-    if not names:
-        return {}
-    rows = landing.spark.read.schema(schema).parquet(*map(landing.path, names))
-    name = landed_name(F.col("_metadata.file_path"))
-    return _figures(rows.withColumn("landed_as", name), feed)
-
-
 def _figures(rows: DataFrame, feed: Feed) -> dict[str, Row]:
     """For each file: its rows, their total, and a checksum of the trips in any order."""
     figures = F.struct(
@@ -125,4 +115,4 @@ def _figures(rows: DataFrame, feed: Feed) -> dict[str, Row]:
         money_sum("total_amount").alias("total_amount"),
         F.bit_xor(fingerprint(feed.identity)).alias("checksum"),
     )
-    return dict(rows.groupBy("landed_as").agg(figures).collect())
+    return dict(rows.groupBy("filename").agg(figures).collect())

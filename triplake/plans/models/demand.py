@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.feeds import Feed
@@ -26,6 +26,9 @@ _MAX_STEPS = 500
 # A forecast looks this many weeks back, each week counting this much less than the next.
 _HISTORY_WEEKS = 20
 _WEEKLY_DECAY = 0.9
+# A day counts for at most this many of the zone's median days, so a flood of resent rows
+# does not set its level.
+_HIGHEST_PEAK = 5
 # The weighted trips at which a zone's own weekly pattern counts as much as the city's.
 _PATTERN_EVIDENCE = 2000.0
 
@@ -83,8 +86,12 @@ def forecast(trips: DataFrame, zones: DataFrame, feed: Feed, month: Month) -> Da
     )
     daily = materialize(counted)
     weeks_ago = F.floor((F.datediff(F.lit(first), "day") - 1) / 7).cast("int")
-    history = daily.where(F.col("day") < F.lit(first)).withColumns(
-        {"weeks_ago": weeks_ago, "weekday": F.weekday("day")}
+    usual = F.median("actual_trips").over(Window.partitionBy("locationid"))
+    history = daily.where(F.col("day") < F.lit(first)).select(
+        "locationid",
+        weeks_ago.alias("weeks_ago"),
+        F.weekday("day").alias("weekday"),
+        F.least("actual_trips", _HIGHEST_PEAK * usual).alias("trips"),
     )
     calendar = zones.select(
         "locationid", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
@@ -99,9 +106,9 @@ def forecast(trips: DataFrame, zones: DataFrame, feed: Feed, month: Month) -> Da
 
 
 def _expected_week(history: DataFrame) -> DataFrame:
-    """Per zone, the trips to expect ``by_weekday``, from its ``actual_trips`` in past weeks."""
+    """Per zone, the trips to expect ``by_weekday``, from its ``trips`` on past days."""
     # The city's trips on each day of the history: 140 numbers at most.
-    city = history.groupBy("weeks_ago", "weekday").agg(F.sum("actual_trips").alias("trips"))
+    city = history.groupBy("weeks_ago", "weekday").agg(F.sum("trips").alias("trips"))
     days = city.collect()
     volumes = [sum(d.trips for d in days if d.weeks_ago == week) for week in range(_HISTORY_WEEKS)]
     # Weeks before the feed began hold a few stray rows, which must not pull the level down.
@@ -111,7 +118,7 @@ def _expected_week(history: DataFrame) -> DataFrame:
     ]
     pattern = [sum(d.trips for d in days if d.weekday == weekday) + 1 for weekday in _WEEKDAYS]
 
-    weighted = F.col("actual_trips") * F.get(F.lit(weights), "weeks_ago")
+    weighted = F.col("trips") * F.get(F.lit(weights), "weeks_ago")
     total = F.sum(weighted)
 
     def expected(weekday: int) -> Column:

@@ -17,7 +17,7 @@ PREDICTED_MONTH = Month(2024, 6)
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's tariff, as base fare and prices per mile and minute, and the fares far from it."""
+    """Each feed's base fare and prices per mile and minute, and the fares far from that tariff."""
     return fares.tariffs(
         over_feeds(lambda feed: fares.metered_trips(read_trips(spark, data_dir, feed), feed))
     )

@@ -91,9 +91,8 @@ def load_accounts(lines: DataFrame, feed: Feed) -> DataFrame:
     Per file, data lines equal bad lines plus skipped rows plus inserted rows. The figures come
     from the lines alone, so they can be held against what a load reports.
     """
-    keyed = parse(lines, feed.fields, WAREHOUSE_TYPES).select(
-        "filename", "kind", F.when(F.col("kind").isin(GOOD, LONG), binary_row_key(feed)).alias("key")
-    )
+    key = F.when(F.col("kind").isin(GOOD, LONG), binary_row_key(feed))
+    keyed = parse(lines, feed.fields, WAREHOUSE_TYPES).select("filename", "kind", key.alias("key"))
     # Copies are counted first, so the window below sees one row per file for even a hot key.
     per_key = keyed.groupBy("key", "filename").agg(
         F.count("key").alias("copies"), F.count_if(F.col("kind") == BAD).alias("bad")

@@ -67,4 +67,4 @@ def frequent_routes(trips: DataFrame, share: float) -> DataFrame:
         .groupBy(*LOCATIONS)
         .agg(F.count("*").alias("trips"))
     )
-    return routes.where(F.col("trips") >= share * routes.agg(F.sum("trips")).scalar())
+    return routes.where(F.col("trips") / routes.agg(F.sum("trips")).scalar() >= share)

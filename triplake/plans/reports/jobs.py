@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triplake.feeds import GREEN, LOCATIONS, YELLOW, Feed
 from triplake.months import Month
 from triplake.plans.reports import distances, estimates, headlines, revenue, routes, tips, volumes
-from triplake.sources.dataset import over_feeds, read_trips, read_zones
+from triplake.sources.dataset import read_each_feed, read_trips, read_zones, unify
 
 REPORT_MONTH = Month(2025, 11)
 REPORT_DAY = date(2025, 11, 18)
@@ -148,15 +148,13 @@ def daily_top_zones(
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean distance between every pair of boroughs, per feed."""
-    zones = read_zones(spark, data_dir)
-    return over_feeds(
-        lambda feed: revenue.borough_flows(read_trips(spark, data_dir, feed), zones, feed)
-    )
+    trips, zones = unify(read_each_feed(spark, data_dir)), read_zones(spark, data_dir)
+    return revenue.borough_flows(trips, zones)
 
 
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tips per feed and way of paying."""
-    return over_feeds(lambda feed: revenue.by_payment_type(read_trips(spark, data_dir, feed), feed))
+    return revenue.by_payment_type(unify(read_each_feed(spark, data_dir)))
 
 
 def top_tips_from_zone(

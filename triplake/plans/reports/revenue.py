@@ -72,13 +72,13 @@ def monthly_by_zone(trips: DataFrame, zones: DataFrame, feed: Feed) -> DataFrame
     )
 
 
-def borough_flows(trips: DataFrame, zones: DataFrame, feed: Feed) -> DataFrame:
-    """Trips, revenue and mean plausible distance from each borough to each other.
+def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per ``feed``: trips, revenue and mean plausible distance between every two boroughs.
 
     Every trip counts: an end without a known borough falls under null.
     """
     miles = F.when(F.col("trip_distance") < IMPLAUSIBLE_MILES, F.col("trip_distance"))
-    routes = trips.groupBy(*LOCATIONS).agg(
+    routes = trips.groupBy("feed", *LOCATIONS).agg(
         F.count("*").alias("trips"),
         F.sum(cents("total_amount")).alias("cents"),
         F.sum(miles).alias("miles"),
@@ -86,7 +86,7 @@ def borough_flows(trips: DataFrame, zones: DataFrame, feed: Feed) -> DataFrame:
     )
     return (
         with_zones(routes, zones, "left")
-        .groupBy(F.lit(feed.name).alias("feed"), "pickup_borough", "dropoff_borough")
+        .groupBy("feed", "pickup_borough", "dropoff_borough")
         .agg(
             F.sum("trips").alias("trips"),
             (F.sum("cents") / 100).alias("revenue"),
@@ -95,12 +95,12 @@ def borough_flows(trips: DataFrame, zones: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def by_payment_type(trips: DataFrame, feed: Feed) -> DataFrame:
-    """Trips, their share, revenue and mean tip for each way of paying."""
+def by_payment_type(trips: DataFrame) -> DataFrame:
+    """Per ``feed``: trips, their share, revenue and mean tip for each way of paying."""
     labels = literal_rows(
         trips.sparkSession, PAYMENT_TYPES.items(), "payment_type bigint, label string"
     )
-    codes = trips.groupBy("payment_type").agg(
+    codes = trips.groupBy("feed", "payment_type").agg(
         F.count("*").alias("trips"),
         F.sum(cents("total_amount")).alias("cents"),
         F.sum(cents("tip_amount")).alias("tip_cents"),
@@ -109,7 +109,7 @@ def by_payment_type(trips: DataFrame, feed: Feed) -> DataFrame:
     unlabelled = F.when(F.isnull("payment_type"), "missing").otherwise("undocumented")
     payments = (
         lookup(codes, labels, "payment_type")
-        .groupBy(F.lit(feed.name).alias("feed"), F.coalesce("label", unlabelled).alias("payment"))
+        .groupBy("feed", F.coalesce("label", unlabelled).alias("payment"))
         .agg(
             F.sum("trips").alias("trips"),
             (F.sum("cents") / 100).alias("revenue"),

@@ -17,12 +17,13 @@ def avg_price_by_brand(
     data_dir: str,
     *,
     fields: Sequence[str] = products.DEFAULT_FIELDS,
+    folder: str | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
     """Keep some fields of every product as JSON records, and store each brand's mean price."""
     result = Table(spark, f"{namespace or fresh_namespace(spark)}.avg_price_by_brand")
     pages = read_raw_text(spark, data_dir, "product_pages")
-    return products.store_mean_prices(pages, result.side_folder("products.json"), result, fields)
+    return products.store_mean_prices(pages, folder or _records_folder(spark), result, fields)
 
 
 def product_field_projection(
@@ -34,7 +35,7 @@ def product_field_projection(
 ) -> DataFrame:
     """Write some fields of every product as JSON records, telling absent keys from nulls."""
     pages = read_raw_text(spark, data_dir, "product_pages")
-    return products.project(pages, fields, folder or f"{Scratch(spark).path}/products.json")
+    return products.project(pages, fields, folder or _records_folder(spark))
 
 
 def product_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,7 @@ def product_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_pull_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download count in each registry response, with a default where the field is absent."""
     return registry.pull_counts(read_raw_text(spark, data_dir, "registry_responses"))
+
+
+def _records_folder(spark: SparkSession) -> str:
+    return f"{Scratch(spark).path}/products.json"

@@ -40,7 +40,7 @@ def field(name: str) -> Column:
 
 
 def project(pages: DataFrame, fields: Sequence[str], folder: str) -> DataFrame:
-    """Write the listed fields of every product as JSON records, and return them, as text.
+    """Write the listed fields of every product to a new folder as JSON, and return them as text.
 
     Each record also says where it came from: ``page_id`` and ``item_index``.
     """
@@ -55,7 +55,7 @@ def project(pages: DataFrame, fields: Sequence[str], folder: str) -> DataFrame:
 def store_mean_prices(
     pages: DataFrame, folder: str, result: Table, fields: Sequence[str] = DEFAULT_FIELDS
 ) -> DataFrame:
-    """Write the listed product fields to ``folder`` as JSON, and from it each brand's mean price.
+    """Write the listed product fields to a new folder as JSON, and from it mean prices per brand.
 
     Only prices that are JSON numbers count. Returns ``result``, dearest brand first.
     """
@@ -73,7 +73,8 @@ def store_mean_prices(
 def price_statistics(pages: DataFrame) -> DataFrame:
     """Per brand: products, those with a numeric price, and the least, greatest and mean price."""
     prices = unnest(pages).select(
-        J.as_text(field("brand")).alias("brand"), J.as_number(field("price"), "string").alias("price")
+        J.as_text(field("brand")).alias("brand"),
+        J.as_number(field("price"), "string").alias("price"),
     )
     price = F.col("price")
     exact_mean = F.try_divide(_exact_sum(price).cast("double"), F.count(price))

@@ -76,7 +76,8 @@ def _count_words(texts: pa.Array) -> pa.Array:
         ],
         dtype=np.int64,
     )
-    slots = pc.list_parent_indices(words).to_numpy() * width + dimensions[encoded.indices.to_numpy()]
+    rows = pc.list_parent_indices(words).to_numpy()
+    slots = rows * width + dimensions[encoded.indices.to_numpy()]
     counts = np.bincount(slots, minlength=len(texts) * width).reshape(-1, width)[:, :-1]
     offsets = np.arange(len(texts) + 1, dtype=np.int32) * WORD_DIMENSIONS
     return pa.ListArray.from_arrays(offsets, counts.astype(np.int32).ravel())

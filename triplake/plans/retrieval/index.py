@@ -23,7 +23,7 @@ from triplake.plans.retrieval.embedders import Embedder, word_counts
 from triplake.plans.retrieval.store import embed_questions, nearest_notes
 from triplake.sources.literals import literal_rows
 from triplake.storage.layouts import ByColumn
-from triplake.storage.scratch import cut_lineage
+from triplake.storage.scratch import cut_lineage, materialize
 from triplake.storage.tables import Table
 
 # This bounds the table of cells, which is sent to every task that embeds questions.
@@ -69,11 +69,11 @@ class NoteIndex:
     ) -> DataFrame:
         """Nearly the nearest notes of each question, with their true scores.
 
-        A question reads its best cells until they hold ``share`` of all notes; 1 is exact.
+        A question reads its best cells until they make up ``share`` of the index; 1 is exact.
         """
         cells = self.cells.read().orderBy("cell").toArrow()
-        budget = max(share * cells["count"].to_numpy().sum(), _NOTES_PER_HIT * limit)
-        probes = embed_questions(questions, embedder).withColumn("cells", _best_cells(cells, budget))
+        best = _best_cells(cells, share, _NOTES_PER_HIT * limit)
+        probes = materialize(embed_questions(questions, embedder).withColumn("cells", best))
         picked = probes.select(F.explode("cells")).distinct().collect()
         return nearest_notes(self.vectors.read_partitions(row[0] for row in picked), probes, limit)
 
@@ -100,17 +100,22 @@ def _clustered(notes: DataFrame) -> tuple[DataFrame, list[list[float]]]:
     return model.transform(directions).select(*notes.columns, "cell"), centres
 
 
-def _best_cells(cells: pa.Table, budget: float) -> Column:
-    """For each ``vector``, the cells of highest mean score that together hold ``budget`` notes."""
+def _best_cells(cells: pa.Table, share: float, least_notes: int) -> Column:
+    """For each ``vector``, its cells of highest mean score, as many as make up ``share``.
+
+    The share is of notes and of cells, so that one huge cell of copies doesn't end a search.
+    """
     numbers, sizes = cells["cell"].to_numpy(), cells["count"].to_numpy()
     centres = as_matrix(cells["centre"])
+    budget = max(share * sizes.sum(), least_notes)
+    leading = np.arange(len(numbers)) < share * len(numbers)
 
     def choose(vectors: pa.Array) -> pa.Array:
         def best(vector: np.ndarray | None) -> np.ndarray:
             if vector is None or not vector.any() or not len(numbers):
                 return numbers[:0]
             order = np.argsort(-(centres @ vector), kind="stable")
-            return numbers[order][np.cumsum(sizes[order]) - sizes[order] < budget]
+            return numbers[order][leading | (np.cumsum(sizes[order]) - sizes[order] < budget)]
 
         chosen = map(best, vectors.to_numpy(zero_copy_only=False))
         return pa.array(chosen, pa.list_(pa.int32()))

@@ -45,7 +45,7 @@ def weights(stored: DataFrame) -> DataFrame:
 def search(
     stored: DataFrame, questions: DataFrame, limit: int, embedder: Embedder = word_counts
 ) -> DataFrame:
-    """Exactly the nearest notes of each question: ``question_id``, ``rank``, ``note_id``, ``score``.
+    """Each question's exact nearest notes: ``question_id``, ``rank``, ``note_id``, ``score``.
 
     The embedder must be the one that filled the store. Only ids and vectors are read from it.
     """

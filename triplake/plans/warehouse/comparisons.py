@@ -1,4 +1,4 @@
-"""One question put to several layouts of a table. Each result has the layout's name in ``layout``."""
+"""One question put to several layouts of a table. Each result names them in ``layout``."""
 
 from __future__ import annotations
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from triplake.feeds import GREEN, Feed
+from triplake.feeds import Feed
 from triplake.session import side_by_side
+from triplake.sources.dataset import unify
 from triplake.storage.layouts import ByPeriod
 from triplake.storage.scratch import Scratch
 from triplake.storage.tables import Table
@@ -51,22 +50,8 @@ def build_copies(
 
 
 def build_unified(trips: Mapping[Feed, DataFrame], name: str) -> Table:
-    """Create or replace one table for all feeds, partitioned by pickup day.
-
-    Columns are matched by name. The times lose their feed's prefix, and a column that a feed
-    lacks is null for its rows.
-    """
-
-    def plain_times(feed: Feed) -> dict[str, str]:
-        return {feed.pickup: "pickup_datetime", feed.dropoff: "dropoff_datetime"}
-
-    tagged = (
-        rows.withColumnsRenamed(plain_times(feed)).withColumn("feed", F.lit(feed.name))
-        for feed, rows in trips.items()
-    )
-    together = reduce(lambda left, right: left.unionByName(right, True), tagged)
-    # The green feed has every column that the yellow one has.
-    columns = [plain_times(GREEN).get(column, column) for column in GREEN.columns]
+    """Create or replace one table for all feeds, partitioned by pickup day."""
+    together = unify(trips)
     table = Table(together.sparkSession, name, ByPeriod("pickup_day", "pickup_datetime"))
-    table.replace(together.select("feed", "filename", *columns))
+    table.replace(together)
     return table

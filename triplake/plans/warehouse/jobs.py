@@ -14,16 +14,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.feeds import ANALYSIS_TYPES, FEEDS, YELLOW
+from triplake.feeds import ANALYSIS_TYPES, YELLOW
 from triplake.months import Month
 from triplake.plans.loads.parquet_landing import land_months
 from triplake.plans.warehouse import comparisons
 from triplake.plans.warehouse.copies import CLUSTERED, PARTITIONED, build_copies, build_unified
-from triplake.sources.dataset import read_archived_lines, read_trips, table_path
+from triplake.sources.dataset import read_archived_lines, read_each_feed, read_trips, table_path
 from triplake.sources.external import external_csv, external_parquet, external_table
 from triplake.sources.landing import Landing
 from triplake.sources.trip_lines import readable_trips
-from triplake.storage.scratch import Scratch
 from triplake.storage.tables import Table, create_namespace, fresh_namespace
 
 CSV_YEARS = (2019, 2020)
@@ -39,10 +38,10 @@ def csv_warehouse_build(
 ) -> DataFrame:
     """Name a table over some years' yellow CSV files, copy it three ways, and compare by month."""
     namespace = namespace or fresh_namespace(spark)
-    landing = Landing(spark, Scratch(spark).path)
-    landing.unpack(_archived_years(spark, data_dir, years))
+    landing = Landing.of_namespace(spark, namespace)
+    landing.unpack(_archived_years(spark, data_dir, years), gzip=True)
     view = f"{namespace}.external_{YELLOW.stem}".replace(".", "_")
-    patterns = [YELLOW.file_name(f"{year}-*", "csv") for year in years]
+    patterns = [YELLOW.file_name(f"{year}-*", "csv.gz") for year in years]
     external = external_csv(landing, view, patterns, YELLOW)
     copies = build_copies(external, YELLOW, namespace, "pickup", ["plain", PARTITIONED, CLUSTERED])
     return comparisons.monthly_figures({"external": Table(spark, view), **copies}, YELLOW)
@@ -57,7 +56,7 @@ def parquet_warehouse_build(
 ) -> DataFrame:
     """Land monthly yellow Parquet files, name a table over them, copy it twice, and reconcile."""
     namespace = create_namespace(spark, namespace) if namespace else fresh_namespace(spark)
-    landing = Landing(spark, Scratch(spark).path)
+    landing = Landing.of_namespace(spark, namespace)
     landed = land_months(read_trips(spark, data_dir, YELLOW), YELLOW, months, landing)
     files = [month.filename for month in landed.months]
     external = external_parquet(landing, f"{namespace}.{YELLOW.stem}_external", files)
@@ -67,7 +66,7 @@ def parquet_warehouse_build(
 
 def unified_trips(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Store both feeds as one table, partitioned by pickup day, and return its rows."""
-    trips = {feed: read_trips(spark, data_dir, feed) for feed in FEEDS.values()}
+    trips = read_each_feed(spark, data_dir)
     return build_unified(trips, f"{namespace or fresh_namespace(spark)}.trips").read()
 
 
@@ -141,9 +140,11 @@ def table_preview(
     limit: int = 10,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Enter an input table in the catalog, and show any few of its rows by its qualified name."""
+    """Any few rows of ``<namespace>.<table>``; an input table is entered in the catalog first."""
     name = f"{namespace or fresh_namespace(spark)}.{table}"
-    return external_table(spark, name, table_path(data_dir, table)).read().limit(limit)
+    if not spark.catalog.tableExists(name):
+        external_table(spark, name, table_path(data_dir, table))
+    return spark.table(name).limit(limit)
 
 
 def _archived_years(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:

@@ -56,7 +56,7 @@ def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which whole trip records are parsed, keyed or cast.
 
     Whole-stage code generation turns that into a single method too large for the JVM to compile
-    well, or at all. Beyond this size Spark generates many small ones, which run three times as fast.
+    well, or at all. Beyond this size Spark generates small ones, which run up to 3x as fast.
     """
     return scoped_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "4000"})
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from triplake.feeds import FEEDS, Feed
+from triplake.feeds import FEEDS, GREEN, Feed
 from triplake.operators.joins import estimated_bytes
 from triplake.session import scoped_settings
 from triplake.storage import files
@@ -43,6 +44,31 @@ def read_trips(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, f"{feed.name}_trips")
 
 
+def read_each_feed(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """The typed trips of every feed."""
+    return {feed: read_trips(spark, data_dir, feed) for feed in FEEDS.values()}
+
+
+def unify(trips: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The trips of all feeds under one set of columns, each with the name of its ``feed``.
+
+    Columns are matched by name. The times lose their feed's prefix, and a column that a feed
+    lacks is null for its rows.
+    """
+
+    def plain_times(feed: Feed) -> dict[str, str]:
+        return {feed.pickup: "pickup_datetime", feed.dropoff: "dropoff_datetime"}
+
+    tagged = (
+        rows.withColumnsRenamed(plain_times(feed)).withColumn("feed", F.lit(feed.name))
+        for feed, rows in trips.items()
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    # The green feed has every column that the yellow one has.
+    columns = [plain_times(GREEN).get(column, column) for column in GREEN.columns]
+    return together.select("feed", "filename", *columns)
+
+
 def read_archived_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The unparsed lines of a feed's CSV files: ``line_id``, ``filename`` and ``line``."""
     return read_raw_text(spark, data_dir, f"{feed.name}_csv_lines")

@@ -16,6 +16,8 @@ def external_table(spark: SparkSession, name: str, path: str, source: str = "par
     """Create or replace a catalog table over a path, which may hold wildcards."""
     table = Table(spark, name)
     create_namespace(spark, table.namespace)
+    if table.exists() and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; replacing it would delete its rows")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING {source} OPTIONS (path {sql_string(path)})")
     return table

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Saved responses, one to a file, as ``path`` and unparsed ``body``."""
     documents = spark.read.text(path, wholetext=True)
-    return documents.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    return documents.select("_metadata.file_path", "value").toDF("path", "body")
 
 
 def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
@@ -22,14 +22,14 @@ def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_records(rows: DataFrame, fields: Mapping[str, Column], path: str) -> None:
-    """Replace ``path`` with JSON Lines, which unlike one array can be split between tasks.
+    """Write a new folder of JSON Lines, which unlike one array can be split between tasks.
 
     Each field is given as JSON text. A field's type may therefore differ from record to record,
     as it does in the responses, and nulls and the spelling of numbers are kept.
     """
     pairs = (F.concat(F.lit(f"{json.dumps(name)}:"), value) for name, value in fields.items())
     record = F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
-    rows.select(record).write.mode("overwrite").text(path)
+    rows.select(record).write.text(path)
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

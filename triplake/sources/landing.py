@@ -9,14 +9,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triplake.feeds import Feed
 from triplake.functions.file_names import lineage_name
 from triplake.months import Month
 from triplake.session import many_files
+from triplake.sources.arrivals import arrivals
 from triplake.sources.literals import literal_rows
 from triplake.storage import files
 from triplake.storage.scratch import Scratch
+from triplake.storage.tables import namespace_folder
 
 _ANY_MONTH = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 _CSV = "{csv,csv.gz}"
@@ -34,6 +37,11 @@ class Landing:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def of_namespace(cls, spark: SparkSession, namespace: str) -> Landing:
+        """The landing folder that lies with a namespace's tables, and lasts as long as they do."""
+        return cls(spark, f"{namespace_folder(spark, namespace)}/landed-files")
+
     def path(self, name: str) -> str:
         """Where a file, or a pattern of files, lies."""
         return f"{self.folder.rstrip('/')}/{name}"
@@ -65,7 +73,15 @@ class Landing:
 
         It sets no limit on files per batch, so a month that appeared whole is in one batch.
         """
-        return _named_lines(self.spark.readStream.text(self.path(feed.file_name(_ANY_MONTH, _CSV))))
+        files_of_feed = self.path(feed.file_name(_ANY_MONTH, _CSV))
+        return _named_lines(arrivals(self.spark).text(files_of_feed))
+
+    def trips(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of the named Parquet files, with lower-case columns and their ``filename``."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        rows = reader.parquet(*map(self.path, names))
+        columns = [rows[name].alias(name.lower()) for name in rows.columns if name != "filename"]
+        return rows.select(landed_name(F.col("_metadata.file_path")).alias("filename"), *columns)
 
     def first_line(self, name: str) -> str:
         """The line that a file starts with, which should be its header."""
@@ -92,21 +108,20 @@ class Landing:
         name = F.concat(lineage_name("filename"), F.lit(".gz" if gzip else ""))
         in_order = (
             archived.select(name.alias("name"), "line_id", "line")
+            .where(~F.col("name").isin(self.names("*")))
             .repartitionByRange("name", "line_id")
             .sortWithinPartitions("name", "line_id")
             .drop("line_id")
         )
-        landed = set(self.names("*"))
         with files.OwnPath(self.spark, self.folder, "_incoming") as incoming:
             with many_files(self.spark):
                 writer = in_order.write.partitionBy("name")
                 writer.text(incoming.path, compression="gzip" if gzip else "none")
             written = files.entries(self.spark, incoming.path, "name=*")
             folders = {unquote(entry.name.removeprefix("name=")): entry.name for entry in written}
-            new = sorted(folders.keys() - landed)
-            for file in new:
-                incoming.publish(folders[file], self.path(file))
-        return new
+            for file, folder in folders.items():
+                incoming.publish(folder, self.path(file))
+        return list(folders)
 
 
 @contextmanager

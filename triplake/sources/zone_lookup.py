@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from triplake.functions.csv_forms import INTEGER, has_form
 
@@ -25,21 +25,22 @@ def read_inferred_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """An edition of the lookup as ``locationid``, ``borough`` and ``zone``.
 
-    The header gives the order of the columns, and the inferred types show whether the ids are
+    The header gives the columns and their order, and the inferred types show whether the ids are
     sound. The rows are then taken line by line, because the inferring reader pads short lines
     and would turn every id into text for the sake of one stray line.
     """
-    inferred = {field.name.lower(): field.dataType for field in read_inferred_csv(spark, path).schema}
+    columns = read_inferred_csv(spark, path).schema
+    inferred = {column.name.lower(): column.dataType for column in columns}
     if not isinstance(inferred.get("locationid"), IntegralType):
         log.warning("%s has lines without an integer id; they are left out", path)
-    order = list(inferred) if inferred.keys() == set(ZONE_COLUMNS) else ZONE_COLUMNS
+    order = list(inferred) if inferred.keys() >= set(ZONE_COLUMNS) else ZONE_COLUMNS
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     return parse_zone_lines(lines, order).select(*ZONE_COLUMNS)
 
 
 def parse_zone_lines(lines: DataFrame, order: Sequence[str] = ZONE_COLUMNS) -> DataFrame:
-    """Add the zone columns to each ``line`` with exactly three fields and an integer id."""
-    schema = ", ".join(f"{name} string" for name in (*order, "malformed"))
+    """Add the zone columns to each ``line`` with exactly those fields and an integer id."""
+    schema = StructType([StructField(name, StringType()) for name in (*order, "malformed")]).toDDL()
     options = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
     return (
         lines.withColumn("_fields", F.from_csv("line", schema, options))

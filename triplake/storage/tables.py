@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -43,6 +44,11 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     return name
 
 
+def namespace_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a namespace, which is created unless it exists."""
+    return unquote(spark.catalog.getDatabase(create_namespace(spark, name)).locationUri).rstrip("/")
+
+
 def fresh_namespace(spark: SparkSession) -> str:
     """A new, empty namespace on shared storage, for a job that was not told where to write."""
     folder = Scratch(spark)
@@ -81,7 +87,7 @@ class Table:
 
     def side_folder(self, purpose: str) -> str:
         """A folder for the table's bookkeeping, outside its data so that no write clears it."""
-        return f"{self._namespace_folder()}/_{self.short_name}/{purpose}"
+        return f"{namespace_folder(self.spark, self.namespace)}/_{self.short_name}/{purpose}"
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -108,19 +114,17 @@ class Table:
             )
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matching their columns to the table's by name."""
-        with wide_rows(self.spark), many_files(self.spark):
-            self._arranged(rows).select(self.scan().columns).write.insertInto(self.name)
+        """Add rows, matching their columns to the table's by name.
+
+        Hadoop's committer publishes every finished task that it finds under its attempt number,
+        even those of a job that was killed. A number of its own keeps them out of this append.
+        """
+        attempt = random.SystemRandom().randrange(1, 2**31)
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(attempt)})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""
-        writer = self._arranged(rows).to(self.scan().schema).write.mode("overwrite")
-        with wide_rows(self.spark), many_files(self.spark):
-            # As a write option, the mode cannot be changed by another user of the session.
-            writer.option("partitionOverwriteMode", "dynamic").parquet(
-                self._folder(), partitionBy=self.layout.column
-            )
-        self.recover()
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def clear_partition(self, value: str) -> None:
         """Empty one partition."""
@@ -198,18 +202,22 @@ class Table:
             f"USING parquet {partitioning} LOCATION {sql_string(folder)}"
         )
 
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
+        """Write to the table's folder and then tell the catalog; ``insertInto`` has no options."""
+        stored = self.scan().schema
+        writer = self._arranged(rows).select(stored.names).to(stored).write.options(**options)
+        with wide_rows(self.spark), many_files(self.spark):
+            writer.parquet(self._folder(), mode, self.layout.column if self.layout else None)
+        self.recover()
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.layout.column) if self.layout and self.layout.derived else rows
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return self.layout.arrange(rows) if self.layout else rows
 
-    def _namespace_folder(self) -> str:
-        namespace = create_namespace(self.spark, self.namespace)
-        return unquote(self.spark.catalog.getDatabase(namespace).locationUri).rstrip("/")
-
     def _default_folder(self) -> str:
-        return f"{self._namespace_folder()}/{self.short_name}"
+        return f"{namespace_folder(self.spark, self.namespace)}/{self.short_name}"
 
     def _folder(self) -> str:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()

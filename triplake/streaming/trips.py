@@ -44,7 +44,8 @@ def route_by_location(
     Each batch has a partition of its own in both, ``batch_id``, which a replay overwrites.
     """
     judged = with_location_verdict(trips, zones)
-    tables = [Table(trips.sparkSession, name, ByColumn("batch_id")) for name in (accepted, quarantine)]
+    by_batch = ByColumn("batch_id")
+    tables = [Table(trips.sparkSession, name, by_batch) for name in (accepted, quarantine)]
 
     def split(rows: DataFrame, batch_id: int) -> list[DataFrame]:
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
