@@ -26,7 +26,7 @@ _JVM_OPTIONS = (
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, to show that no wall-clock time is ever shifted.

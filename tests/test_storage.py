@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.made_up import plan_of, trip, trip_rows
 from triplake.feeds import YELLOW
+from triplake.operators import spreading
 from triplake.session import scoped_settings, side_by_side
 from triplake.storage import files, lease
 from triplake.storage.database import DatabaseTable, default_connection
@@ -103,7 +104,14 @@ def one_busy_day(spark):
     return spark.range(90_000, numPartitions=16).select("id", (F.col("id") % 3).alias("v"), pickup)
 
 
-def test_a_hot_day_is_written_by_several_tasks(spark, namespace):
+def test_a_day_of_identical_rows_is_written_by_several_tasks(spark, namespace):
+    table = Table(spark, f"{namespace}.hot", BY_DAY)
+    table.replace(one_busy_day(spark).select(YELLOW.pickup))
+    assert len(table.scan().inputFiles()) >= 4 and table.read().count() == 90_000
+
+
+def test_a_hot_day_of_a_vast_table_is_written_by_several_tasks(spark, namespace, monkeypatch):
+    monkeypatch.setattr(spreading, "_MOST_RANGES", 0)
     table = Table(spark, f"{namespace}.hot", BY_DAY)
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         table.replace(one_busy_day(spark))

@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.operators.spreading import estimated_bytes
 from triplake.storage.scratch import cut_lineage
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastLimitBytes"
@@ -22,11 +23,6 @@ _HOT_KEYS = 200
 How = Literal["inner", "left", "left_semi", "left_anti"]
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for some rows: from their files, and huge wherever it cannot tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is known to be within ``spark.triplake.broadcastLimitBytes``."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators.joins import lookup
 from triplake.operators.nearest import as_matrix
+from triplake.operators.spreading import grouped_for_writing
 from triplake.plans.retrieval.embedders import Embedder, word_counts
 from triplake.plans.retrieval.store import embed_questions, nearest_notes
 from triplake.sources.literals import literal_rows
@@ -56,7 +57,7 @@ class NoteIndex:
         """Create or replace the index from a store's rows."""
         notes = stored.select("note_id", "vector").where(F.exists("vector", lambda x: x != 0))
         placed, centres = _clustered(notes)
-        self.vectors.replace(placed.hint("rebalance", "cell"))
+        self.vectors.replace(grouped_for_writing(placed, "cell", "note_id"))
         described = literal_rows(self.spark, enumerate(centres), "cell int, centre array<double>")
         self.cells.replace(lookup(self.vectors.read().groupBy("cell").count(), described, "cell"))
 

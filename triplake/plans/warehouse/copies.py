@@ -40,7 +40,7 @@ def build_copies(
     }
     first, *others = sorted(tables.values(), key=lambda table: table.layout is not None)
     with Scratch(spark) as scratch:
-        if first.layout is None or not others:
+        if first.layout is None:
             first.replace(trips)
             source = first.read()
         else:

@@ -62,17 +62,9 @@ def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def many_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block that writes or lists hundreds of partitions, where files cost more than bytes.
-
-    By default a small batch is coalesced into one task, which then opens every file in turn,
-    and listing a table starts a task for each folder.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
-    }
-    return scoped_settings(spark, settings)
+    """A block that lists hundreds of partitions, for which Spark would start a task each."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return scoped_settings(spark, {setting: str(2 * spark.sparkContext.defaultParallelism)})
 
 
 def side_by_side(

@@ -9,13 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.feeds import FEEDS, GREEN, Feed
-from triplake.operators.joins import estimated_bytes
+from triplake.operators.spreading import over_idle_cores
 from triplake.session import scoped_settings
 from triplake.storage import files
 
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_SHUFFLE = 300 * 2**10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -28,15 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of unparsed text, spread over all cores if its scan would leave them idle.
-
-    Spark sizes a scan by its bytes, but such text packs tightly and is costly to parse. A large
-    table has splits enough, and is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    worth_spreading = _WORTH_A_SHUFFLE < estimated_bytes(rows) < cores * _SMALLEST_SPLIT // 2
-    return rows.repartition(cores) if worth_spreading else rows
+    """An input table of text that is about to be parsed."""
+    return over_idle_cores(read_table(spark, data_dir, name))
 
 
 def read_trips(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from triplake.feeds import Feed
 from triplake.functions.file_names import lineage_name
 from triplake.months import Month
-from triplake.session import many_files
+from triplake.operators.spreading import in_ranges
 from triplake.sources.arrivals import arrivals
 from triplake.sources.literals import literal_rows
 from triplake.storage import files
@@ -106,17 +106,11 @@ class Landing:
         already landed are left alone. Returns the names of the new ones.
         """
         name = F.concat(lineage_name("filename"), F.lit(".gz" if gzip else ""))
-        in_order = (
-            archived.select(name.alias("name"), "line_id", "line")
-            .where(~F.col("name").isin(self.names("*")))
-            .repartitionByRange("name", "line_id")
-            .sortWithinPartitions("name", "line_id")
-            .drop("line_id")
-        )
+        named = archived.select(name.alias("name"), "line_id", "line")
+        new = named.where(~F.col("name").isin(self.names("*")))
+        writer = in_ranges(new, "name", "line_id").drop("line_id").write.partitionBy("name")
         with files.OwnPath(self.spark, self.folder, "_incoming") as incoming:
-            with many_files(self.spark):
-                writer = in_order.write.partitionBy("name")
-                writer.text(incoming.path, compression="gzip" if gzip else "none")
+            writer.text(incoming.path, compression="gzip" if gzip else "none")
             written = files.entries(self.spark, incoming.path, "name=*")
             folders = {unquote(entry.name.removeprefix("name=")): entry.name for entry in written}
             for file, folder in folders.items():

@@ -12,6 +12,8 @@ from typing import ClassVar, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.operators.spreading import grouped_for_writing, in_ranges
+
 
 @dataclass(frozen=True)
 class ByColumn:
@@ -49,17 +51,15 @@ class ByPeriod:
         return self.period_of(F.col(self.time))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows, ready to be written: a small period as one file, a large one by many tasks.
+        """The rows, ready to be written: few files for a small period, many for a large one.
 
         Clustered rows are split into sorted ranges, so each file of a large period covers few
         values of the cluster key and a filter on it skips the others by their statistics.
         """
         placed = rows.withColumn(self.column, self.value())
-        if not self.cluster_by:
-            return placed.hint("rebalance", self.column)
-        order = [self.column, *self.cluster_by, self.time]
-        # The input partition splits even a flood of identical rows across ranges.
-        return placed.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(order)
+        if self.cluster_by:
+            return in_ranges(placed, self.column, *self.cluster_by, self.time)
+        return grouped_for_writing(placed, self.column, self.time)
 
 
 @dataclass(frozen=True)
