@@ -54,6 +54,13 @@ def test_running_a_job_and_a_statement(spark, small_data, tmp_path, capsys):
     assert "260" in capsys.readouterr().out
 
 
+def test_prices_from_saved_responses(spark, tmp_path, namespace):
+    (tmp_path / "page.json").write_text('{\n"products": [{"price": 1},\n{"price": 2}]\n}')
+    command = f"prices --responses {tmp_path}/*.json --records {tmp_path}/out --table {namespace}.p"
+    assert main(command.split(), spark) == 0
+    assert spark.table(f"{namespace}.p").collect() == [("N/A", 1.5)]
+
+
 def test_the_exit_status_reports_refused_and_missing_files(spark, small_data, landing, namespace):
     def status(command):
         return main([*command.split(), "--landing", landing.folder], spark)

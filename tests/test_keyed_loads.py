@@ -106,10 +106,22 @@ def test_a_load_that_stopped_in_mid_commit(spark, landing, target, profile, monk
         loading.load_files(landing, landing.csv_files(YELLOW))
     assert spark.table(target).count() == 1
 
+    # A file that comes only now is too late for a key that January has begun to store.
+    land(landing, "2020-12", A)
     loading.load_files(landing, landing.csv_files(YELLOW))
     assert_rows(stored(spark, target), [(JANUARY, "1")] * 3 + [(JANUARY, "2"), (FEBRUARY, "3")])
 
 
+def test_a_target_keeps_its_profile(spark, landing, target):
+    land(landing, "2021-01", A)
+    load_month(landing, YELLOW, 2021, 1, target, WAREHOUSE)
+    with pytest.raises(ValueError, match="other columns"):
+        load_month(landing, YELLOW, 2021, 1, target, STRICT)
+    spark.sql(f"DROP TABLE {target}")
+    with pytest.raises(ValueError, match="other partitions"):
+        load_month(landing, YELLOW, 2021, 1, target, STRICT)
+
+
 def test_backfill_and_audit(spark, landing, namespace):
     def statuses(report):
         return [row.status for row in report.orderBy("filename").collect()]

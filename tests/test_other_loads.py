@@ -23,9 +23,11 @@ def archived(spark, *lines):
     return literal_rows(spark, rows, "line_id bigint, filename string, line string")
 
 
-def test_ingest_numbers_lines_through_many_splits(spark, landing, namespace):
+@pytest.mark.parametrize("zipped", [False, True])
+def test_ingest_numbers_lines_through_many_tasks(spark, landing, namespace, monkeypatch, zipped):
+    monkeypatch.setattr("triplake.sources.landing._GZIP_BYTES_PER_TASK", 1000)
     lines = [line(vendorid=n) if n % 7 else f"{line()},long" for n in range(2000)]
-    land(landing, "2021-01", *lines[:50], "", header(), *lines[50:], zipped=False)
+    land(landing, "2021-01", *lines[:50], "", header(), *lines[50:], zipped=zipped)
     target = Table(spark, f"{namespace}.trips")
     target.replace(spark.range(3))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):

@@ -53,6 +53,14 @@ def test_finding_files(landing):
         landing.csv_file(YELLOW, Month(2021, 3))
 
 
+def test_a_large_gzip_file_is_parsed_by_many_tasks(landing, monkeypatch):
+    name = land(landing, "2021-01", *(line(vendorid=number) for number in range(999)))
+    assert landing.lines([name]).rdd.getNumPartitions() == 1
+    monkeypatch.setattr("triplake.sources.landing._GZIP_BYTES_PER_TASK", 1000)
+    lines = landing.lines([name])
+    assert (lines.rdd.getNumPartitions(), lines.count()) == (8, 1000)
+
+
 def test_an_external_csv_table_is_lenient(landing):
     # The faulty lines are made up.
     land(landing, "2019-12", line(vendorid=1) + ",surplus", line(fare_amount="x"), "1,2")

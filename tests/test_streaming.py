@@ -88,9 +88,10 @@ def test_a_stream_that_keeps_running(spark, landing, namespace):
     running = trips.keep_distinct_daily_trips(arriving, YELLOW, f"{namespace}.n", every="1 second")
     try:
         running.query.processAllAvailable()
+        assert_rows(spark.table(f"{namespace}.n").select("trip_count"), [(1,)])
         write_trips(Path(landing.path("_b.parquet")), [trip(), trip(dolocationid=None)])
         Path(landing.path("_b.parquet")).rename(landing.path("b.parquet"))
         running.query.processAllAvailable()
+        assert_rows(spark.table(f"{namespace}.n").select("trip_count"), [(2,)])
     finally:
         running.query.stop()
-    assert_rows(running.finish().select("trip_count"), [(2,)])

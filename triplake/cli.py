@@ -14,8 +14,10 @@ from triplake.feeds import FEEDS
 from triplake.months import Month
 from triplake.plans.loads import backfill, keyed, parquet_landing, refresh
 from triplake.plans.loads.load_log import REFUSED
+from triplake.plans.responses import products
 from triplake.session import build_session
 from triplake.sources.dataset import read_trips, run_sql
+from triplake.sources.json_files import read_documents
 from triplake.sources.landing import Landing
 from triplake.storage.database import DEFAULT_BATCH_SIZE, DatabaseTable, configured_connection
 from triplake.storage.tables import Table
@@ -44,6 +46,9 @@ _OPTIONS = {
     "--namespace": {"required": True, "help": "where the <feed>_tripdata tables are"},
     "--profile": {"choices": _PROFILES, "default": "warehouse"},
     "--every": {"help": "keep running and look again at this interval, such as '1 hour'"},
+    "--responses": {"required": True, "help": "a JSON file, a folder of them, or a pattern"},
+    "--keep": {"nargs": "+", "default": products.DEFAULT_FIELDS, "help": "product fields to keep"},
+    "--records": {"required": True, "help": "new folder for the kept fields, as JSON Lines"},
 }
 
 
@@ -125,6 +130,12 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     watch(feed, landing, target, profile, options.every).finish()
 
 
+def _prices(spark: SparkSession, options: Namespace) -> None:
+    """Store the mean price per brand from saved catalogue responses, one to a file."""
+    pages, result = read_documents(spark, options.responses), Table(spark, options.table)
+    products.store_mean_prices(pages, options.records, result, options.keep).show(options.rows)
+
+
 _COMMANDS = {
     _run: "job --data-dir --set --output --rows",
     _sql: "statement --data-dir --output --rows",
@@ -135,6 +146,7 @@ _COMMANDS = {
     _backfill: "--landing --feeds --first --last --namespace --profile --rows",
     _audit: "--landing --feeds --first --last --namespace --profile --rows",
     _watch: "--landing --feed --namespace --profile --every",
+    _prices: "--responses --keep --records --table --rows",
 }
 
 

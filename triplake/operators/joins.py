@@ -14,7 +14,7 @@ from triplake.operators.spreading import estimated_bytes
 from triplake.storage.scratch import cut_lineage
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 
 # Hot keys are found in a sample. It only decides where rows are sent, never which rows come out.
 _HOT_KEY_SAMPLE = 0.01

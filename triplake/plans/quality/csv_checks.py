@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from triplake.feeds import WAREHOUSE_TYPES, Feed, Kind
 from triplake.functions import csv_forms
 from triplake.functions.csv_forms import BAD, GOOD, LONG, NO_DATA
+from triplake.functions.file_names import file_month
 from triplake.functions.keys import binary_row_key
+from triplake.functions.times import month_label
 from triplake.operators.numbering import number_selected
 from triplake.sources.trip_lines import classify, parse, with_reason
 
@@ -36,6 +38,40 @@ def file_validation(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def delivery_calendar(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Every month from a feed's first file to its last, and whether its delivery looks complete.
+
+    ``status`` is ``missing`` without a file, ``empty`` without a data line, ``small`` with under
+    half the mean size of the filled files in the three months before, and otherwise ``ok``.
+    """
+    delivered = (
+        lines.groupBy("filename")
+        .agg(F.count_if(csv_forms.is_data_line(F.col("line"))).alias("data_lines"))
+        .withColumns({"start": file_month("filename"), "series": _series()})
+    )
+    # Each file stands for the months up to the next one. A window holds one row per month.
+    following = F.lead("start").over(Window.partitionBy("series").orderBy("start"))
+    spans = delivered.withColumn("end", F.coalesce(F.add_months(following, -1), "start"))
+    months = spans.withColumn(
+        "day", F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 MONTH")))
+    ).withColumn("size", F.when(F.col("day") == F.col("start"), F.col("data_lines")))
+
+    size = F.col("size")
+    recent = Window.partitionBy("series").orderBy("day").rowsBetween(-3, -1)
+    status = (
+        F.when(size.isNull(), "missing")
+        .when(size == 0, "empty")
+        .when(size < F.avg(F.nullifzero(size)).over(recent) / 2, "small")
+        .otherwise("ok")
+    )
+    return months.select(
+        F.lit(feed.name).alias("feed"),
+        month_label("day").alias("month"),
+        F.zeroifnull(size).alias("data_lines"),
+        status.alias("status"),
+    )
+
+
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each line that a strict load rejects, with its line number in the file and the reason."""
     rejected = csv_forms.line_kind(F.col("line"), feed.fields).isin(LONG, BAD)
@@ -111,10 +147,15 @@ def load_accounts(lines: DataFrame, feed: Feed) -> DataFrame:
         )
     )
     # One row for each month of the feed.
-    so_far = Window.partitionBy(F.substring_index("filename", "_", 1)).orderBy("filename")
+    so_far = Window.partitionBy(_series()).orderBy("filename")
     return per_file.withColumn("target_rows", F.sum("inserted_rows").over(so_far))
 
 
+def _series() -> Column:
+    """The feed that a file's name starts with."""
+    return F.substring_index("filename", "_", 1)
+
+
 def _possible_types(value: Column, feed: Feed) -> Column:
     """In a line that fits as a whole, a field's declared form spares most values their patterns."""
 

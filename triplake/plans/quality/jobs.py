@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.feeds import YELLOW, Feed
 from triplake.operators import profiling
+from triplake.operators.spreading import over_idle_cores
 from triplake.plans.quality import csv_checks, key_audits, trip_checks
 from triplake.sources.dataset import (
     over_feeds,
@@ -49,6 +50,11 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_feeds(lambda feed: trip_checks.lateness(read_trips(spark, data_dir, feed), feed))
 
 
+def reversed_trips(spark: SparkSession, data_dir: str, *, feed: Feed = YELLOW) -> DataFrame:
+    """Trips that were reversed by a negative row, and whether that cancels what they charged."""
+    return trip_checks.reversal_balances(read_trips(spark, data_dir, feed), feed)
+
+
 def duplicate_trip_keys(spark: SparkSession, data_dir: str, *, feed: Feed = YELLOW) -> DataFrame:
     """Trips sent more than once under the seven-field key, within a file or across files."""
     return key_audits.duplicate_keys(read_trips(spark, data_dir, feed), feed)
@@ -66,18 +72,19 @@ def lost_corrections(spark: SparkSession, data_dir: str, *, feed: Feed = YELLOW)
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file's header, its lines by kind, and whether a strict load would take it."""
-    return over_feeds(
-        lambda feed: csv_checks.file_validation(read_archived_lines(spark, data_dir, feed), feed)
-    )
+    return _check_lines(spark, data_dir, csv_checks.file_validation)
+
+
+def csv_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's months, marking those whose CSV file is missing, empty or suspiciously small."""
+    return _check_lines(spark, data_dir, csv_checks.delivery_calendar)
 
 
 def csv_rejected_lines(
     spark: SparkSession, data_dir: str, *, namespace: str | None = None
 ) -> DataFrame:
     """Replace the quarantine table with the lines that a strict load rejects, and return it."""
-    rejected = over_feeds(
-        lambda feed: csv_checks.rejected_lines(read_archived_lines(spark, data_dir, feed), feed)
-    )
+    rejected = _check_lines(spark, data_dir, csv_checks.rejected_lines)
     quarantine = Table(spark, f"{namespace or fresh_namespace(spark)}.csv_quarantine")
     quarantine.replace(rejected)
     return quarantine.read()
@@ -85,16 +92,12 @@ def csv_rejected_lines(
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's column types as its values show them, to find drift from the schema."""
-    return over_feeds(
-        lambda feed: csv_checks.inferred_types(read_archived_lines(spark, data_dir, feed), feed)
-    )
+    return _check_lines(spark, data_dir, csv_checks.inferred_types)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every CSV line in the warehouse loads: rejected, skipped or inserted."""
-    return over_feeds(
-        lambda feed: csv_checks.load_accounts(read_archived_lines(spark, data_dir, feed), feed)
-    )
+    return _check_lines(spark, data_dir, csv_checks.load_accounts)
 
 
 def table_shape(
@@ -111,3 +114,11 @@ def table_shape(
 def column_profile(spark: SparkSession, data_dir: str, *, table: str = "yellow_trips") -> DataFrame:
     """Nulls, exact distinct values, range and mean of every numeric column of a table."""
     return profiling.numeric_profile(read_table(spark, data_dir, table))
+
+
+def _check_lines(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Feed], DataFrame]
+) -> DataFrame:
+    return over_feeds(
+        lambda feed: check(over_idle_cores(read_archived_lines(spark, data_dir, feed)), feed)
+    )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from triplake.feeds import IMPLAUSIBLE_MILES, LOCATIONS, PAYMENT_TYPES, RATE_CODES, VENDORS, Feed
 from triplake.functions.file_names import file_month
-from triplake.functions.money import cents
+from triplake.functions.money import cents, money_sum
 from triplake.functions.times import month_count
-from triplake.operators.joins import flag_known, not_in
+from triplake.operators.joins import flag_known, lookup, not_in
+from triplake.storage.scratch import materialize
 
 ACCEPTED = "accepted"
 
@@ -98,6 +99,36 @@ def lateness(trips: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def reversal_balances(trips: DataFrame, feed: Feed) -> DataFrame:
+    """Each trip that has a row with a negative total, and what is left of its charges.
+
+    ``status`` is ``no_charge`` if there was nothing to reverse, ``settled`` if charges and
+    reversals cancel, and otherwise ``partly_refunded`` or ``overrefunded``. Reversals are rare,
+    so they are found first, and only their trips' rows are grouped.
+    """
+    total = F.col("total_amount")
+    charged = trips.select(F.struct(*feed.identity).alias("trip"), total).where(total != 0)
+    reversed_trips = materialize(charged.where(total < 0).select("trip").distinct())
+    net = F.col("net_amount")
+    status = (
+        F.when(F.col("charges") == 0, "no_charge")
+        .when(net == 0, "settled")
+        .when(net > 0, "partly_refunded")
+        .otherwise("overrefunded")
+    )
+    return (
+        lookup(charged, reversed_trips, "trip", "left_semi")
+        .select("trip.*", total)
+        .groupBy(*feed.identity)
+        .agg(
+            F.count_if(total > 0).alias("charges"),
+            F.count_if(total < 0).alias("reversals"),
+            money_sum("total_amount").alias("net_amount"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def _for_inspection(trips: DataFrame, feed: Feed) -> DataFrame:
     return trips.select(feed.pickup, feed.dropoff, "total_amount", *LOCATIONS)
 

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake.operators.spreading import over_idle_cores
 from triplake.plans.responses import products, registry
-from triplake.sources.dataset import read_raw_text
+from triplake.sources.dataset import read_table
 from triplake.storage.scratch import Scratch
 from triplake.storage.tables import Table, fresh_namespace
 
@@ -22,7 +23,7 @@ def avg_price_by_brand(
 ) -> DataFrame:
     """Keep some fields of every product as JSON records, and store each brand's mean price."""
     result = Table(spark, f"{namespace or fresh_namespace(spark)}.avg_price_by_brand")
-    pages = read_raw_text(spark, data_dir, "product_pages")
+    pages = _responses(spark, data_dir, "product_pages")
     return products.store_mean_prices(pages, folder or _records_folder(spark), result, fields)
 
 
@@ -34,18 +35,22 @@ def product_field_projection(
     folder: str | None = None,
 ) -> DataFrame:
     """Write some fields of every product as JSON records, telling absent keys from nulls."""
-    pages = read_raw_text(spark, data_dir, "product_pages")
+    pages = _responses(spark, data_dir, "product_pages")
     return products.project(pages, fields, folder or _records_folder(spark))
 
 
 def product_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that occur in the product records, with their JSON types and frequency."""
-    return products.schema_profile(read_raw_text(spark, data_dir, "product_pages"))
+    return products.schema_profile(_responses(spark, data_dir, "product_pages"))
 
 
 def registry_pull_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download count in each registry response, with a default where the field is absent."""
-    return registry.pull_counts(read_raw_text(spark, data_dir, "registry_responses"))
+    return registry.pull_counts(_responses(spark, data_dir, "registry_responses"))
+
+
+def _responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return over_idle_cores(read_table(spark, data_dir, name))
 
 
 def _records_folder(spark: SparkSession) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from triplake.feeds import ANALYSIS_TYPES, YELLOW
 from triplake.months import Month
+from triplake.operators.spreading import over_idle_cores
 from triplake.plans.loads.parquet_landing import land_months
 from triplake.plans.warehouse import comparisons
 from triplake.plans.warehouse.copies import CLUSTERED, PARTITIONED, build_copies, build_unified
@@ -155,7 +156,8 @@ def _archived_years(spark: SparkSession, data_dir: str, years: Sequence[int]) ->
 def _csv_copies(
     spark: SparkSession, data_dir: str, namespace: str | None, layouts: Sequence[str]
 ) -> dict[str, Table]:
-    trips = readable_trips(_archived_years(spark, data_dir, CSV_YEARS), YELLOW, ANALYSIS_TYPES)
+    lines = over_idle_cores(_archived_years(spark, data_dir, CSV_YEARS))
+    trips = readable_trips(lines, YELLOW, ANALYSIS_TYPES)
     return build_copies(trips, YELLOW, namespace or fresh_namespace(spark), "pickup", layouts)
 
 

@@ -23,6 +23,8 @@ from triplake.storage.tables import namespace_folder
 
 _ANY_MONTH = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 _CSV = "{csv,csv.gz}"
+# About half a million lines.
+_GZIP_BYTES_PER_TASK = 10 * 2**20
 
 
 @dataclass(frozen=True)
@@ -66,15 +68,28 @@ class Landing:
         """The lines of the named files, each with its ``filename``."""
         if not names:
             return literal_rows(self.spark, [], "filename string, line string")
-        return _named_lines(self.spark.read.text([self.path(name) for name in names]))
+        text = self.spark.read.text([self.path(name) for name in names])
+        return self.dealt_out(_named_lines(text), names)
 
     def arriving_lines(self, feed: Feed) -> DataFrame:
         """The lines of a feed's CSV files as a stream.
 
         It sets no limit on files per batch, so a month that appeared whole is in one batch.
         """
-        files_of_feed = self.path(feed.file_name(_ANY_MONTH, _CSV))
-        return _named_lines(arrivals(self.spark).text(files_of_feed))
+        text = arrivals(self.spark).text(self.path(feed.file_name(_ANY_MONTH, _CSV)))
+        return self.dealt_out(_named_lines(text), self.csv_files(feed))
+
+    def dealt_out(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The named files' lines, shared between tasks if one of them is a large gzip file.
+
+        Only one task can unzip such a file, but parsing its lines takes many times as long.
+        """
+        found = files.entries(self.spark, self.folder, "*.gz")
+        sizes = [entry.size for entry in found if entry.name in names and not entry.is_folder]
+        if max(sizes, default=0) <= _GZIP_BYTES_PER_TASK:
+            return lines
+        cores = self.spark.sparkContext.defaultParallelism
+        return lines.repartition(max(cores, sum(sizes) // _GZIP_BYTES_PER_TASK))
 
     def trips(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The rows of the named Parquet files, with lower-case columns and their ``filename``."""
@@ -127,13 +142,13 @@ def extracted(archived: DataFrame, *, gzip: bool = False) -> Iterator[Landing]:
         yield landing
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    name = landed_name(F.col("_metadata.file_path"))
-    return text.select(name.alias("filename"), F.col("value").alias("line"))
-
-
 def landed_name(path: Column) -> Column:
     """The monthly file that a path belongs to: itself, or for a part its folder."""
     own = F.substring_index(path, "/", -1)
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     return F.when(own.startswith("part-"), folder).otherwise(own)
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    name = landed_name(F.col("_metadata.file_path"))
+    return text.select(name.alias("filename"), F.col("value").alias("line"))

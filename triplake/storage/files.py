@@ -13,6 +13,7 @@ class Entry(NamedTuple):
 
     name: str
     is_folder: bool
+    size: int
     modified_ms: int
 
 
@@ -29,8 +30,8 @@ def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]
         return []
     matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
     return sorted(
-        Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime())
-        for status in system.listStatus(located, matching)
+        Entry(it.getPath().getName(), it.isDirectory(), it.getLen(), it.getModificationTime())
+        for it in system.listStatus(located, matching)
     )
 
 

@@ -14,7 +14,7 @@ from triplake.storage import files
 from triplake.storage.tables import Table
 
 # A claim that has not been renewed for this long belongs to a writer that died.
-LEASE_SECONDS = 120
+LEASE_SECONDS = 60
 
 
 @contextmanager

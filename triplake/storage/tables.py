@@ -97,10 +97,13 @@ class Table:
         """Define the table with its column comments, keeping any rows it already has.
 
         That includes files that the catalog missed: those of a writer that stopped before it
-        registered its partitions, or of a session whose catalog was not persistent.
+        registered its partitions, or of a session whose catalog was not persistent. A table
+        with other columns or another layout is refused.
         """
         if not self.exists():
             self._create(schema)
+        elif _column_types(self.schema) != _column_types(schema):
+            raise ValueError(f"{self.name} exists with other columns: {self.schema.simpleString()}")
         self.recover()
 
     def replace(self, rows: DataFrame) -> None:
@@ -157,11 +160,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, with the columns that they were written with."""
-        stored = self.scan()
-        with many_files(self.spark):
-            # Lists the partitions into the session's cache, where the query will find them.
-            stored._jdf.inputFiles()
-        return self._visible(stored)
+        return self._visible(self._listed(self.scan()))
 
     def scan_days(self, time: str, first: date, last: date) -> DataFrame:
         """Every row of the partitions that can hold a range of days of ``time``."""
@@ -169,7 +168,7 @@ class Table:
         if not isinstance(layout, ByPeriod) or layout.time != time:
             return self.scan()
         bounds = (layout.period_of(F.lit(day.isoformat())) for day in (first, last))
-        return self.scan().where(F.col(layout.column).between(*bounds))
+        return self._listed(self.scan().where(F.col(layout.column).between(*bounds)))
 
     def read_days(self, time: str, first: date, last: date) -> DataFrame:
         """The rows whose ``time`` is on a range of days, opening no other partition."""
@@ -186,16 +185,19 @@ class Table:
         """The stored rows that share a partition with any of ``rows``."""
         if not self.partitions():
             return literal_rows(self.spark, [], self.schema)
+        # One value for each day, month or bucket.
         touched = rows.select(self.layout.value()).distinct().collect()
-        return self.read_partitions(row[0] for row in touched)
+        return self._listed(self.read_partitions(row[0] for row in touched))
 
     def _create(self, schema: StructType) -> None:
-        partitioning = ""
+        folder, partitioning = self._default_folder(), ""
         if self.layout:
+            found = files.entries(self.spark, folder, "*=*")
+            if any(not entry.name.startswith(f"{self.layout.column}=") for entry in found):
+                raise ValueError(f"{self.name} exists with other partitions, in {folder}")
             empty = literal_rows(self.spark, [], schema)
             schema = empty.withColumn(self.layout.column, self.layout.value()).schema
             partitioning = f"PARTITIONED BY ({self.layout.column})"
-        folder = self._default_folder()
         files.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
@@ -210,6 +212,13 @@ class Table:
             writer.parquet(self._folder(), mode, self.layout.column if self.layout else None)
         self.recover()
 
+    def _listed(self, rows: DataFrame) -> DataFrame:
+        """List the rows' partitions into the session's cache, where their query will find them."""
+        if self.layout:
+            with many_files(self.spark):
+                rows._jdf.inputFiles()
+        return rows
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.layout.column) if self.layout and self.layout.derived else rows
 
@@ -222,3 +231,7 @@ class Table:
     def _folder(self) -> str:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()
         return json.loads(described[0])["location"]
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}

@@ -33,9 +33,6 @@ class Running:
     def finish(self) -> DataFrame:
         """Wait for the stream to end, and return the rows of its main table."""
         self.query.awaitTermination()
-        for table in self.tables:
-            if table.exists():
-                table.spark.catalog.refreshTable(table.name)
         return self.tables[0].read()
 
 
@@ -53,16 +50,26 @@ def start(
     It takes what has arrived and stops, which suits a scheduler; or, given an interval such as
     ``"1 hour"`` in ``every``, it keeps running.
     """
+    spark = stream.sparkSession
+    # Spark turns this off for a stateful stream, but the writes of a batch are ordinary jobs.
+    adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
+
+    def write_and_refresh(batch: DataFrame, batch_id: int) -> None:
+        with scoped_settings(batch.sparkSession, adaptive):
+            write_batch(batch, batch_id)
+        for table in tables:
+            spark.catalog.refreshTable(table.name)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_and_refresh)
         .outputMode(output_mode)
         .trigger(**trigger)
         .queryName(tables[0].name)
         .option("checkpointLocation", checkpoint or tables[0].side_folder("checkpoint"))
     )
     # A stream keeps the settings that it was started under.
-    with scoped_settings(stream.sparkSession, _STATE_ON_DISK), wide_rows(stream.sparkSession):
+    with scoped_settings(spark, _STATE_ON_DISK), wide_rows(spark):
         return Running(writer.start(), tuple(tables))
 
 
