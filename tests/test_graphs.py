@@ -48,15 +48,10 @@ def random_edges(seed, nodes, count):
     return [(*pair, rng.randint(1, 4)) for pair in pairs]
 
 
-@pytest.mark.parametrize(("edges_per_block", "damping"), [(1000, 0.85), (15, 0.5)])
-def test_pagerank_with_loops_dead_ends_and_unused_nodes(spark, edges_per_block, damping):
-    edges = random_edges(1, nodes=12, count=30)
-    scores = graphs.pagerank(
-        spark.range(12).toDF("node"),
-        literal_rows(spark, edges, EDGES),
-        damping,
-        edges_per_block=edges_per_block,
-    )
+@pytest.mark.parametrize("damping", [0.85, 0.5])
+def test_pagerank_with_loops_dead_ends_and_unused_nodes(spark, damping):
+    nodes, edges = spark.range(12).toDF("node"), random_edges(1, nodes=12, count=30)
+    scores = graphs.pagerank(nodes, literal_rows(spark, edges, EDGES), damping)
     expected = solved_pagerank(range(12), edges, damping)
     assert dict(scores.collect()) == pytest.approx(expected, abs=1e-9)
 

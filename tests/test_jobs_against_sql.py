@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -28,14 +30,31 @@ def stores_trips(name):
     return JOBS[name].__module__.split(".")[-2] in ("loads", "warehouse", "streaming")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), sql_spec(name), awkward, name in ORDERED)
+CASES = [(name, "awkward") for name in STATED]
+CASES += [(name, "sample") for name in STATED if not stores_trips(name)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward, small_data):
+    """The selected cases, run four at a time: on so few rows, a job keeps just one core busy."""
+    folders = {"awkward": awkward, "sample": small_data}
+
+    def compare(name, data):
+        result = JOBS[name](spark, folders[data])
+        assert_matches_sql(result, sql_spec(name), folders[data], name in ORDERED)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.function is test_the_rows_are_those_of_the_statement
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, *case) for case in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if not stores_trips(name)])
-def test_on_sample_data(spark, small_data, name):
-    assert_matches_sql(JOBS[name](spark, small_data), sql_spec(name), small_data, name in ORDERED)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_the_rows_are_those_of_the_statement(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize(

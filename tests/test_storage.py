@@ -111,7 +111,7 @@ def test_a_day_of_identical_rows_is_written_by_several_tasks(spark, namespace):
 
 
 def test_a_hot_day_of_a_vast_table_is_written_by_several_tasks(spark, namespace, monkeypatch):
-    monkeypatch.setattr(spreading, "_MOST_RANGES", 0)
+    monkeypatch.setattr(spreading, "_MOST_TASKS", 0)
     table = Table(spark, f"{namespace}.hot", BY_DAY)
     with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         table.replace(one_busy_day(spark))

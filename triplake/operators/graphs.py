@@ -1,68 +1,61 @@
 """Iterative work on a directed graph, given as ``source``, ``target`` and ``weight`` rows.
 
-Each pair of nodes has one edge at most. Every step ends in a reliable checkpoint, and whether to
-go on is measured in the job that writes it.
+Each pair of nodes has one edge at most. A step is a join and an aggregation. Lineage is cut with
+reliable checkpoints, and whether to go on is measured in the job that writes one.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from triplake.operators.joins import lookup
+from triplake.session import scoped_settings
 from triplake.storage.scratch import Scratch, cut_lineage
 
+_EDGES_PER_TASK = 1_000_000
+_FEWEST_TASKS = 4
+_STEPS_PER_CHECKPOINT = 8
+_MAX_CHECKPOINTS = 100
+
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_block: int = 1_000_000,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-12
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; the scores sum to 1.
 
     Edges must run between the listed nodes. From a node without edges the walker always jumps.
+    Iteration ends when a step moves all scores together by less than ``tolerance``.
 
-    The nodes are hashed into blocks of bounded size. In each step a join brings every block the
-    current scores of the nodes that feed it, and the block settles its own scores in memory
-    (block Jacobi). Only flow between blocks takes further steps, and those end when the scores
-    together move by less than ``tolerance``.
+    Jumps are uniform, so they only scale the scores. A step can therefore hand each node one unit
+    of them, and needs no total over all nodes; the scale is put right at each checkpoint.
     """
     moves, measured = _checkpoint_measuring(
         _transitions(nodes, edges),
         moves=F.count("*"),
-        nodes=F.count_if("is_loop"),
+        nodes=F.count("dead_end"),
         dead_ends=F.count_if("dead_end"),
     )
     size = measured.get("nodes", 0)
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    blocks = math.ceil(measured["moves"] / edges_per_block)
-    moves = moves.withColumn("block", F.pmod(F.hash("target"), F.lit(blocks)))
-    scores = moves.where("is_loop").select("node", F.lit(1 / size).alias("score"))
+    scores = moves.where(F.isnotnull("dead_end")).select("node", F.lit(1 / size).alias("score"))
     stranded = measured["dead_ends"] / size
 
-    # An error shrinks by at least the damping factor each time that the scores are passed on.
-    enough = math.ceil(math.log(tolerance / 100, damping))
-    for _ in range(enough):
-        jump = (1 - damping + damping * stranded) / size
-        scores, measured = _checkpoint_measuring(
-            _settle_blocks(moves.join(scores, "node"), damping, jump, enough),
-            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
-            total=F.sum("score"),
-            stranded=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-        )
-        # The jumps were held fixed meanwhile, which may have let the total drift from 1.
-        scores = scores.select("node", (F.col("score") / measured["total"]).alias("score"))
-        stranded = measured["stranded"] / measured["total"]
-        if blocks == 1 or measured["moved"] < tolerance:
-            break
-    return scores
+    with scoped_settings(nodes.sparkSession, _same_plan_each_step(measured["moves"])):
+        for _ in range(_MAX_CHECKPOINTS):
+            jump = (1 - damping + damping * stranded) / size
+            walked, measured = _checkpoint_measuring(
+                _walk(scores.withColumn("score", F.col("score") / jump), moves, damping),
+                moved=F.sum(F.abs(F.col("score") - F.col("before"))),
+                total=F.sum("score"),
+                stranded=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
+            )
+            scores = walked.select("node", (F.col("score") / measured["total"]).alias("score"))
+            stranded = measured["stranded"] / measured["total"]
+            if measured["moved"] < tolerance * measured["total"]:
+                return scores
+    raise RuntimeError(f"PageRank did not converge with a damping of {damping}")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -97,8 +90,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each edge from ``node`` to ``target`` with its ``share`` of what leaves the node.
 
-    Every node also gets a loop without any share, which stands for it in its block even if no
-    edge reaches it, and says whether it is a ``dead_end``.
+    Every node also gets a loop without any share, which keeps it in the joins if no edge reaches
+    it. Only the loops say whether the node is a ``dead_end``.
     """
     loops = nodes.select("node", F.col("node").alias("target"))
     both = edges.withColumnRenamed("source", "node").unionByName(loops, allowMissingColumns=True)
@@ -108,27 +101,32 @@ def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "node",
         "target",
         F.coalesce(F.col("weight") / outflow, F.lit(0.0)).alias("share"),
-        F.isnull("weight").alias("is_loop"),
-        outflow.isNull().alias("dead_end"),
+        F.when(F.isnull("weight"), outflow.isNull()).alias("dead_end"),
     )
 
 
-def _settle_blocks(scored_moves: DataFrame, damping: float, jump: float, passes: int) -> DataFrame:
-    """Each node's new ``score`` beside the one ``before``, holding other blocks' fixed."""
+def _same_plan_each_step(edges: int) -> dict[str, str]:
+    """All steps have the same known size, so they can share one plan and its generated code."""
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.shuffle.partitions": str(max(_FEWEST_TASKS, edges // _EDGES_PER_TASK)),
+    }
+
+
+def _walk(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """The scores some steps later, each beside what it was ``before`` the last of them."""
+    reached = F.col("target").alias("node")
+    arrived = (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+    before = F.max(F.when(F.isnotnull("dead_end"), F.col("score"))).alias("before")
 
-    def settle(moves: pd.DataFrame) -> pd.DataFrame:
-        own = moves[moves.is_loop]
-        places = pd.Index(own.node)
-        origin, target = places.get_indexer(moves.node), places.get_indexer(moves.target)
-        outside, share = moves.score.to_numpy(), moves.share.to_numpy()
-        scores = own.score.to_numpy()
-        for _ in range(passes):
-            sent = share * np.where(origin >= 0, scores[origin], outside)
-            scores = jump + damping * np.bincount(target, sent, len(own))
-        return own[["node", "dead_end"]].assign(score=scores, before=own.score)
+    def step(scores: DataFrame, *extras: Column) -> DataFrame:
+        sent = moves.join(scores.hint("shuffle_hash"), "node")
+        return sent.groupBy(reached).agg(arrived, *extras)
 
-    settled = scored_moves.select("node", "dead_end", "score", F.col("score").alias("before"))
-    return scored_moves.groupBy("block").applyInPandas(settle, settled.schema)
+    for _ in range(_STEPS_PER_CHECKPOINT - 1):
+        scores = step(scores)
+    return step(scores, before, F.max("dead_end").alias("dead_end"))
 
 
 def _extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ class NoteIndex:
         """Create or replace the index from a store's rows."""
         notes = stored.select("note_id", "vector").where(F.exists("vector", lambda x: x != 0))
         placed, centres = _clustered(notes)
-        self.vectors.replace(grouped_for_writing(placed, "cell", "note_id"))
+        self.vectors.replace(grouped_for_writing(placed, "cell"))
         described = literal_rows(self.spark, enumerate(centres), "cell int, centre array<double>")
         self.cells.replace(lookup(self.vectors.read().groupBy("cell").count(), described, "cell"))
 

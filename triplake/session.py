@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+_REPLACED_SETTINGS: WeakKeyDictionary[SparkSession, dict[str, list]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,18 +44,25 @@ def is_single_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what the session had."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the length of a block, then put back what the session had.
+
+    Blocks in several threads may overlap; the last to end restores the original values.
+    """
+    with _SETTINGS_LOCK:
+        replaced = _REPLACED_SETTINGS.setdefault(spark, defaultdict(list))
         for key, value in settings.items():
+            replaced[key].append(spark.conf.get(key, None))
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            for key in settings:
+                earlier = replaced[key].pop()
+                if earlier is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, earlier)
 
 
 def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
@@ -71,7 +84,6 @@ def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit independent jobs together, so that one fills the cores that another leaves idle."""
-    # Set around the pool, so that the threads' own overlapping scopes restore the same values.
-    with wide_rows(spark), many_files(spark), ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]

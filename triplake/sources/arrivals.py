@@ -19,12 +19,14 @@ def arriving_parquet(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream; by default under its files' own schema."""
+    """A Parquet folder, or a single file, as a stream; by default under its files' own schema.
+
+    A backlog is taken in batches, so that a stop loses the work of only one.
+    """
     reader = arrivals(spark).schema(schema or spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source takes a folder or a pattern. As a pattern, the path may be a file too.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

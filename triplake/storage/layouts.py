@@ -51,7 +51,7 @@ class ByPeriod:
         return self.period_of(F.col(self.time))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows, ready to be written: few files for a small period, many for a large one.
+        """The rows, ready to be written: one file for a small period, many for a large one.
 
         Clustered rows are split into sorted ranges, so each file of a large period covers few
         values of the cluster key and a filter on it skips the others by their statistics.
@@ -59,7 +59,7 @@ class ByPeriod:
         placed = rows.withColumn(self.column, self.value())
         if self.cluster_by:
             return in_ranges(placed, self.column, *self.cluster_by, self.time)
-        return grouped_for_writing(placed, self.column, self.time)
+        return grouped_for_writing(placed, self.column)
 
 
 @dataclass(frozen=True)

@@ -79,7 +79,7 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The columns that rows are written and read with."""
-        return self._visible(self.scan()).schema
+        return self._visible(self._stored()).schema
 
     def companion(self, suffix: str, layout: Layout | None = None) -> Table:
         """The table ``<name>_<suffix>`` beside this one."""
@@ -131,7 +131,7 @@ class Table:
 
     def clear_partition(self, value: str) -> None:
         """Empty one partition."""
-        schema = self.scan().drop(self.layout.column).schema
+        schema = self._stored().drop(self.layout.column).schema
         partition = f"{self.layout.column} = {sql_string(value)}"
         self.spark.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{empty}}",
@@ -156,11 +156,11 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows as stored, with the partition column."""
-        return self.spark.table(self.name)
+        return self._listed(self._stored())
 
     def read(self) -> DataFrame:
         """All rows, with the columns that they were written with."""
-        return self._visible(self._listed(self.scan()))
+        return self._visible(self.scan())
 
     def scan_days(self, time: str, first: date, last: date) -> DataFrame:
         """Every row of the partitions that can hold a range of days of ``time``."""
@@ -168,7 +168,7 @@ class Table:
         if not isinstance(layout, ByPeriod) or layout.time != time:
             return self.scan()
         bounds = (layout.period_of(F.lit(day.isoformat())) for day in (first, last))
-        return self._listed(self.scan().where(F.col(layout.column).between(*bounds)))
+        return self._listed(self._stored().where(F.col(layout.column).between(*bounds)))
 
     def read_days(self, time: str, first: date, last: date) -> DataFrame:
         """The rows whose ``time`` is on a range of days, opening no other partition."""
@@ -179,7 +179,8 @@ class Table:
         wanted = set(values)
         column = F.col(self.layout.column)
         listed = column.cast("string").isin(sorted(str(value) for value in wanted - {None}))
-        return self._visible(self.scan().where(listed | (column.isNull() & F.lit(None in wanted))))
+        chosen = listed | column.isNull() if None in wanted else listed
+        return self._visible(self._stored().where(chosen))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of ``rows``."""
@@ -206,12 +207,15 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
         """Write to the table's folder and then tell the catalog; ``insertInto`` has no options."""
-        stored = self.scan().schema
+        stored = self._stored().schema
         writer = self._arranged(rows).select(stored.names).to(stored).write.options(**options)
         with wide_rows(self.spark), many_files(self.spark):
             writer.parquet(self._folder(), mode, self.layout.column if self.layout else None)
         self.recover()
 
+    def _stored(self) -> DataFrame:
+        return self.spark.table(self.name)
+
     def _listed(self, rows: DataFrame) -> DataFrame:
         """List the rows' partitions into the session's cache, where their query will find them."""
         if self.layout:

@@ -1,4 +1,4 @@
-"""Reading arriving files, and running a stream into a table."""
+"""Running a stream into a table."""
 
 from __future__ import annotations
 
