@@ -1,4 +1,4 @@
-"""Lookups give the rows of a plain join, whether they broadcast or salt."""
+"""Lookups give the rows of a plain join, whether they broadcast or shuffle."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,10 +21,10 @@ def even_keys(spark, size):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row(spark, nothing_fits_a_broadcast, how):
+def test_setting_hot_keys_apart_changes_no_row(spark, nothing_fits_a_broadcast, how):
     rows, table = skewed(spark, 3000), even_keys(spark, 3000)
     joined = lookup(rows, table, "key", how)
-    assert "_salt" in plan_of(joined)
+    assert "_hot" in plan_of(joined)
     assert_rows(joined, rows.join(table, "key", how).select(joined.columns).collect())
 
 

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.operators.spreading import estimated_bytes
-from triplake.storage.scratch import cut_lineage
+from triplake.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.triplake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 2**20
 
 # Hot keys are found in a sample. It only decides where rows are sent, never which rows come out.
 _HOT_KEY_SAMPLE = 0.01
-_HOT_KEYS = 200
+# A key is hot if it would fill more than one part in so many of an average shuffle partition.
+_PARTS_OF_A_TASK = 4
 
 How = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -32,18 +33,38 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: How = "left") -> DataFrame:
     """Join ``rows`` to a table with few rows per key, on a column that both have.
 
-    A table of checked size is broadcast, and the rows stay where they are. A larger one is
-    joined by shuffle, with the commonest keys salted so that no task gets a whole hot key.
-    To match on several columns, null equal to null, make the key a struct.
+    A table of checked size is broadcast, and the rows stay where they are. A larger one goes
+    through :func:`skewed_join`. To match on several columns, null equal to null, make the key
+    a struct.
     """
     if fits_broadcast(table):
-        joined = rows.join(F.broadcast(table), key, how)
-    elif rows.isStreaming:
-        joined = rows.join(table, key, how)
-    else:
-        joined = _salted_join(rows, table, key, how)
-    added = [name for name in table.columns if name != key and how in ("inner", "left")]
-    return joined.select(*rows.columns, *added)
+        return _join(rows, F.broadcast(table), key, how)
+    if rows.isStreaming:
+        return _join(rows, table, key, how)
+    return skewed_join(rows, table, key, how)
+
+
+def skewed_join(rows: DataFrame, table: DataFrame, key: str, how: How = "left") -> DataFrame:
+    """Join ``rows`` by shuffle to a large table with few rows per key, whatever their skew.
+
+    The rows of hot keys are not shuffled at all: the table's rows for those keys are broadcast
+    to them. There are fewer than four hot keys for each shuffle partition, which bounds that
+    broadcast. Both sides are read more than once, so they should be cheap to read.
+    """
+    spark = rows.sparkSession
+    counted = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=1).groupBy(key).count()
+    share = F.col("count") / counted.agg(F.sum("count")).scalar()
+    is_hot = (F.col("count") > 1) & (share * _PARTS_OF_A_TASK * shuffle_partitions(spark) > 1)
+    found = counted.where(is_hot).select(key)
+    hot_keys = found.toArrow()
+    if not hot_keys.num_rows:
+        return _join(rows, table, key, how)
+
+    hot = F.broadcast(spark.createDataFrame(hot_keys, found.schema).toDF("_hot"))
+    listed = F.col(key).eqNullSafe(F.col("_hot"))
+    hot_rows, hot_table = (side.join(hot, listed, "left_semi") for side in (rows, table))
+    in_place = _join(hot_rows, F.broadcast(hot_table), key, how)
+    return in_place.unionByName(_join(rows.join(hot, listed, "left_anti"), table, key, how))
 
 
 def flag_known(rows: DataFrame, column: str, table: DataFrame, key: str, flag: str) -> DataFrame:
@@ -71,17 +92,6 @@ def not_in(rows: DataFrame, columns: Sequence[str], table: DataFrame, key: str)
     return flagged.where(reduce(operator.or_, absent)).select(rows.columns)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: How) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=1).groupBy(key).count()
-    hottest = sampled.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_HOT_KEYS)
-    # Both sides must see the same list, also when a lost stage is computed again.
-    hot = F.broadcast(cut_lineage(hottest.select(key, F.lit(salts).alias("_salts"))))
-
-    # Null keys match nothing, so they can go anywhere. Salting by input partition rather than
-    # at random sends a row to the same task on every attempt.
-    ways = F.when(F.isnull(key), salts).otherwise(F.coalesce("_salts", F.lit(1)))
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.spark_partition_id() % ways)
-    every_salt = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(every_salt))
-    return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how)
+def _join(rows: DataFrame, table: DataFrame, key: str, how: How) -> DataFrame:
+    added = [name for name in table.columns if name != key and how in ("inner", "left")]
+    return rows.join(table, key, how).select(*rows.columns, *added)

@@ -44,7 +44,7 @@ def build_copies(
             first.replace(trips)
             source = first.read()
         else:
-            source, others = scratch.keep(trips), [first, *others]
+            source, others = scratch.keep(trips, wide=True), [first, *others]
         side_by_side(spark, lambda table: table.replace(source), others)
     return tables
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.session import is_single_process, wide_rows
+from triplake.session import is_single_process, scoped_settings, wide_rows
 from triplake.storage.files import OwnPath
 
+# Nothing reads the shuffle files behind a written result again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -31,12 +35,16 @@ class Scratch(OwnPath):
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, shared_folder(spark), "triplake")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write rows here and read them back: computed once, of known size, free of lineage."""
-        path = OwnPath(rows.sparkSession, self.path, "rows").path
-        with wide_rows(rows.sparkSession):
+    def keep(self, rows: DataFrame, wide: bool = False) -> DataFrame:
+        """Write rows here and read them back: computed once, of known size, free of lineage.
+
+        ``wide`` says that whole trip records are parsed or cast on the way.
+        """
+        spark = rows.sparkSession
+        path = OwnPath(spark, self.path, "rows").path
+        with scoped_settings(spark, _FREE_SHUFFLES), wide_rows(spark) if wide else nullcontext():
             rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -55,6 +55,15 @@ def fresh_namespace(spark: SparkSession) -> str:
     return create_namespace(spark, folder.name.replace("-", "_"), folder.path)
 
 
+def own_attempt() -> dict[str, str]:
+    """The setting that keeps the leftovers of a killed job out of an append.
+
+    Hadoop's committer publishes every finished task that it finds under its attempt number,
+    so each append needs a number of its own.
+    """
+    return {"mapreduce.job.application.attempt.id": str(random.SystemRandom().randrange(1, 2**31))}
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table, named ``[[catalog.]namespace.]table``, with the layout of its rows."""
@@ -117,13 +126,8 @@ class Table:
             )
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matching their columns to the table's by name.
-
-        Hadoop's committer publishes every finished task that it finds under its attempt number,
-        even those of a job that was killed. A number of its own keeps them out of this append.
-        """
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(attempt)})
+        """Add rows, matching their columns to the table's by name."""
+        self._write(rows, "append", own_attempt())
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""
