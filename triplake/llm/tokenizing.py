@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from itertools import batched, chain
+import string
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -106,16 +107,16 @@ def _safe_cuts(data: bytes, offsets: np.ndarray, added_tokens: list[bytes]) -> n
     maybe_space = (0xC2, 0xE1, 0xE2, 0xE3)
     visible_ascii = list(range(0x21, 0x7F))
     begins_visible = visible_ascii + [b for b in range(0xC0, 0x100) if b not in maybe_space]
-    letters = list(chain(range(ord("A"), ord("Z") + 1), range(ord("a"), ord("z") + 1)))
-    cuts_pair = np.zeros((256, 256), bool)
-    cuts_pair[ord(" "), begins_visible] = True
-    cuts_pair[visible_ascii, ord("\n")] = True
-    cuts_pair[np.ix_(letters, list(b".,"))] = True
+    before_pair, within_pair = np.zeros((2, 256, 256), bool)
+    before_pair[ord(" "), begins_visible] = True
+    within_pair[visible_ascii, ord("\n")] = True
+    within_pair[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
 
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
         pairs = np.ndarray(len(data) - 1, ">u2", data, strides=1)
-        cut[1:-1] = cuts_pair.ravel()[pairs]
+        cut[:-2] = before_pair.ravel()[pairs]
+        cut[1:-1] |= within_pair.ravel()[pairs]
     for token in (token for token in added_tokens if token in data):
         for start, end in zip(offsets[:-1], offsets[1:], strict=True):
             if data.find(token, start, end) >= 0:
