@@ -55,7 +55,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             gaps = _gaps_left(swept)
             lengths, gap_sizes = _count_sizes(unmatched), _count_sizes(gaps)
 
-            floor = max([int(_OPENING_SHARE * max(lengths, default=0)), *gap_sizes])
+            floor = max([_opening_floor(max(lengths, default=0), capacity), *gap_sizes])
             opening = {size: count for size, count in lengths.items() if size > floor}
             opened, sequences = _open_sequences(unmatched, opening, sequences, capacity)
             fresh = opened.groupBy("sequence_id").agg((capacity - F.sum("size")).alias("size"))
@@ -137,6 +137,11 @@ def _gaps_left(swept: DataFrame) -> DataFrame:
     return in_sequences.groupBy("sequence_id").agg(F.sum(change).alias("size"))
 
 
+def _opening_floor(longest: int, capacity: int) -> int:
+    """The length above which pieces open sequences now. Those over half a sequence go first."""
+    return capacity // 2 if longest > capacity // 2 else int(_OPENING_SHARE * longest)
+
+
 def _open_sequences(
     unmatched: DataFrame, lengths: Counts, sequences: int, capacity: int
 ) -> tuple[DataFrame, int]:
