@@ -23,8 +23,8 @@ from triplake.storage.scratch import Scratch
 
 # A word also counts as its stem, its first few bytes, so that unseen inflections are recognised.
 _STEM_BYTES = (4, 5)
-# The G statistic that a feature needs. Chance gives so much to one feature in a hundred thousand.
-_LEAST_EVIDENCE = 19.5
+# The G statistic that a feature needs. Chance gives so much to one feature in a thousand.
+_LEAST_EVIDENCE = 10.83
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def fit_severity(
     split_top_grade: int = 1,
     max_examples: int = 30_000,
     max_features: int = 2_000,
-    penalty: float = 0.1,
+    penalty: float = 0.03,
 ) -> SeverityModel:
     """Learn from the ``labels`` (``doc_id`` and a grade, 0 for harmless) of some documents.
 
@@ -119,15 +119,15 @@ def _counts(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return *np.divmod(distinct, max(len(features), 1)), counts
 
 
-def _damped(counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
-    """A feature's value: it grows slowly with repeats, and fades slowly in a longer text."""
-    return np.log1p(counts) / text_words**0.25
+def _density(counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
+    """A feature's count per hundred words, with a hundred added so that one word proves little."""
+    return 100 * counts / (text_words + 100)
 
 
 def _matrix(words: Words, features: np.ndarray) -> SparseRows:
     rows, columns, counts = _counts(words, features)
     sizes = words.counts()
-    return SparseRows(rows, columns, _damped(counts, sizes[rows]), (len(sizes), len(features)))
+    return SparseRows(rows, columns, _density(counts, sizes[rows]), (len(sizes), len(features)))
 
 
 def _counted(examples: DataFrame) -> DataFrame:
@@ -176,5 +176,5 @@ def _training_set(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows
     cells = found.select("text_hash", "column", "count").toArrow()
     cells = cells.sort_by([("text_hash", "ascending"), ("column", "ascending")])
     rows = np.searchsorted(hashes, cells["text_hash"].to_numpy())
-    values = _damped(cells["count"].to_numpy(), sizes[rows])
+    values = _density(cells["count"].to_numpy(), sizes[rows])
     return SparseRows(rows, cells["column"].to_numpy(), values, (len(sizes), len(features))), grades
