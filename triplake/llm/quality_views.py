@@ -26,8 +26,8 @@ _CHARACTER_CLASSES = (
     "#$%&*+@^`~",
 )
 _WORD_BINS = 32
-_SOURCE_BINS = 64
-_LANGUAGE_BINS = 16
+# A category is hashed twice, so that two seldom look alike.
+_CATEGORY_BINS = (("source", 31), ("source", 37), ("lang", 7), ("lang", 11))
 # Hashed categories are many and weak, so they are scaled down against the penalty.
 _CATEGORY_SCALE = 0.1
 
@@ -58,11 +58,8 @@ def metadata_view() -> Column:
         scaled = (F.log1p(amount) / 4 for amount in amounts)
         return F.array(*scaled, variety, 1 / count, 1 / F.sqrt(size + 1))
 
-    return F.concat(
-        let(lines, layout),
-        _one_hot("source", _SOURCE_BINS),
-        _one_hot("lang", _LANGUAGE_BINS),
-    ).cast("array<float>")
+    categories = (_one_hot(column, bins) for column, bins in _CATEGORY_BINS)
+    return F.concat(let(lines, layout), *categories).cast("array<float>")
 
 
 def _one_hot(column: str, bins: int) -> Column:
