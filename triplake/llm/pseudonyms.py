@@ -30,7 +30,7 @@ _MAILBOX_ALPHABETS = (string.ascii_lowercase, string.digits, "àáâãäåæçè
 
 
 class Format(NamedTuple):
-    """A kind of value: how it looks, and its pseudonym, which is null if the value is not valid."""
+    """A kind of value: how it looks, and its pseudonym, which is null for an invalid value."""
 
     kind: str
     pattern: str
@@ -79,7 +79,7 @@ def pseudonymize(docs: DataFrame, secret: str, restore: bool = False) -> DataFra
 
 
 def _email(value: Column, permuted: Permutation) -> Column:
-    """The mailbox's Latin letters and digits change; its case and punctuation and the domain stay."""
+    """The mailbox's Latin letters and digits change; case, punctuation and domain stay."""
     characters = F.split(F.substring_index(value, "@", 1), "")
 
     def alphabet(character: Column) -> Column:

@@ -106,12 +106,13 @@ def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
     answered = F.when(F.col("role") == "tool", F.col("tool_call_id"))
     unreadable = F.isnull("calls") & ~F.col("tool_calls").rlike(r"^\s*(null)?\s*$")
+    canonical = record(content=F.col("text"), role=F.col("role"), tool_call_id=answered)
     itself = record(
         place=_place(F.lit(-1), F.lit(0)),
         kind=F.when(F.col("role") == "tool", "result").otherwise("message"),
         call_id=answered,
         needs=F.array().cast("array<string>"),
-        json=F.to_json(record(content=F.col("text"), role=F.col("role"), tool_call_id=answered)),
+        json=F.to_json(canonical),
         errors=_flags(missing_role=F.isnull("role"), malformed_calls=unreadable),
     )
     calls = F.transform("calls", lambda call, index: _call(call, index, tools))
