@@ -91,7 +91,7 @@ def serialize(events: DataFrame, part_size: int = 1000) -> DataFrame:
 
 
 def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """Each message and each of its calls, with its own ``place`` and what is wrong with it alone."""
+    """Each message and each of its calls, with its ``place`` and what is wrong with it alone."""
     fields = ("role", "text", "tool_calls", "tool_call_id")
     given = {name: F.col(name) if name in messages.columns else F.lit(None) for name in fields}
     log = messages.select("conv_id", "turn", *(given[it].cast("string").alias(it) for it in fields))
