@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from triplake import job_list
 from triplake.feeds import FEEDS
 from triplake.months import Month
-from triplake.plans.loads import backfill, keyed, parquet_landing, refresh
+from triplake.plans.loads import backfill, keyed, parquet_landing, redelivery, refresh
 from triplake.plans.loads.load_log import REFUSED
 from triplake.plans.responses import products
+from triplake.plans.warehouse import compaction
 from triplake.session import build_session
 from triplake.sources.dataset import read_trips, run_sql
+from triplake.sources.external import external_months
 from triplake.sources.json_files import read_documents
 from triplake.sources.landing import Landing
 from triplake.storage.database import DEFAULT_BATCH_SIZE, DatabaseTable, configured_connection
@@ -45,6 +47,7 @@ _OPTIONS = {
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per insert"},
     "--namespace": {"required": True, "help": "where the <feed>_tripdata tables are"},
     "--profile": {"choices": _PROFILES, "default": "warehouse"},
+    "--file-bytes": {"type": int, "default": compaction.DEFAULT_FILE_BYTES},
     "--every": {"help": "keep running and look again at this interval, such as '1 hour'"},
     "--responses": {"required": True, "help": "a JSON file, a folder of them, or a pattern"},
     "--keep": {"nargs": "+", "default": products.DEFAULT_FIELDS, "help": "product fields to keep"},
@@ -108,6 +111,26 @@ def _load(spark: SparkSession, options: Namespace) -> bool:
     return outcome.status == REFUSED
 
 
+def _reload(spark: SparkSession, options: Namespace) -> None:
+    """Load a month that came again into its warehouse table, replacing the rows that changed."""
+    feed, landing = FEEDS[options.feed], Landing(spark, options.landing)
+    target = f"{options.namespace}.{feed.stem}"
+    print(redelivery.reload_month(landing, feed, options.year, options.month, target))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a feed's table as large files, clustered by vendor."""
+    feed, profile = FEEDS[options.feed], _PROFILES[options.profile]
+    target = keyed.KeyedLoad(spark, feed, f"{options.namespace}.{feed.stem}", profile).open_target()
+    compaction.compact(target, options.file_bytes).show(options.rows)
+
+
+def _external(spark: SparkSession, options: Namespace) -> None:
+    """Name a table over each landed CSV file, leaving the files in place."""
+    for table in external_months(Landing(spark, options.landing), options.namespace):
+        print(table.name)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> bool:
     """Merge a range of months into the feeds' tables."""
     landing, profile = Landing(spark, options.landing), _PROFILES[options.profile]
@@ -143,6 +166,9 @@ _COMMANDS = {
     _ingest: "--landing --feed --year --month --table --database --batch-size",
     _zones: "--file --table --database --batch-size",
     _load: "--landing --feed --year --month --namespace --profile",
+    _reload: "--landing --feed --year --month --namespace",
+    _compact: "--feed --namespace --profile --file-bytes --rows",
+    _external: "--landing --namespace",
     _backfill: "--landing --feeds --first --last --namespace --profile --rows",
     _audit: "--landing --feeds --first --last --namespace --profile --rows",
     _watch: "--landing --feed --namespace --profile --every",

@@ -58,9 +58,14 @@ def split_fields(line: Column, fields: Sequence[Field]) -> Column:
     return F.split(line, ",", len(fields) + 1)
 
 
+def fitting_fields(fields: Sequence[Field]) -> str:
+    """The pattern of a good line."""
+    return ",".join(f"(?:{_FORMS[field.kind]})?+" for field in fields)
+
+
 def line_kind(line: Column, fields: Sequence[Field]) -> Column:
     """``bad`` with too few fields or one that doesn't fit, ``long`` with surplus, else ``good``."""
-    fitting = ",".join(f"(?:{_FORMS[field.kind]})?+" for field in fields)
+    fitting = fitting_fields(fields)
     return (
         F.when(~is_data_line(line), NO_DATA)
         .when(line.rlike(rf"\A{fitting}\z"), GOOD)

@@ -59,6 +59,11 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any value and any repeat, but not with the order of rows."""
+    return F.sum(fingerprint(columns).cast("decimal(38,0)"))
+
+
 def _key_text(feed: Feed, columns: Sequence[str], separator: str, time_suffix: str) -> Column:
     kinds = {field.name: field.kind for field in feed.fields}
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from triplake.operators.joins import lookup
 from triplake.operators.ranking import first_per_group
+from triplake.session import shuffle_partitions
 from triplake.storage import files
 from triplake.storage.scratch import Scratch, materialize
 from triplake.storage.tables import Table
 
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
+_COPIES_AT_ONCE = 1000
+
 
 def unmatched_rows(
     batch: DataFrame, stored: DataFrame, key: str, turn: Column, scratch: Scratch
@@ -44,6 +47,22 @@ def unmatched_rows(
     )
 
 
+def row_balances(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that two sets hold unequally often, with the first one's ``surplus``."""
+    plus, minus = rows.withColumn("surplus", F.lit(1)), others.withColumn("surplus", F.lit(-1))
+    signed = plus.unionByName(minus)
+    return signed.groupBy(rows.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
+def surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows.exceptAll(others)``, which would make all copies of a repeated row in one task."""
+    firsts = F.sequence(F.lit(0), F.col("surplus") - 1, F.lit(_COPIES_AT_ONCE))
+    lots = row_balances(rows, others).where("surplus > 0").withColumn("first", F.explode(firsts))
+    copies = F.expr(f"sequence(1, least(surplus - first, {_COPIES_AT_ONCE}))")
+    dealt = lots.repartition(shuffle_partitions(rows.sparkSession), *lots.columns)
+    return dealt.withColumn("copy", F.explode(copies)).select(rows.columns)
+
+
 def repeated_key_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs more than once, found by shuffling nothing but the keys."""
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
@@ -65,21 +84,24 @@ def upsert(table: Table, changes: DataFrame, resolve: Resolve) -> None:
 
     The layout must follow from the key, ``resolve`` must give the same rows when it meets the
     same changes again, and the caller must be the only writer. ``changes`` is read twice.
-
-    A partition is swapped by deleting it and moving the new one in, so a stop in between would
-    lose its rows. The new partitions are therefore written to a journal first, and the next
-    upsert finishes a swap that was cut short.
     """
-    spark = table.spark
     table.create_if_absent(changes.schema)
-    journal = table.side_folder("journal")
-    _finish_interrupted(table, journal)
-    if not table.partitions():
+    finish_interrupted(table)
+    if table.partitions():
+        swap_partitions(table, resolve(table.read_partitions_of(changes), changes))
+    else:
         table.replace_partitions(resolve(changes.limit(0), changes))
-        return
 
+
+def swap_partitions(table: Table, rows: DataFrame) -> None:
+    """Replace the partitions that ``rows`` fall into, so that no stop can lose them.
+
+    A partition is swapped by deleting it and moving the new one in. The rows are therefore
+    written to a journal first, from which :func:`finish_interrupted` completes a broken swap.
+    """
+    spark, journal = table.spark, table.side_folder("journal")
     entry = files.OwnPath(spark, journal, "rows")
-    resolve(table.read_partitions_of(changes), changes).write.parquet(entry.path)
+    rows.to(table.schema).write.parquet(entry.path)
     marker = files.OwnPath(spark, journal, f"{entry.name}.ready")
     files.touch(spark, marker.path)
     _apply(table, entry.path)
@@ -87,7 +109,9 @@ def upsert(table: Table, changes: DataFrame, resolve: Resolve) -> None:
     entry.discard()
 
 
-def _finish_interrupted(table: Table, journal: str) -> None:
+def finish_interrupted(table: Table) -> None:
+    """Complete any swap of partitions that was cut short. Every writer must do so first."""
+    journal = table.side_folder("journal")
     for marker in files.entries(table.spark, journal, "*.ready-*"):
         entry = f"{journal}/{marker.name.partition('.')[0]}"
         if not files.exists(table.spark, f"{entry}.applied"):

@@ -6,7 +6,6 @@ which no column expression can do, and passes on only its best few items for eac
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,7 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from triplake.operators.joins import lookup
 from triplake.operators.ranking import top_per_group
+from triplake.storage.scratch import materialize
 
 # Up to this many queries are sent to every task. More are cut into blocks of about this size.
 QUERY_BLOCK = 4096
@@ -69,23 +70,26 @@ def _against_one_block(items: DataFrame, block: pa.Table, limit: int) -> DataFra
 
 
 def _tile_by_tile(items: DataFrame, queries: DataFrame, limit: int, query_block: int) -> DataFrame:
-    """Many queries meet the items in tiles of bounded size: one block with one shard."""
-    ways = {
-        "block": math.ceil(queries.count() / query_block),
-        "shard": max(1, math.ceil(items.count() / _SHARD_ITEMS)),
-    }
+    """Many queries meet the items in tiles of bounded size: one block with one shard of a cell."""
+    asking = queries.withColumn("cell", F.explode("cells")).withColumn("cells", F.array("cell"))
+
+    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    blocks, shards = parts(asking, query_block, "block"), parts(items, _SHARD_ITEMS, "shard")
+    ways = materialize(blocks.join(shards, "cell"))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.hash(key), F.lit(ways[own])))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(ways[other] - 1))))
-        return copied.groupBy("block", "shard")
+        placed = lookup(rows, ways, "cell", "inner").withColumn(own, F.pmod(F.hash(key), own))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.groupBy("cell", "block", "shard")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _best_hits(shard.sort_by("cell").to_batches(), block, limit)
+        return _best_hits(shard.to_batches(), block, limit)
 
     return (
         tiled(items, "item_id", "shard", "block")
-        .cogroup(tiled(queries, "query_id", "block", "shard"))
+        .cogroup(tiled(asking, "query_id", "block", "shard"))
         .applyInArrow(search, _HIT_COLUMNS)
     )
 

@@ -2,79 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.sources.literals import literal_rows
-
-_MIB = 2**20
-_BYTES_PER_TASK = 64 * _MIB
-# Even a small write may open hundreds of files, so it gets a task per core, up to this many.
-_FEWEST_TASKS = 32
-_MOST_TASKS = 2000
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size for some rows: from their files, and huge wherever it cannot tell."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def over_idle_cores(text: DataFrame) -> DataFrame:
-    """Unparsed text, dealt out to all cores if its scan would leave most of them idle.
-
-    Spark gives a task 4 MiB of files at least, but such text packs tightly and is costly to
-    parse. A large table has splits enough and is not shuffled; nor is a tiny one worth it.
-    """
-    cores = text.sparkSession.sparkContext.defaultParallelism
-    return text.repartition(cores) if 0.3 < estimated_bytes(text) / _MIB < 2 * cores else text
-
-
 def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows sorted by ``keys`` and cut into ranges with equal numbers of rows.
 
-    The input partition breaks ties, which splits even a flood of identical rows.
+    A row's place in the input breaks ties, which splits even a flood of identical rows.
     """
-    order, ranges = [*keys, F.spark_partition_id()], _tasks_for(rows)
-    cut = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    cut = rows.repartitionByRange(*keys, F.monotonically_increasing_id())
     return cut.sortWithinPartitions(*keys)
-
-
-def grouped_for_writing(rows: DataFrame, partition: str) -> DataFrame:
-    """The rows of a small table partition in one task, and those of a large one in many.
-
-    Adaptive execution does that unaided, but splits only what exceeds tens of megabytes. That
-    suits a vast write. A modest one would leave a hot partition to one task, so its partitions
-    are counted first and shared out by their rows.
-    """
-    tasks = _tasks_for(rows)
-    if not tasks:
-        return rows.hint("rebalance", partition)
-
-    # One row for each day, month or cell. The hash gives the partition of nulls a key too.
-    keyed = rows.withColumn("_key", F.xxhash64(partition))
-    shares = _share_out(sorted(keyed.groupBy("_key").count().collect()), tasks)
-    plan = literal_rows(rows.sparkSession, shares, "_key bigint, _first int, _ways int")
-    task = F.col("_first") + F.spark_partition_id() % F.col("_ways")
-    placed = keyed.join(F.broadcast(plan), "_key", "left").withColumn("_task", task)
-    return placed.select(*rows.columns, "_task").repartitionById(tasks, "_task").drop("_task")
-
-
-def _share_out(counts: Sequence[tuple[int, int]], tasks: int) -> Iterator[tuple[int, int, int]]:
-    """Lay partitions end to end over the tasks: each one's key, first task and number of tasks."""
-    per_task, before = sum(count for _, count in counts) / tasks, 0
-    for key, count in counts:
-        ways = max(1, round(count / per_task))
-        first = int((before + count / ways / 2) / per_task)
-        yield key, min(first, tasks - ways), ways
-        before += count
-
-
-def _tasks_for(rows: DataFrame) -> int | None:
-    """A number of tasks that suits the files which the rows come from; None if those are vast."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, _FEWEST_TASKS), size // _BYTES_PER_TASK)
-    return tasks if tasks <= _MOST_TASKS else None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.feeds import Feed
-from triplake.functions.keys import fingerprint
+from triplake.functions.keys import checksum
 from triplake.functions.money import money_sum
 from triplake.months import Month
 from triplake.sources.landing import Landing
@@ -55,15 +55,20 @@ class LandingReport:
 
 
 def land_months(
-    trips: DataFrame, feed: Feed, months: Sequence[Month], landing: Landing
+    trips: DataFrame, feed: Feed, months: Sequence[Month], landing: Landing, refresh: bool = False
 ) -> LandingReport:
     """Write each month's trips as Parquet under its file name, unless it has already landed.
 
     All pending months are written in one scan. A month counts as landed only after its row count
-    and checksum have been confirmed, so whatever a stopped run left is written again.
+    and checksum have been confirmed, so whatever a stopped run left is written again. With
+    ``refresh``, so is a landed month whose rows are no longer those of the source.
     """
     names = list(dict.fromkeys(feed.file_name(month, "parquet") for month in months))
     skipped = [name for name in names if _has_landed(landing, name)]
+    if refresh and skipped:
+        source = _figures(trips.where(F.col("filename").isin(skipped)), feed)
+        landed = _figures(landing.trips(skipped, trips.schema), feed)
+        skipped = [name for name in skipped if source.get(name) in (None, landed.get(name))]
     pending = trips.where(F.col("filename").isin([name for name in names if name not in skipped]))
     expected = _figures(pending, feed)
     if expected:
@@ -113,6 +118,6 @@ def _figures(rows: DataFrame, feed: Feed) -> dict[str, Row]:
     figures = F.struct(
         F.count("*").alias("row_count"),
         money_sum("total_amount").alias("total_amount"),
-        F.bit_xor(fingerprint(feed.identity)).alias("checksum"),
+        checksum(feed.columns).alias("checksum"),
     )
     return dict(rows.groupBy("filename").agg(figures).collect())

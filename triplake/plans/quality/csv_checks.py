@@ -11,7 +11,9 @@ from triplake.functions.csv_forms import BAD, GOOD, LONG, NO_DATA
 from triplake.functions.file_names import file_month
 from triplake.functions.keys import binary_row_key
 from triplake.functions.times import month_label
+from triplake.months import Month
 from triplake.operators.numbering import number_selected
+from triplake.sources.literals import literal_rows
 from triplake.sources.trip_lines import classify, parse, with_reason
 
 # The types that a value can have, as bits. A column has the types that all its values share.
@@ -38,16 +40,28 @@ def file_validation(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def delivery_calendar(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every month from a feed's first file to its last, and whether its delivery looks complete.
+def delivery_calendar(
+    lines: DataFrame,
+    feed: Feed,
+    expected: DataFrame,
+    first: Month | None = None,
+    last: Month | None = None,
+) -> DataFrame:
+    """Every month from ``first`` to ``last``, and whether a feed's delivery looks complete.
 
+    By default the months cover the feed's files and those ``expected`` of it, by ``filename``.
     ``status`` is ``missing`` without a file, ``empty`` without a data line, ``small`` with under
     half the mean size of the filled files in the three months before, and otherwise ``ok``.
     """
+    ends = [(feed.file_name(month, "csv"),) for month in (first, last) if month]
+    wanted = expected.select("filename").where(F.col("filename").startswith(feed.stem))
+    wanted = wanted.union(literal_rows(lines.sparkSession, ends, "filename string"))
+    is_data = csv_forms.is_data_line(F.col("line"))
+    files = lines.groupBy("filename").agg(F.count_if(is_data).alias("data_lines"))
     delivered = (
-        lines.groupBy("filename")
-        .agg(F.count_if(csv_forms.is_data_line(F.col("line"))).alias("data_lines"))
-        .withColumns({"start": file_month("filename"), "series": _series()})
+        files.unionByName(wanted, allowMissingColumns=True)
+        .groupBy(file_month("filename").alias("start"), _series().alias("series"))
+        .agg(F.sum("data_lines").alias("data_lines"))
     )
     # Each file stands for the months up to the next one. A window holds one row per month.
     following = F.lead("start").over(Window.partitionBy("series").orderBy("start"))
@@ -69,7 +83,7 @@ def delivery_calendar(lines: DataFrame, feed: Feed) -> DataFrame:
         month_label("day").alias("month"),
         F.zeroifnull(size).alias("data_lines"),
         status.alias("status"),
-    )
+    ).where(F.col("month").between(str(first or "0000-01"), str(last or "9999-12")))
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:

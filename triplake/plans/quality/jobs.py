@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.feeds import YELLOW, Feed
+from triplake.functions.file_names import requested_file
+from triplake.months import Month
 from triplake.operators import profiling
-from triplake.operators.spreading import over_idle_cores
 from triplake.plans.quality import csv_checks, key_audits, trip_checks
 from triplake.sources.dataset import (
     over_feeds,
@@ -75,9 +76,17 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _check_lines(spark, data_dir, csv_checks.file_validation)
 
 
-def csv_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's months, marking those whose CSV file is missing, empty or suspiciously small."""
-    return _check_lines(spark, data_dir, csv_checks.delivery_calendar)
+def csv_delivery_calendar(
+    spark: SparkSession, data_dir: str, *, first: Month | None = None, last: Month | None = None
+) -> DataFrame:
+    """Each feed's months, marking those whose CSV file is missing, empty or suspiciously small.
+
+    Unless ``first`` and ``last`` say otherwise, they cover the files and the backfill manifest.
+    """
+    manifest = read_table(spark, data_dir, "backfill_manifest")
+    expected = manifest.select(requested_file("csv.gz").alias("filename"))
+    calendar = partial(csv_checks.delivery_calendar, expected=expected, first=first, last=last)
+    return _check_lines(spark, data_dir, calendar)
 
 
 def csv_rejected_lines(
@@ -119,6 +128,4 @@ def column_profile(spark: SparkSession, data_dir: str, *, table: str = "yellow_t
 def _check_lines(
     spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Feed], DataFrame]
 ) -> DataFrame:
-    return over_feeds(
-        lambda feed: check(over_idle_cores(read_archived_lines(spark, data_dir, feed)), feed)
-    )
+    return over_feeds(lambda feed: check(read_archived_lines(spark, data_dir, feed), feed))

@@ -6,7 +6,8 @@ WITH files AS (
 ), calendar AS (
     SELECT feed,
            unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)) AS first_day
-    FROM files
+    FROM (SELECT feed, first_day FROM files
+          UNION SELECT taxi, strptime(year || month, '%Y%m') FROM backfill_manifest)
     GROUP BY feed
 )
 SELECT feed, strftime(first_day, '%Y-%m') AS month, coalesce(size, 0) AS data_lines,

@@ -103,13 +103,14 @@ def reversal_balances(trips: DataFrame, feed: Feed) -> DataFrame:
     """Each trip that has a row with a negative total, and what is left of its charges.
 
     ``status`` is ``no_charge`` if there was nothing to reverse, ``settled`` if charges and
-    reversals cancel, and otherwise ``partly_refunded`` or ``overrefunded``. Reversals are rare,
-    so they are found first, and only their trips' rows are grouped.
+    reversals cancel, and otherwise ``partly_refunded`` or ``overrefunded``. For that, an amount
+    that is sent again counts once; ``resent`` counts such rows, and ``net_amount`` includes them,
+    as the revenue reports do. Reversals are rare, so only their trips' rows are grouped.
     """
     total = F.col("total_amount")
     charged = trips.select(F.struct(*feed.identity).alias("trip"), total).where(total != 0)
     reversed_trips = materialize(charged.where(total < 0).select("trip").distinct())
-    net = F.col("net_amount")
+    net = F.col("balance")
     status = (
         F.when(F.col("charges") == 0, "no_charge")
         .when(net == 0, "settled")
@@ -123,9 +124,12 @@ def reversal_balances(trips: DataFrame, feed: Feed) -> DataFrame:
         .agg(
             F.count_if(total > 0).alias("charges"),
             F.count_if(total < 0).alias("reversals"),
+            (F.count("*") - F.count_distinct(cents("total_amount"))).alias("resent"),
             money_sum("total_amount").alias("net_amount"),
+            F.sum_distinct(cents("total_amount")).alias("balance"),
         )
         .withColumn("status", status)
+        .drop("balance")
     )
 
 

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.operators.spreading import over_idle_cores
-from triplake.plans.responses import products, registry
+from triplake.plans.responses import inferred, products, registry
 from triplake.sources.dataset import read_table
+from triplake.sources.json_files import write_record_arrays
 from triplake.storage.scratch import Scratch
 from triplake.storage.tables import Table, fresh_namespace
 
@@ -23,7 +23,7 @@ def avg_price_by_brand(
 ) -> DataFrame:
     """Keep some fields of every product as JSON records, and store each brand's mean price."""
     result = Table(spark, f"{namespace or fresh_namespace(spark)}.avg_price_by_brand")
-    pages = _responses(spark, data_dir, "product_pages")
+    pages = read_table(spark, data_dir, "product_pages")
     return products.store_mean_prices(pages, folder or _records_folder(spark), result, fields)
 
 
@@ -35,22 +35,30 @@ def product_field_projection(
     folder: str | None = None,
 ) -> DataFrame:
     """Write some fields of every product as JSON records, telling absent keys from nulls."""
-    pages = _responses(spark, data_dir, "product_pages")
+    pages = read_table(spark, data_dir, "product_pages")
     return products.project(pages, fields, folder or _records_folder(spark))
 
 
 def product_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that occur in the product records, with their JSON types and frequency."""
-    return products.schema_profile(_responses(spark, data_dir, "product_pages"))
+    return products.schema_profile(read_table(spark, data_dir, "product_pages"))
 
 
-def registry_pull_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The download count in each registry response, with a default where the field is absent."""
-    return registry.pull_counts(_responses(spark, data_dir, "registry_responses"))
+def inferred_product_table(
+    spark: SparkSession, data_dir: str, *, namespace: str | None = None
+) -> DataFrame:
+    """Write the products as JSON arrays, and load those into a table with an inferred schema."""
+    table = Table(spark, f"{namespace or fresh_namespace(spark)}.products")
+    with Scratch(spark) as scratch:
+        records = products.records(read_table(spark, data_dir, "product_pages"))
+        write_record_arrays(records, scratch.path)
+        inferred.load_record_arrays(scratch.path, table)
+    return inferred.usual_fields(table.read())
 
 
-def _responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return over_idle_cores(read_table(spark, data_dir, name))
+def registry_pull_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download count in each registry response, with a default where the field is absent."""
+    return registry.pull_counts(read_table(spark, data_dir, "registry_responses"))
 
 
 def _records_folder(spark: SparkSession) -> str:

@@ -26,12 +26,19 @@ def unnest(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     A body that is null, cut off or of another shape has no products. Works on a stream too.
     """
+    product = J.members(F.col("item")).alias("product")
+    return _items(pages, keep).select(*keep, "item_index", product)
+
+
+def records(pages: DataFrame) -> DataFrame:
+    """Each product as compact JSON text."""
+    return _items(pages, ()).select(J.as_json(F.col("item")).alias("record"))
+
+
+def _items(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     items = J.elements(J.member(J.parse_object(F.col("body")), "products"))
-    return (
-        pages.select(*keep, F.posexplode(items).alias("item_index", "item"))
-        .where(J.json_type(F.col("item")) == "object")
-        .select(*keep, "item_index", J.members(F.col("item")).alias("product"))
-    )
+    listed = pages.select(*keep, F.posexplode(items).alias("item_index", "item"))
+    return listed.where(J.json_type(F.col("item")) == "object")
 
 
 def field(name: str) -> Column:

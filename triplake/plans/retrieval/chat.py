@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.operators.joins import lookup
+from triplake.plans.retrieval.embedders import model_name
 from triplake.plans.retrieval.retries import with_retries
 from triplake.storage.scratch import materialize
 from triplake.storage.tables import Table
@@ -69,8 +70,8 @@ def answer(
 ) -> None:
     """Put assembled prompts to a chat model from ``clients`` tasks, and replace ``answers``.
 
-    The answers are stored so that reading them never calls the model again. A question with a
-    null or blank prompt is not sent, and has a null answer.
+    The answers are stored, with the name of their ``model``, so that reading them never calls it
+    again. A question with a null or blank prompt is not sent, and has a null answer.
     """
 
     def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,4 +86,5 @@ def answer(
 
     reply = F.arrow_udf(ask, "string").asNondeterministic()(F.struct(*ChatRequest._fields))
     spread = prompts.repartition(clients, "question_id")
-    answers.replace(spread.select("question_id", "prompt", "note_ids", reply.alias("answer")))
+    model = F.lit(model_name(load_model)).alias("model")
+    answers.replace(spread.select("question_id", "prompt", "note_ids", model, reply.name("answer")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from triplake.plans.retrieval.retries import with_retries
 
-Embedder = Callable[[Column], Column]
 # Takes some passages and returns a vector for each, all of one length.
 EmbeddingModel = Callable[[Sequence[str]], Sequence[Sequence[float]]]
 
@@ -27,6 +27,17 @@ _WORD_BYTES = bytes(
 )
 
 
+class Embedder(NamedTuple):
+    """A way to embed texts, and the name by which a store remembers it."""
+
+    name: str
+    embed: Callable[[Column], Column]
+
+    def __call__(self, text: Column) -> Column:
+        """The column ``vector``, with the embedder's name as its comment."""
+        return self.embed(text).alias("vector", metadata={"comment": self.name})
+
+
 def word_counts(text: Column) -> Column:
     """The offline embedder: 256 word counts, a word's dimension being the first byte of its MD5.
 
@@ -37,6 +48,14 @@ def word_counts(text: Column) -> Column:
     return F.arrow_udf(_count_words, "array<int>")(text)
 
 
+WORD_COUNTS = Embedder("word_counts", word_counts)
+
+
+def model_name(load_model: Callable) -> str:
+    """A model goes by the name of the function that loads it."""
+    return getattr(load_model, "__name__", type(load_model).__name__)
+
+
 def model_embedder(
     load_model: Callable[[], EmbeddingModel], passage_chars: int = 2000, batch_size: int = 64
 ) -> Embedder:
@@ -52,7 +71,7 @@ def model_embedder(
         for texts in batches:
             yield _pooled_vectors(texts.to_pylist(), model, passage_chars, batch_size)
 
-    return lambda text: F.arrow_udf(embed, "array<float>")(text)
+    return Embedder(model_name(load_model), lambda text: F.arrow_udf(embed, "array<float>")(text))
 
 
 def vector_length(vector: str) -> Column:

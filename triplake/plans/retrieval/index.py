@@ -1,7 +1,7 @@
 """An inverted-file index over an embedding store, for searches that needn't read all of it.
 
 The vectors are clustered into cells and stored with a partition for each. A question is compared
-only with the notes in its most promising cells, and partitions that no question picks stay closed.
+only with the notes in its nearest cells, and partitions that no question picks stay closed.
 """
 
 from __future__ import annotations
@@ -9,31 +9,20 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import lookup
-from triplake.operators.nearest import as_matrix
-from triplake.operators.spreading import grouped_for_writing
-from triplake.plans.retrieval.embedders import Embedder, word_counts
+from triplake.plans.retrieval.embedders import WORD_COUNTS, Embedder
 from triplake.plans.retrieval.store import embed_questions, nearest_notes
 from triplake.sources.literals import literal_rows
 from triplake.storage.layouts import ByColumn
-from triplake.storage.scratch import cut_lineage, materialize
+from triplake.storage.scratch import Scratch, materialize
 from triplake.storage.tables import Table
 
-# This bounds the table of cells, which is sent to every task that embeds questions.
-MAX_CELLS = 1024
-# The centres are learnt from a sample of this many notes per cell; every note is then indexed.
-_TRAINING_NOTES_PER_CELL = 200
-_TRAINING_STEPS = 5
-# A small store is searched more fully: at least this many notes for each hit that is asked for.
-_NOTES_PER_HIT = 20
+_TRAINING_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -50,75 +39,59 @@ class NoteIndex:
 
     @property
     def cells(self) -> Table:
-        """Each cell's centre and number of notes."""
+        """Each cell's centre."""
         return Table(self.spark, f"{self.name}_cells")
 
     def build(self, stored: DataFrame) -> None:
         """Create or replace the index from a store's rows."""
         notes = stored.select("note_id", "vector").where(F.exists("vector", lambda x: x != 0))
         placed, centres = _clustered(notes)
-        self.vectors.replace(grouped_for_writing(placed, "cell"))
-        described = literal_rows(self.spark, enumerate(centres), "cell int, centre array<double>")
-        self.cells.replace(lookup(self.vectors.read().groupBy("cell").count(), described, "cell"))
+        self.vectors.replace(placed.hint("rebalance", "cell"))
+        schema = "cell bigint, centre array<double>"
+        self.cells.replace(literal_rows(self.spark, enumerate(centres), schema))
 
     def search(
         self,
         questions: DataFrame,
         limit: int,
-        share: float = 0.25,
-        embedder: Embedder = word_counts,
+        probes: int | None = None,
+        embedder: Embedder = WORD_COUNTS,
     ) -> DataFrame:
-        """Nearly the nearest notes of each question, with their true scores.
+        """Nearly the nearest notes of each question, with their true scores."""
+        probing = materialize(self.probe(questions, probes, embedder))
+        picked = probing.select(F.explode("cells")).distinct().collect()
+        return nearest_notes(self.vectors.read_partitions(row[0] for row in picked), probing, limit)
 
-        A question reads its best cells until they make up ``share`` of the index; 1 is exact.
+    def probe(
+        self, questions: DataFrame, probes: int | None = None, embedder: Embedder = WORD_COUNTS
+    ) -> DataFrame:
+        """Each question's ``vector``, and the ``cells`` whose centres are nearest it.
+
+        By default that is 1.5 times the root of their number, so the share of the store that a
+        question reads falls as the store grows.
         """
-        cells = self.cells.read().orderBy("cell").toArrow()
-        best = _best_cells(cells, share, _NOTES_PER_HIT * limit)
-        probes = materialize(embed_questions(questions, embedder).withColumn("cells", best))
-        picked = probes.select(F.explode("cells")).distinct().collect()
-        return nearest_notes(self.vectors.read_partitions(row[0] for row in picked), probes, limit)
+        probes = probes or math.ceil(1.5 * math.sqrt(self.cells.read().count() or 1))
+        embedded = materialize(embed_questions(questions, embedder, self.vectors.read()))
+        nearest = nearest_notes(self.cells.read().toDF("note_id", "vector"), embedded, probes)
+        cells = F.collect_list(F.col("note_id").cast("int")).alias("cells")
+        return embedded.join(nearest.groupBy("question_id").agg(cells), "question_id")
 
 
 def _clustered(notes: DataFrame) -> tuple[DataFrame, list[list[float]]]:
-    """The notes with their ``cell``, by k-means on their directions, and the cells' centres."""
-    size = max(notes.count(), 1)
-    count = min(MAX_CELLS, max(2, math.isqrt(size) // 2))
+    """The notes with their ``cell``, by k-means on all their directions, and the cells' centres.
+
+    There are twice as many cells as the root of the distinct directions.
+    """
     dense = notes.withColumn("dense", array_to_vector(F.col("vector").cast("array<double>")))
     directions = Normalizer(inputCol="dense", outputCol="features").transform(dense)
-
-    # Copies of one text must not draw several centres to the same spot.
-    sample = directions.sample(min(1.0, count * _TRAINING_NOTES_PER_CELL / size), seed=1)
-    sample = cut_lineage(sample.select("features").distinct())
-    few = sample.take(2)
-    if len(few) < 2:
-        only = [row.features.toArray().tolist() for row in few]
-        return notes.withColumn("cell", F.lit(0)), only
-
-    model = KMeans(
-        k=count, initMode="random", maxIter=_TRAINING_STEPS, seed=1, predictionCol="cell"
-    ).fit(sample)
+    with Scratch(notes.sparkSession) as scratch:
+        # Copies of one text must not draw several centres to the same spot.
+        distinct = scratch.keep(directions.select("features").distinct())
+        size = distinct.count()
+        if size < 2:
+            only = [row.features.toArray().tolist() for row in distinct.collect()]
+            return notes.withColumn("cell", F.lit(0)), only
+        means = KMeans(initMode="random", maxIter=_TRAINING_STEPS, seed=1, predictionCol="cell")
+        model = means.setK(2 * math.isqrt(size)).fit(distinct)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     return model.transform(directions).select(*notes.columns, "cell"), centres
-
-
-def _best_cells(cells: pa.Table, share: float, least_notes: int) -> Column:
-    """For each ``vector``, its cells of highest mean score, as many as make up ``share``.
-
-    The share is of notes and of cells, so that one huge cell of copies doesn't end a search.
-    """
-    numbers, sizes = cells["cell"].to_numpy(), cells["count"].to_numpy()
-    centres = as_matrix(cells["centre"])
-    budget = max(share * sizes.sum(), least_notes)
-    leading = np.arange(len(numbers)) < share * len(numbers)
-
-    def choose(vectors: pa.Array) -> pa.Array:
-        def best(vector: np.ndarray | None) -> np.ndarray:
-            if vector is None or not vector.any() or not len(numbers):
-                return numbers[:0]
-            order = np.argsort(-(centres @ vector), kind="stable")
-            return numbers[order][leading | (np.cumsum(sizes[order]) - sizes[order] < budget)]
-
-        chosen = map(best, vectors.to_numpy(zero_copy_only=False))
-        return pa.array(chosen, pa.list_(pa.int32()))
-
-    return F.arrow_udf(choose, "array<int>")("vector")

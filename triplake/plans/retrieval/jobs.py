@@ -1,7 +1,8 @@
 """Embedding, search and chat as jobs over a data folder.
 
 The jobs that need a model take a function that loads it, and fall back on an offline stand-in.
-Stores and answers go to a new namespace unless ``namespace`` names one.
+Each embedder has a store of its own, in a new namespace unless ``namespace`` names one. Only the
+two embedding jobs rewrite a store. The others use it as it is, and fill it only if it is absent.
 """
 
 from __future__ import annotations
@@ -11,25 +12,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.operators.joins import lookup
 from triplake.plans.retrieval import chat, store
 from triplake.plans.retrieval.chat import ChatModel
-from triplake.plans.retrieval.embedders import Embedder, EmbeddingModel, model_embedder, word_counts
+from triplake.plans.retrieval.embedders import WORD_COUNTS, Embedder, EmbeddingModel, model_embedder
 from triplake.plans.retrieval.index import NoteIndex
 from triplake.plans.retrieval.offline_models import quoting_model, spelling_model
 from triplake.sources.dataset import read_table
+from triplake.storage.scratch import materialize
 from triplake.storage.tables import Table, fresh_namespace
 
+LoadEmbedding = Callable[[], EmbeddingModel]
+
 
 def ingest_note_embeddings(
     spark: SparkSession,
     data_dir: str,
     *,
-    embedder: Embedder = word_counts,
+    embedding: LoadEmbedding | None = None,
     drop: bool = True,
     namespace: str | None = None,
 ) -> DataFrame:
     """Embed all release notes into the store, and return its weights per note and dimension."""
-    table = _store(spark, namespace)
+    embedder = _embedder(embedding)
+    table = store.table_of(spark, namespace or fresh_namespace(spark), embedder)
     store.ingest(_notes(spark, data_dir), table, embedder, drop=drop)
     return store.weights(table.read())
 
@@ -38,42 +44,77 @@ def model_note_embeddings(
     spark: SparkSession,
     data_dir: str,
     *,
-    load_model: Callable[[], EmbeddingModel] = spelling_model,
+    load_model: LoadEmbedding = spelling_model,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Replace the store with every release note as the caller's embedding model sees it."""
-    table = _store(spark, namespace)
-    store.ingest(_notes(spark, data_dir), table, model_embedder(load_model))
+    """Replace a model's store with every release note as that embedding model sees it."""
+    embedder = model_embedder(load_model)
+    table = store.table_of(spark, namespace or fresh_namespace(spark), embedder)
+    store.ingest(_notes(spark, data_dir), table, embedder)
     return table.read().select("note_id", "url", F.col("vector").alias("embedding"))
 
 
+def model_note_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_model: LoadEmbedding = spelling_model,
+    limit: int = 5,
+    namespace: str | None = None,
+) -> DataFrame:
+    """The notes nearest each question in a model's store, ranked, with their scores."""
+    embedder = model_embedder(load_model)
+    return _located(_filled(spark, data_dir, namespace, embedder).read(), data_dir, limit, embedder)
+
+
 def retrieve_top_notes(
-    spark: SparkSession, data_dir: str, *, limit: int = 5, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    embedding: LoadEmbedding | None = None,
+    limit: int = 5,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Exactly the current release notes nearest each question, ranked, with their scores."""
-    table = _store(spark, namespace)
-    store.ingest(store.current_notes(_notes(spark, data_dir)), table)
-    hits = store.search(table.read(), _questions(spark, data_dir), limit)
-    located = chat.with_note_columns(hits, table.read(), "url")
-    return located.select("question_id", "rank", "note_id", "url", "score")
+    embedder = _embedder(embedding)
+    stored = _filled(spark, data_dir, namespace, embedder).read()
+    current = materialize(store.current_notes(stored).select("note_id"))
+    return _located(lookup(stored, current, "note_id", "left_semi"), data_dir, limit, embedder)
 
 
 def retrieve_notes_approx(
-    spark: SparkSession, data_dir: str, *, limit: int = 10, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    embedding: LoadEmbedding | None = None,
+    limit: int = 10,
+    probes: int | None = None,
+    rebuild: bool = False,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """Build a reusable index over all release notes, and find nearly each question's nearest."""
-    table = _store(spark, namespace)
-    store.ingest(_notes(spark, data_dir), table)
-    index = NoteIndex(spark, f"{table.namespace}.note_index")
-    index.build(table.read())
-    return index.search(_questions(spark, data_dir), limit).drop("rank")
+    """Nearly each question's nearest release notes, from a reusable index over the store.
+
+    The index is built if it is absent, or with ``rebuild`` after the store has changed. A question
+    reads ``probes`` of its cells; by default 1.5 times the root of their number.
+    """
+    embedder = _embedder(embedding)
+    table = _filled(spark, data_dir, namespace, embedder)
+    index = NoteIndex(spark, f"{table.name}_index")
+    if rebuild or not index.cells.exists():
+        index.build(table.read())
+    return index.search(_questions(spark, data_dir), limit, probes, embedder).drop("rank")
 
 
 def grounded_prompts(
-    spark: SparkSession, data_dir: str, *, limit: int = 3, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    embedding: LoadEmbedding | None = None,
+    limit: int = 3,
+    namespace: str | None = None,
 ) -> DataFrame:
     """The prompt that a chat model would get for each question, with its nearest notes in it."""
-    prompts = _grounded(spark, data_dir, _store(spark, namespace), limit)
+    prompts = _grounded(spark, data_dir, namespace, _embedder(embedding), limit)
     return prompts.select("question_id", "note_ids", "full_prompt")
 
 
@@ -82,13 +123,14 @@ def grounded_chat_answers(
     data_dir: str,
     *,
     load_model: Callable[[], ChatModel] = quoting_model,
+    embedding: LoadEmbedding | None = None,
     limit: int = 3,
     namespace: str | None = None,
 ) -> DataFrame:
     """A chat model's answer to every question, given the release notes retrieved for it."""
-    table = _store(spark, namespace)
-    answers = Table(spark, f"{table.namespace}.grounded_answers")
-    chat.answer(_grounded(spark, data_dir, table, limit), load_model, answers)
+    answers = Table(spark, f"{namespace or fresh_namespace(spark)}.grounded_answers")
+    prompts = _grounded(spark, data_dir, answers.namespace, _embedder(embedding), limit)
+    chat.answer(prompts, load_model, answers)
     return answers.read()
 
 
@@ -113,12 +155,27 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions")
 
 
-def _store(spark: SparkSession, namespace: str | None) -> Table:
-    return Table(spark, f"{namespace or fresh_namespace(spark)}.note_embeddings")
+def _embedder(embedding: LoadEmbedding | None) -> Embedder:
+    return model_embedder(embedding) if embedding else WORD_COUNTS
+
 
+def _filled(spark: SparkSession, data_dir: str, namespace: str | None, embedder: Embedder) -> Table:
+    table = store.table_of(spark, namespace or fresh_namespace(spark), embedder)
+    if not table.exists():
+        store.ingest(_notes(spark, data_dir), table, embedder)
+    return table
 
-def _grounded(spark: SparkSession, data_dir: str, table: Table, limit: int) -> DataFrame:
-    store.ingest(_notes(spark, data_dir), table)
+
+def _located(stored: DataFrame, data_dir: str, limit: int, embedder: Embedder) -> DataFrame:
+    hits = store.search(stored, _questions(stored.sparkSession, data_dir), limit, embedder)
+    located = chat.with_note_columns(hits, stored, "url")
+    return located.select("question_id", "rank", "note_id", "url", "score")
+
+
+def _grounded(
+    spark: SparkSession, data_dir: str, namespace: str | None, embedder: Embedder, limit: int
+) -> DataFrame:
+    stored = _filled(spark, data_dir, namespace, embedder).read()
     questions = _questions(spark, data_dir)
-    hits = store.search(table.read(), questions, limit)
-    return chat.assemble(questions, chat.with_note_columns(hits, table.read(), "text"))
+    hits = store.search(stored, questions, limit, embedder)
+    return chat.assemble(questions, chat.with_note_columns(hits, stored, "text"))

@@ -6,12 +6,16 @@ Notes have ``note_id``, ``url``, ``fetched_at`` and ``text``. Questions have ``q
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.operators.joins import lookup
 from triplake.operators.nearest import nearest
 from triplake.operators.ranking import first_per_group
-from triplake.plans.retrieval.embedders import Embedder, vector_length, word_counts
+from triplake.plans.retrieval.embedders import WORD_COUNTS, Embedder, vector_length
+from triplake.storage.lease import sole_writer
 from triplake.storage.tables import Table
 
 
@@ -20,16 +24,28 @@ def current_notes(notes: DataFrame) -> DataFrame:
     return first_per_group(notes, ["url"], [F.desc("fetched_at"), F.desc("note_id")])
 
 
+def table_of(spark: SparkSession, namespace: str, embedder: Embedder) -> Table:
+    """The store that an embedder has in a namespace: ``note_embeddings_<embedder>``."""
+    name = re.sub(r"\W", "_", embedder.name, flags=re.ASCII)
+    return Table(spark, f"{namespace}.note_embeddings_{name}")
+
+
 def ingest(
-    documents: DataFrame, store: Table, embedder: Embedder = word_counts, *, drop: bool = True
+    documents: DataFrame, store: Table, embedder: Embedder = WORD_COUNTS, *, drop: bool = True
 ) -> None:
-    """Store each document with its ``vector``: in place of all earlier ones, or beside them."""
-    embedded = documents.withColumn("vector", embedder(F.col("text")))
+    """Store each document with its ``vector``, in place of all earlier ones.
+
+    Without ``drop`` those stay, and only documents with a new ``note_id`` are embedded and added.
+    """
+    vector = embedder(F.col("text"))
     if drop:
-        store.replace(embedded)
-    else:
-        store.create_if_absent(embedded.schema)
-        store.append(embedded)
+        store.replace(documents.select("*", vector))
+        return
+    with sole_writer(store):
+        store.create_if_absent(documents.select("*", vector).schema)
+        _require_filled_by(embedder, store.read())
+        new = lookup(documents, store.read().select("note_id"), "note_id", "left_anti")
+        store.append(new.select("*", vector))
 
 
 def weights(stored: DataFrame) -> DataFrame:
@@ -43,18 +59,19 @@ def weights(stored: DataFrame) -> DataFrame:
 
 
 def search(
-    stored: DataFrame, questions: DataFrame, limit: int, embedder: Embedder = word_counts
+    stored: DataFrame, questions: DataFrame, limit: int, embedder: Embedder = WORD_COUNTS
 ) -> DataFrame:
     """Each question's exact nearest notes: ``question_id``, ``rank``, ``note_id``, ``score``.
 
     The embedder must be the one that filled the store. Only ids and vectors are read from it.
     """
-    return nearest_notes(stored, embed_questions(questions, embedder), limit)
+    return nearest_notes(stored, embed_questions(questions, embedder, stored), limit)
 
 
-def embed_questions(questions: DataFrame, embedder: Embedder) -> DataFrame:
-    """Each ``question_id`` with the ``vector`` of its prompt."""
-    return questions.select("question_id", embedder(F.col("prompt")).alias("vector"))
+def embed_questions(questions: DataFrame, embedder: Embedder, stored: DataFrame) -> DataFrame:
+    """Each ``question_id`` with the ``vector`` of its prompt, to be compared with ``stored``."""
+    _require_filled_by(embedder, stored)
+    return questions.select("question_id", embedder(F.col("prompt")))
 
 
 def nearest_notes(notes: DataFrame, embedded: DataFrame, limit: int) -> DataFrame:
@@ -62,3 +79,9 @@ def nearest_notes(notes: DataFrame, embedded: DataFrame, limit: int) -> DataFram
     items = notes.withColumnRenamed("note_id", "item_id")
     hits = nearest(items, embedded.withColumnRenamed("question_id", "query_id"), limit)
     return hits.withColumnsRenamed({"query_id": "question_id", "item_id": "note_id"})
+
+
+def _require_filled_by(embedder: Embedder, stored: DataFrame) -> None:
+    filled_by = stored.schema["vector"].metadata.get("comment")
+    if filled_by != embedder.name:
+        raise ValueError(f"the store was filled by {filled_by}, not by {embedder.name}")

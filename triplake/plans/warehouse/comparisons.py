@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.feeds import Feed
-from triplake.functions.money import cents
+from triplake.functions.money import cents, money_sum
 from triplake.functions.times import month_label, on_days
 from triplake.sources.literals import literal_rows
 from triplake.storage.tables import Table
@@ -58,6 +58,25 @@ def monthly_figures(tables: Layouts, feed: Feed) -> DataFrame:
     return _ask_each(tables, figures)
 
 
+def table_spans(tables: Mapping[Table, Feed]) -> DataFrame:
+    """For each table of a feed's trips: its rows, its first and last pickup, and its revenue."""
+
+    def named(table: Table, feed: Feed) -> DataFrame:
+        name, pickup = F.lit(table.short_name).alias("table_name"), F.col(feed.pickup)
+        return table.read().select(name, pickup.alias("pickup"), "total_amount")
+
+    trips = reduce(DataFrame.union, (named(*each) for each in tables.items()))
+    figures = trips.groupBy("table_name").agg(
+        F.count("*").alias("row_count"),
+        F.min("pickup").alias("min_pickup"),
+        F.max("pickup").alias("max_pickup"),
+        money_sum("total_amount").alias("total_amount"),
+    )
+    names = [(table.short_name,) for table in tables]
+    listed = literal_rows(trips.sparkSession, names, "table_name string")
+    return listed.join(figures, "table_name", "left").fillna({"row_count": 0})
+
+
 def reconcile(tables: Layouts, feed: Feed) -> DataFrame:
     """Rows, distinct pickup locations and distinct dropoff days, which must agree on all tables.
 

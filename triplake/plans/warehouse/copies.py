@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from triplake.feeds import Feed
 from triplake.session import side_by_side
@@ -18,26 +18,36 @@ from triplake.storage.tables import Table
 PARTITIONED = "partitioned"
 CLUSTERED = "clustered"
 
+Day = Literal["pickup", "dropoff"]
 
-def build_copies(
-    trips: DataFrame,
-    feed: Feed,
-    namespace: str,
-    day: Literal["pickup", "dropoff"],
-    layouts: Sequence[str],
+
+def name_copies(
+    spark: SparkSession, feed: Feed, namespace: str, day: Day, layouts: Sequence[str]
 ) -> dict[str, Table]:
-    """Create or replace ``<namespace>.<feed>_tripdata_<layout>`` for each named layout.
+    """The table ``<namespace>.<feed>_tripdata_<layout>`` for each layout, be it built or not.
 
     ``partitioned`` has a partition for each pickup or dropoff day, ``clustered`` is also
-    clustered by vendor, and any other name gives an unpartitioned copy. The source, which may be
-    costly to parse, is read once: further copies are made from a Parquet one.
+    clustered by vendor, and any other name is an unpartitioned copy. The names of the copies
+    by dropoff day end in ``_by_dropoff``, so both sets can share a namespace.
     """
-    spark = trips.sparkSession
     by_day = ByPeriod(f"{day}_day", getattr(feed, day))
     known = {PARTITIONED: by_day, CLUSTERED: replace(by_day, cluster_by=("vendorid",))}
-    tables = {
-        name: Table(spark, f"{namespace}.{feed.stem}_{name}", known.get(name)) for name in layouts
+    suffix = "_by_dropoff" if day == "dropoff" else ""
+    return {
+        name: Table(spark, f"{namespace}.{feed.stem}_{name}{suffix}", known.get(name))
+        for name in layouts
     }
+
+
+def build_copies(
+    trips: DataFrame, feed: Feed, namespace: str, day: Day, layouts: Sequence[str]
+) -> dict[str, Table]:
+    """Create or replace the tables of :func:`name_copies`.
+
+    The source, which may be costly to parse, is read once: further copies are made from Parquet.
+    """
+    spark = trips.sparkSession
+    tables = name_copies(spark, feed, namespace, day, layouts)
     first, *others = sorted(tables.values(), key=lambda table: table.layout is not None)
     with Scratch(spark) as scratch:
         if first.layout is None:

@@ -1,27 +1,40 @@
 """Building and comparing table layouts, as jobs over a data folder.
 
-Each job stores the tables that it needs, in a new namespace unless ``namespace`` names one, and
-answers from them. To ask again without rebuilding, use :mod:`.comparisons` on those tables.
+The two build jobs always replace their tables. The others answer from the tables that their
+``namespace`` holds, and first build only those that it lacks.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.feeds import ANALYSIS_TYPES, YELLOW
 from triplake.months import Month
-from triplake.operators.spreading import over_idle_cores
-from triplake.plans.loads.parquet_landing import land_months
+from triplake.plans.loads.parquet_landing import MISSING, land_months
 from triplake.plans.warehouse import comparisons
-from triplake.plans.warehouse.copies import CLUSTERED, PARTITIONED, build_copies, build_unified
-from triplake.sources.dataset import read_archived_lines, read_each_feed, read_trips, table_path
-from triplake.sources.external import external_csv, external_parquet, external_table
+from triplake.plans.warehouse.copies import (
+    CLUSTERED,
+    PARTITIONED,
+    Day,
+    build_copies,
+    build_unified,
+    name_copies,
+)
+from triplake.plans.warehouse.stored_sql import ROUTE_REVENUE, store_answer
+from triplake.sources.dataset import (
+    read_archived_lines,
+    read_each_feed,
+    read_table,
+    read_trips,
+    table_path,
+)
+from triplake.sources.external import external_parquet, external_table, external_years
 from triplake.sources.landing import Landing
 from triplake.sources.trip_lines import readable_trips
 from triplake.storage.tables import Table, create_namespace, fresh_namespace
@@ -40,12 +53,11 @@ def csv_warehouse_build(
     """Name a table over some years' yellow CSV files, copy it three ways, and compare by month."""
     namespace = namespace or fresh_namespace(spark)
     landing = Landing.of_namespace(spark, namespace)
-    landing.unpack(_archived_years(spark, data_dir, years), gzip=True)
-    view = f"{namespace}.external_{YELLOW.stem}".replace(".", "_")
-    patterns = [YELLOW.file_name(f"{year}-*", "csv.gz") for year in years]
-    external = external_csv(landing, view, patterns, YELLOW)
-    copies = build_copies(external, YELLOW, namespace, "pickup", ["plain", PARTITIONED, CLUSTERED])
-    return comparisons.monthly_figures({"external": Table(spark, view), **copies}, YELLOW)
+    landing.unpack(_archived_years(spark, data_dir, years), gzip=True, ordered=False, refresh=True)
+    external = external_years(landing, namespace, YELLOW, years)
+    layouts = ["plain", PARTITIONED, CLUSTERED]
+    copies = build_copies(external.read(), YELLOW, namespace, "pickup", layouts)
+    return comparisons.monthly_figures({"external": external, **copies}, YELLOW)
 
 
 def parquet_warehouse_build(
@@ -53,12 +65,19 @@ def parquet_warehouse_build(
     data_dir: str,
     *,
     months: Sequence[Month] = PARQUET_MONTHS,
+    require_all: bool = False,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Land monthly yellow Parquet files, name a table over them, copy it twice, and reconcile."""
+    """Land monthly yellow Parquet files, name a table over them, copy it twice, and reconcile.
+
+    A month whose rows have changed lands again. One without any file is logged as an error and
+    left out, or with ``require_all`` stops the build before any table is replaced.
+    """
     namespace = create_namespace(spark, namespace) if namespace else fresh_namespace(spark)
     landing = Landing.of_namespace(spark, namespace)
-    landed = land_months(read_trips(spark, data_dir, YELLOW), YELLOW, months, landing)
+    landed = land_months(read_trips(spark, data_dir, YELLOW), YELLOW, months, landing, refresh=True)
+    if require_all and not landed.succeeded:
+        raise FileNotFoundError([it.filename for it in landed.months if it.status == MISSING])
     files = [month.filename for month in landed.months]
     external = external_parquet(landing, f"{namespace}.{YELLOW.stem}_external", files)
     copies = build_copies(external.read(), YELLOW, namespace, "dropoff", ["regular", CLUSTERED])
@@ -148,6 +167,26 @@ def table_preview(
     return spark.table(name).limit(limit)
 
 
+def sql_on_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query: str = ROUTE_REVENUE,
+    inputs: Sequence[str] = ("yellow_trips", "zones"),
+    answer: str = "route_revenue",
+    namespace: str | None = None,
+) -> DataFrame:
+    """Run SQL on a namespace's tables and store the answer; by default, revenue per route.
+
+    Those of the data folder's ``inputs`` that the namespace lacks are stored there first.
+    """
+    namespace = namespace or fresh_namespace(spark)
+    for name in inputs:
+        if not (table := Table(spark, f"{namespace}.{name}")).exists():
+            table.replace(read_table(spark, data_dir, name))
+    return store_answer(namespace, query, Table(spark, f"{namespace}.{answer}"))
+
+
 def _archived_years(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
     of_year = (F.col("filename").startswith(f"{YELLOW.stem}_{year}-") for year in years)
     return read_archived_lines(spark, data_dir, YELLOW).where(reduce(operator.or_, of_year))
@@ -156,13 +195,28 @@ def _archived_years(spark: SparkSession, data_dir: str, years: Sequence[int]) ->
 def _csv_copies(
     spark: SparkSession, data_dir: str, namespace: str | None, layouts: Sequence[str]
 ) -> dict[str, Table]:
-    lines = over_idle_cores(_archived_years(spark, data_dir, CSV_YEARS))
-    trips = readable_trips(lines, YELLOW, ANALYSIS_TYPES)
-    return build_copies(trips, YELLOW, namespace or fresh_namespace(spark), "pickup", layouts)
+    def trips() -> DataFrame:
+        return readable_trips(_archived_years(spark, data_dir, CSV_YEARS), YELLOW, ANALYSIS_TYPES)
+
+    return _copies(spark, trips, namespace or fresh_namespace(spark), "pickup", layouts)
 
 
 def _parquet_copies(
     spark: SparkSession, data_dir: str, namespace: str | None, layouts: Sequence[str]
 ) -> dict[str, Table]:
-    trips = read_trips(spark, data_dir, YELLOW)
-    return build_copies(trips, YELLOW, namespace or fresh_namespace(spark), "dropoff", layouts)
+    trips = partial(read_trips, spark, data_dir, YELLOW)
+    return _copies(spark, trips, namespace or fresh_namespace(spark), "dropoff", layouts)
+
+
+def _copies(
+    spark: SparkSession,
+    trips: Callable[[], DataFrame],
+    namespace: str,
+    day: Day,
+    layouts: Sequence[str],
+) -> dict[str, Table]:
+    tables = name_copies(spark, YELLOW, namespace, day, layouts)
+    absent = [layout for layout, table in tables.items() if not table.exists()]
+    if absent:
+        build_copies(trips(), YELLOW, namespace, day, absent)
+    return tables

@@ -70,6 +70,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     spark.conf.set(key, earlier)
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same catalog, with the caller's settings and some more for itself alone."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(key) or key.startswith("spark.triplake."):
+            session.conf.set(key, value)
+    return session
+
+
 def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which whole trip records are parsed, keyed or cast.
 
@@ -80,9 +89,16 @@ def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def many_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block that lists hundreds of partitions, for which Spark would start a task each."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return scoped_settings(spark, {setting: str(2 * spark.sparkContext.defaultParallelism)})
+    """A block that lists or writes hundreds of partitions.
+
+    Spark would start a task to list each, but leave the writing of many small ones to one task.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    return scoped_settings(spark, settings)
 
 
 def side_by_side(

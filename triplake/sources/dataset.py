@@ -12,6 +12,8 @@ from triplake.feeds import FEEDS, GREEN, Feed
 from triplake.session import scoped_settings
 from triplake.storage import files
 
+STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -69,8 +71,7 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
         name = entry.name.removesuffix(".parquet")
         if name.isidentifier() and name.lower() in statement.lower():
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    standard = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
-    with scoped_settings(spark, standard):
+    with scoped_settings(spark, STANDARD_SQL):
         return spark.sql(statement)
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from triplake.feeds import ANALYSIS_TYPES, Feed, Types
-from triplake.sources.landing import Landing
-from triplake.sources.trip_lines import readable_trips
+from triplake.feeds import ANALYSIS_TYPES, FEEDS, Feed, Types
+from triplake.sources.landing import LINE, Landing
+from triplake.sources.trip_lines import readable_trips_sql
+from triplake.storage import files
 from triplake.storage.tables import Table, create_namespace, sql_string
 
+_NO_FILES = "_no-files"
+
 
 def external_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> Table:
     """Create or replace a catalog table over a path, which may hold wildcards."""
@@ -23,21 +26,46 @@ def external_table(spark: SparkSession, name: str, path: str, source: str = "par
     return table
 
 
-def external_parquet(landing: Landing, name: str, files: Sequence[str]) -> Table:
+def external_parquet(landing: Landing, name: str, listed: Sequence[str]) -> Table:
     """Create or replace one table over a list of landed Parquet files."""
-    return external_table(landing.spark, name, landing.path(_any_of(files)))
+    return external_table(landing.spark, name, landing.path(_any_of(listed)))
 
 
 def external_csv(
-    landing: Landing, view: str, patterns: Sequence[str], feed: Feed, types: Types = ANALYSIS_TYPES
-) -> DataFrame:
-    """Create or replace a typed session view over the landed CSV files that match any pattern.
+    landing: Landing, name: str, patterns: Sequence[str], feed: Feed, types: Types = ANALYSIS_TYPES
+) -> Table:
+    """Create or replace a typed table over the landed CSV files that match any pattern.
 
-    Headers and bad lines are left out and surplus fields ignored, every time that it is read.
+    It is a view in the catalog that matches the patterns each time it is read. So any session
+    sees a file as soon as it lands, where a catalog table would keep to its cached listing.
+    Headers and bad lines are left out and surplus fields ignored.
     """
-    lines = landing.lines(landing.names(_any_of(patterns)))
-    readable_trips(lines, feed, types).createOrReplaceTempView(view)
-    return landing.spark.table(view)
+    spark, table = landing.spark, Table(landing.spark, name)
+    create_namespace(spark, table.namespace)
+    if not landing.names(_any_of(patterns)):
+        # Spark refuses a pattern that matches nothing, so it gets an empty folder to match.
+        files.make_folder(spark, landing.path(_NO_FILES))
+        patterns = [*patterns, _NO_FILES]
+    path = files.qualified(spark, landing.path(_any_of(patterns))).replace("`", "``")
+    lines = rf"(SELECT {LINE} AS line FROM text.`{path}` WITH (lineSep = '\n'))"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {readable_trips_sql(lines, feed, types)}")
+    return table
+
+
+def external_months(landing: Landing, namespace: str) -> list[Table]:
+    """Create or replace ``<feed>_tripdata_<yyyy>_<MM>_ext`` for each landed CSV file."""
+
+    def of_file(file: str, feed: Feed) -> Table:
+        stem = file.partition(".")[0].replace("-", "_")
+        return external_csv(landing, f"{namespace}.{stem}_ext", [file], feed)
+
+    return [of_file(file, feed) for feed in FEEDS.values() for file in landing.csv_files(feed)]
+
+
+def external_years(landing: Landing, namespace: str, feed: Feed, years: Sequence[int]) -> Table:
+    """Create or replace ``external_<feed>_tripdata`` over some years' CSV files, later ones too."""
+    patterns = [feed.file_name(f"{year}-*", kind) for year in years for kind in ("csv", "csv.gz")]
+    return external_csv(landing, f"{namespace}.external_{feed.stem}", patterns, feed)
 
 
 def _any_of(patterns: Sequence[str]) -> str:

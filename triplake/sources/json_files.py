@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+# 16,384 records to an array.
+_ARRAY_BITS = 14
+# The parts of an inferred schema that a table spells differently. Quoted names stay as they are.
+_UNSTORABLE = re.compile(r"`[^`]*`|OBJECT<>?|\bVOID(?=[,>])")
+_STORED_AS = {"OBJECT<>": "VARIANT", "OBJECT<": "STRUCT<", "VOID": "STRING"}
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -17,8 +24,29 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """Files that each hold one JSON array of records, as rows with inferred types."""
-    return spark.read.json(path, multiLine=True)
+    """Files that each hold one JSON array of records, as rows with types inferred from all of them.
+
+    Lists become arrays, objects structs, and fractions exact decimals. A field of mixed types
+    becomes a variant, which unlike text still tells ``7`` from ``"7"``. Of names that differ only
+    in case, those with capitals get underscores.
+    """
+    items = F.explode(F.variant_get(F.parse_json("body"), "$", "array<variant>")).alias("record")
+    records = read_documents(spark, path).where("trim(body) != ''").select(items)
+    described = records.agg(F.schema_of_variant_agg("record")).first()[0]
+    if not described.startswith("OBJECT<") or described == "OBJECT<>":
+        return records
+    inferred = StructType.fromDDL(_UNSTORABLE.sub(lambda m: _STORED_AS.get(m[0], m[0]), described))
+    typed = F.col("record").cast(inferred).cast(_with_distinct_names(inferred))
+    return records.select(F.inline(F.array(typed)))
+
+
+def write_record_arrays(records: DataFrame, path: str) -> None:
+    """Write a new folder of files that each hold one JSON array, from a column of JSON texts."""
+    # A file is parsed whole, so it takes a bounded run of the records of one task.
+    lot = F.shiftright(F.monotonically_increasing_id(), _ARRAY_BITS).alias("lot")
+    joined = F.array_join(F.collect_list("record"), ",")
+    arrays = records.toDF("record").select("record", lot).groupBy("lot").agg(joined.alias("items"))
+    arrays.select(F.format_string("[%s]", "items")).write.option("maxRecordsPerFile", 1).text(path)
 
 
 def write_records(rows: DataFrame, fields: Mapping[str, Column], path: str) -> None:
@@ -35,3 +63,20 @@ def write_records(rows: DataFrame, fields: Mapping[str, Column], path: str) -> N
 def read_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """JSON Lines under a schema. A ``string`` column takes a value of another type as written."""
     return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def _with_distinct_names(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    names: dict[str, str] = {}
+    for name in sorted(kind.names, reverse=True):
+        free = name
+        while free.lower() in map(str.lower, names.values()):
+            free += "_"
+        names[name] = free
+    renamed = StructType()
+    for field in kind:
+        renamed.add(names[field.name], _with_distinct_names(field.dataType))
+    return renamed

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from decimal import Decimal
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from triplake.feeds import Feed
 from triplake.functions.file_names import lineage_name
+from triplake.functions.keys import checksum
 from triplake.months import Month
 from triplake.operators.spreading import in_ranges
+from triplake.session import many_files
 from triplake.sources.arrivals import arrivals
 from triplake.sources.literals import literal_rows
 from triplake.storage import files
@@ -26,6 +29,9 @@ _CSV = "{csv,csv.gz}"
 # About half a million lines.
 _GZIP_BYTES_PER_TASK = 10 * 2**20
 
+# Only a line feed ends a line. A carriage return is part of a field, unless it stands before one.
+LINE = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -68,7 +74,7 @@ class Landing:
         """The lines of the named files, each with its ``filename``."""
         if not names:
             return literal_rows(self.spark, [], "filename string, line string")
-        text = self.spark.read.text([self.path(name) for name in names])
+        text = self.spark.read.text([self.path(name) for name in names], lineSep="\n")
         return self.dealt_out(_named_lines(text), names)
 
     def arriving_lines(self, feed: Feed) -> DataFrame:
@@ -76,7 +82,7 @@ class Landing:
 
         It sets no limit on files per batch, so a month that appeared whole is in one batch.
         """
-        text = arrivals(self.spark).text(self.path(feed.file_name(_ANY_MONTH, _CSV)))
+        text = arrivals(self.spark).text(self.path(feed.file_name(_ANY_MONTH, _CSV)), lineSep="\n")
         return self.dealt_out(_named_lines(text), self.csv_files(feed))
 
     def dealt_out(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -102,7 +108,7 @@ class Landing:
         """The line that a file starts with, which should be its header."""
         parts = [entry.name for entry in files.entries(self.spark, self.path(name), "part-*")]
         start = f"{name}/{parts[0]}" if parts else name
-        first = self.spark.read.text(self.path(start)).first()
+        first = self.spark.read.text(self.path(start), lineSep="\n").selectExpr(LINE).first()
         return first[0] if first else ""
 
     def sizes(self) -> DataFrame:
@@ -114,31 +120,55 @@ class Landing:
             F.sum("length").alias("size_bytes")
         )
 
-    def unpack(self, archived: DataFrame, *, gzip: bool = False) -> list[str]:
+    def unpack(
+        self,
+        archived: DataFrame,
+        *,
+        gzip: bool = False,
+        ordered: bool = True,
+        refresh: bool = False,
+    ) -> list[str]:
         """Turn archived lines (``filename``, ``line_id``, ``line``) back into files here.
 
-        They are plain text unless ``gzip`` is set, and named accordingly. Files that have
-        already landed are left alone. Returns the names of the new ones.
+        They are plain text unless ``gzip`` is set, and named accordingly. A reader that needs no
+        line order saves a shuffle by turning ``ordered`` off. Files that have already landed are
+        left alone, unless ``refresh`` is set and their lines differ from the archive's. Returns
+        the names of the files written.
         """
         name = F.concat(lineage_name("filename"), F.lit(".gz" if gzip else ""))
-        named = archived.select(name.alias("name"), "line_id", "line")
-        new = named.where(~F.col("name").isin(self.names("*")))
-        writer = in_ranges(new, "name", "line_id").drop("line_id").write.partitionBy("name")
-        with files.OwnPath(self.spark, self.folder, "_incoming") as incoming:
-            writer.text(incoming.path, compression="gzip" if gzip else "none")
-            written = files.entries(self.spark, incoming.path, "name=*")
-            folders = {unquote(entry.name.removeprefix("name=")): entry.name for entry in written}
+        named = archived.select(name.alias("filename"), "line_id", "line")
+        current = self.names("*")
+        if refresh and current:
+            expected = _checksums(named.where(F.col("filename").isin(current)))
+            found = _checksums(self.lines(list(expected)))
+            current = [file for file in expected if found.get(file) == expected[file]]
+        new = named.where(~F.col("filename").isin(current))
+        if ordered:
+            new = in_ranges(new, "filename", "line_id")
+
+        compression = "gzip" if gzip else "none"
+        incoming = files.OwnPath(self.spark, self.folder, "_incoming")
+        with incoming, many_files(self.spark):
+            new.drop("line_id").write.partitionBy("filename").text(incoming.path, compression)
+            written = files.entries(self.spark, incoming.path, "filename=*")
+            folders = {unquote(entry.name.partition("=")[2]): entry.name for entry in written}
             for file, folder in folders.items():
-                incoming.publish(folder, self.path(file))
+                if files.exists(self.spark, self.path(file)):
+                    own = new.where(F.col("filename") == file).select("line")
+                    own.write.mode("overwrite").text(self.path(file), compression)
+                else:
+                    incoming.publish(folder, self.path(file))
         return list(folders)
 
 
 @contextmanager
-def extracted(archived: DataFrame, *, gzip: bool = False) -> Iterator[Landing]:
+def extracted(
+    archived: DataFrame, *, gzip: bool = False, ordered: bool = False
+) -> Iterator[Landing]:
     """A new landing folder that holds some archived files for the length of a block."""
     with Scratch(archived.sparkSession) as scratch:
         landing = Landing(archived.sparkSession, scratch.path)
-        landing.unpack(archived, gzip=gzip)
+        landing.unpack(archived, gzip=gzip, ordered=ordered)
         yield landing
 
 
@@ -151,4 +181,9 @@ def landed_name(path: Column) -> Column:
 
 def _named_lines(text: DataFrame) -> DataFrame:
     name = landed_name(F.col("_metadata.file_path"))
-    return text.select(name.alias("filename"), F.col("value").alias("line"))
+    return text.select(name.alias("filename"), F.expr(LINE).alias("line"))
+
+
+def _checksums(lines: DataFrame) -> dict[str, Decimal]:
+    """One number for each monthly file."""
+    return dict(lines.groupBy("filename").agg(checksum(["line"])).collect())

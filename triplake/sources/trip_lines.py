@@ -45,6 +45,17 @@ def readable_trips(lines: DataFrame, feed: Feed, types: Types) -> DataFrame:
     return parsed.where(F.col("kind").isin(GOOD, LONG)).select(*feed.columns)
 
 
+def readable_trips_sql(lines: str, feed: Feed, types: Types) -> str:
+    """:func:`readable_trips` as the SQL text that a lasting view needs, over a relation's name."""
+    typed = ", ".join(
+        f"CAST(nullif(fields[{place}], '') AS {types[field.kind].simpleString()}) AS {field.name}"
+        for place, field in enumerate(feed.fields)
+    )
+    readable = rf"line RLIKE r'\A{csv_forms.fitting_fields(feed.fields)}(?:,|\z)'"
+    fields = f"split(line, ',', {len(feed.fields) + 1}) AS fields"
+    return f"SELECT {typed} FROM (SELECT {fields} FROM {lines} WHERE {readable})"
+
+
 def with_reason(rejected: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Say why each long or bad line is so: ``reason``, and ``bad_field`` for a bad value."""
     values = F.col("_values")

@@ -5,10 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triplake.session import is_single_process
 from triplake.storage import files
@@ -91,34 +89,33 @@ class DatabaseTable:
 
     def count(self) -> int:
         """The number of rows, counted inside the database."""
-        return int(self._select(f"(SELECT COUNT(*) AS n FROM {self.name}) counted").first()[0])
+        return int(self.summarize("COUNT(*) AS n").first()[0])
+
+    def summarize(self, columns: str, group_by: str | None = None) -> DataFrame:
+        """Let the database aggregate the table, so that only the result crosses the connection."""
+        grouping = f" GROUP BY {group_by}" if group_by else ""
+        return self._select(f"(SELECT {columns} FROM {self.name}{grouping}) summary")
+
+    def quoted(self, column: str) -> str:
+        """A column's name as this database needs it in SQL text."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.connection.url)
+        return dialect.quoteIdentifier(column)
 
     def read(self) -> DataFrame:
         """The table's rows over a single connection, which is enough for a dimension."""
         return self._select(self.name)
 
-    def read_in_ranges(self, time: str, like: DataFrame) -> DataFrame:
-        """The table's rows over all connections at once, each taking a range of a time column.
-
-        The ranges are cut at that column's quantiles in ``like``. Equally long ranges would
-        leave nearly all rows to one connection as soon as a few are dated decades off.
-        """
-        ways = self.connection.max_connections
-        quantiles = F.percentile_approx(time, [way / ways for way in range(ways)], 100 * ways)
-        cuts = like.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
-        if len(cuts) < 2:
-            return self.read()
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.connection.url)
-        column = dialect.quoteIdentifier(time)
-        before = [f"{column} < {{ts '{cut}'}}" for cut in cuts[1:]]
-        between = [f"NOT ({low}) AND {high}" for low, high in pairwise(before)]
-        ranges = [f"{before[0]} OR {column} IS NULL", *between, f"NOT ({before[-1]})"]
-        return self._select(self.name, ranges)
+    def read_in_ranges(self, serial: str) -> DataFrame:
+        """The table's rows over all connections at once, each taking a range of a row number."""
+        column = self.quoted(serial)
+        lowest, highest = self.summarize(f"MIN({column}) AS low, MAX({column}) AS high").first()
+        bounds = (lowest or 0, (highest or 0) + 1)
+        return self._select(self.name, serial, *bounds, self.connection.max_connections)
 
-    def _select(self, source: str, ranges: list[str] | None = None) -> DataFrame:
+    def _select(self, source: str, *ranges: str | int) -> DataFrame:
         reader = self.spark.read.options(fetchsize=self.batch_size, preferTimestampNTZ=True)
         properties = dict(self.connection.properties)
-        return reader.jdbc(self.connection.url, source, predicates=ranges, properties=properties)
+        return reader.jdbc(self.connection.url, source, *ranges, properties=properties)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         limits = {"batchsize": self.batch_size, "numPartitions": self.connection.max_connections}

@@ -35,6 +35,12 @@ def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]
     )
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, so that it means the same in any session."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, located = _locate(spark, path)

@@ -53,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint: lighter than :func:`materialize` for the state of an iteration."""
+    """A reliable checkpoint, which unlike :func:`materialize` keeps every row in its partition."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

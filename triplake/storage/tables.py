@@ -8,9 +8,10 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,8 @@ from triplake.storage.scratch import Scratch
 
 # Names are written into SQL text and paths, so only plain ones are taken.
 _PLAIN_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
+# Marks a version's folder as complete, for a session whose catalog does not know the table.
+_PUBLISHED = ".published"
 
 
 def plain_name(name: str) -> str:
@@ -116,27 +119,58 @@ class Table:
         self.recover()
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table from ``rows``, discarding any earlier rows and definition."""
-        writer = self._arranged(rows).write.format("parquet").mode("overwrite")
-        if self.layout:
-            writer = writer.partitionBy(self.layout.column)
-        with wide_rows(self.spark), many_files(self.spark):
-            writer.saveAsTable(
-                self.name, path=self._default_folder(), partitionOverwriteMode="static"
-            )
+        """Create the table from ``rows``, in place of any earlier rows and definition.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching their columns to the table's by name."""
-        self._write(rows, "append", own_attempt())
+        The rows go to a new folder, and only then does the name move there. So a failed replace
+        leaves the old table as it was, and ``rows`` may be read from it. Its files stay for the
+        queries that are still reading them; see :meth:`superseded_folders`.
+        """
+        first_folder = self._first_folder()
+        if not (self.exists() or self._versions() or files.exists(self.spark, first_folder)):
+            self._save(rows, self.name, first_folder)
+            return
+
+        number = 1 + max((int(name.partition("-")[0]) for name in self._versions()), default=0)
+        version = files.OwnPath(self.spark, self.side_folder("versions"), f"{number:09d}")
+        incoming, outgoing = (f"{self.name}_{role}_{version.name[-8:]}" for role in ("new", "old"))
+        try:
+            self._save(rows, incoming, version.path)
+            if self.exists():
+                self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {outgoing}")
+            self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {self.name}")
+        except Exception:
+            if self.spark.catalog.tableExists(outgoing):
+                self.spark.sql(f"ALTER TABLE {outgoing} RENAME TO {self.name}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+            version.discard()
+            raise
+        files.touch(self.spark, f"{version.path}{_PUBLISHED}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {outgoing}")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of the table's earlier versions, for a retention job to remove."""
+        return [folder for folder in self._folders()[:-1] if files.exists(self.spark, folder)]
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows where they lie. For a table whose old rows nobody would miss."""
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
+
+    def append(self, rows: DataFrame, *figures: Column) -> dict[str, Any]:
+        """Add rows, matching their columns to the table's by name.
+
+        Returns the named aggregates in ``figures``, measured by the tasks that write, so that the
+        rows are computed only once. Without any row, the result may be empty.
+        """
+        return self._write(rows, "append", own_attempt(), *figures)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
-    def clear_partition(self, value: str) -> None:
-        """Empty one partition."""
+    def clear_partition(self, value: object) -> None:
+        """Empty one partition; ``None`` is the partition of nulls."""
         schema = self._stored().drop(self.layout.column).schema
-        partition = f"{self.layout.column} = {sql_string(value)}"
+        partition = f"{self.layout.column} = {'NULL' if value is None else sql_string(str(value))}"
         self.spark.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{empty}}",
             empty=literal_rows(self.spark, [], schema),
@@ -144,13 +178,13 @@ class Table:
 
     def truncate(self) -> None:
         """Remove every row and keep the columns. ``TRUNCATE`` refuses a table with a location."""
-        self.replace(literal_rows(self.spark, [], self.schema))
+        self.overwrite(literal_rows(self.spark, [], self.schema))
 
     def recover(self) -> None:
         """Bring the catalog's list of partitions, and this session's, in line with the files."""
         if self.layout:
             with many_files(self.spark):
-                self.spark.catalog.recoverPartitions(self.name)
+                self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
     def partitions(self) -> list[str]:
@@ -195,7 +229,7 @@ class Table:
         return self._listed(self.read_partitions(row[0] for row in touched))
 
     def _create(self, schema: StructType) -> None:
-        folder, partitioning = self._default_folder(), ""
+        folder, partitioning = self._folders()[-1], ""
         if self.layout:
             found = files.entries(self.spark, folder, "*=*")
             if any(not entry.name.startswith(f"{self.layout.column}=") for entry in found):
@@ -209,13 +243,18 @@ class Table:
             f"USING parquet {partitioning} LOCATION {sql_string(folder)}"
         )
 
-    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, options: dict[str, str], *figures: Column
+    ) -> dict[str, Any]:
         """Write to the table's folder and then tell the catalog; ``insertInto`` has no options."""
-        stored = self._stored().schema
-        writer = self._arranged(rows).select(stored.names).to(stored).write.options(**options)
+        stored, arranged, measured = self._stored().schema, self._arranged(rows), Observation()
+        if figures:
+            arranged = arranged.observe(measured, *figures)
+        writer = arranged.select(stored.names).to(stored).write.options(**options)
         with wide_rows(self.spark), many_files(self.spark):
             writer.parquet(self._folder(), mode, self.layout.column if self.layout else None)
         self.recover()
+        return measured.get if figures else {}
 
     def _stored(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -233,9 +272,23 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return self.layout.arrange(rows) if self.layout else rows
 
-    def _default_folder(self) -> str:
+    def _save(self, rows: DataFrame, name: str, folder: str) -> None:
+        partitions = self.layout.column if self.layout else None
+        with wide_rows(rows.sparkSession), many_files(rows.sparkSession):
+            self._arranged(rows).write.saveAsTable(name, "parquet", None, partitions, path=folder)
+
+    def _first_folder(self) -> str:
         return f"{namespace_folder(self.spark, self.namespace)}/{self.short_name}"
 
+    def _versions(self) -> list[str]:
+        markers = files.entries(self.spark, self.side_folder("versions"), f"*{_PUBLISHED}")
+        return [marker.name.removesuffix(_PUBLISHED) for marker in markers]
+
+    def _folders(self) -> list[str]:
+        """Where the table's rows have lain, the present folder last."""
+        versions = self.side_folder("versions")
+        return [self._first_folder(), *(f"{versions}/{name}" for name in self._versions())]
+
     def _folder(self) -> str:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()
         return json.loads(described[0])["location"]

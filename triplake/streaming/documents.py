@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.merge import upsert
+from triplake.operators.joins import lookup
 from triplake.plans.responses.products import price_statistics
 from triplake.plans.responses.registry import latest_pull_counts
-from triplake.plans.retrieval.embedders import Embedder, word_counts
+from triplake.plans.retrieval.embedders import WORD_COUNTS, Embedder
 from triplake.plans.retrieval.store import current_notes
 from triplake.storage.layouts import ByHash
-from triplake.storage.lease import sole_writer
 from triplake.storage.scratch import Scratch
 from triplake.storage.tables import Table
-from triplake.streaming.running import Running, keep_current, seen_from, start
+from triplake.streaming.batch_log import BatchLog
+from triplake.streaming.running import Running, keep_current, start
+
+_LATEST_FETCHES = """
+SELECT * EXCEPT (batch_id) FROM {entries}
+WHERE note_id IN (SELECT max_by(note_id, (fetched_at, note_id)) FROM {entries} GROUP BY url)
+"""
 
 
 def keep_brand_prices(pages: DataFrame, result: str, every: str | None = None) -> Running:
@@ -30,24 +35,24 @@ def keep_latest_pull_counts(responses: DataFrame, result: str, every: str | None
 
 
 def keep_note_store(
-    notes: DataFrame, store: str, embedder: Embedder = word_counts, every: str | None = None
+    notes: DataFrame, store: str, embedder: Embedder = WORD_COUNTS, every: str | None = None
 ) -> Running:
     """Keep the latest fetch of each url, with its text and vector, in the embedding store.
 
-    The store itself is the memory: an older fetch that arrives late loses against the stored one.
+    A batch adds only its fetches that are newer than the stored ones. It tells those by url, time
+    and id alone, so a fetch that arrives late is never embedded, and no stored vector is read.
     """
-
-    def embedded(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("vector", embedder(F.col("text")))
-
-    def latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return current_notes(stored.unionByName(changes))
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        target = seen_from(batch, table)
-        with sole_writer(target), Scratch(target.spark) as scratch:
-            upsert(target, scratch.keep(embedded(current_notes(batch))), latest)
-
-    table = Table(notes.sparkSession, store, ByHash("url"))
-    table.create_if_absent(embedded(notes).schema)
-    return start(notes, [table], write_batch, every=every)
+    fetch = F.struct("fetched_at", "note_id")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            arrived = scratch.keep(current_notes(batch))
+            known = lookup(log.before(batch, batch_id), arrived.select("url"), "url", "left_semi")
+            latest = scratch.keep(known.groupBy("url").agg(F.max(fetch).alias("_latest")))
+            is_newer = F.isnull("_latest") | (fetch > F.col("_latest"))
+            newer = lookup(arrived, latest, "url").where(is_newer)
+            log.add(newer.select(*batch.columns, embedder(F.col("text"))), batch_id)
+
+    log = BatchLog(Table(notes.sparkSession, store), _LATEST_FETCHES)
+    log.create(notes.select("*", embedder(F.col("text"))).schema)
+    return start(notes, [log.result, log.entries], write_batch, every=every)

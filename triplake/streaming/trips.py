@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triplake.feeds import Feed
 from triplake.functions.money import money_sum
+from triplake.operators.joins import lookup
 from triplake.plans.quality.trip_checks import ACCEPTED, with_location_verdict
 from triplake.plans.reports.routes import with_zone
 from triplake.sources.literals import literal_rows
@@ -14,8 +15,11 @@ from triplake.storage.layouts import ByColumn, ByPeriod
 from triplake.storage.lease import sole_writer
 from triplake.storage.scratch import Scratch
 from triplake.storage.tables import Table
+from triplake.streaming.batch_log import BatchLog, stamped
 from triplake.streaming.running import Running, keep_current, seen_from, start
 
+_SUMMED_COUNTS = "SELECT day, vendorid, sum(trip_count) AS trip_count FROM {entries} GROUP BY ALL"
+
 
 def keep_daily_zone_revenue(
     trips: DataFrame, zones: DataFrame, feed: Feed, result: str, every: str | None = None
@@ -48,9 +52,8 @@ def route_by_location(
     tables = [Table(trips.sparkSession, name, by_batch) for name in (accepted, quarantine)]
 
     def split(rows: DataFrame, batch_id: int) -> list[DataFrame]:
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        passed = F.col("verdict") == ACCEPTED
-        return [stamped.where(passed).drop("verdict"), stamped.where(~passed)]
+        rows, passed = stamped(rows, batch_id), F.col("verdict") == ACCEPTED
+        return [rows.where(passed).drop("verdict"), rows.where(~passed)]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         for table, rows in zip(tables, split(batch, batch_id), strict=True):
@@ -75,28 +78,32 @@ def keep_distinct_daily_trips(
     """Keep the number of distinct trips per dropoff day and vendor current in the table ``result``.
 
     Trips must be remembered for ever, which would make a state store as large as the feed. They
-    are kept in the table ``<result>_seen`` instead, where a batch opens only the months that it
-    touches. Those months are then counted afresh, so a replay changes nothing.
+    are kept in the table ``<result>_seen`` instead, where a batch opens only the days that it
+    touches. Each batch then logs the counts of its own new trips, and recounts nothing.
     """
     spark, identities = trips.sparkSession, trips.select(*feed.identity)
+    trip = F.struct(*feed.identity).alias("trip")
 
     def counts(distinct: DataFrame) -> DataFrame:
         per_day = distinct.groupBy(F.to_date(feed.dropoff).alias("day"), "vendorid")
         return per_day.agg(F.count("*").alias("trip_count"))
 
-    table = Table(spark, result, ByPeriod("dropoff_month", "day", "month"))
-    memory = table.companion("seen", ByPeriod("dropoff_month", feed.dropoff, "month"))
-    memory.create_if_absent(identities.schema)
-    table.create_if_absent(counts(literal_rows(spark, [], identities.schema)).schema)
+    log = BatchLog(Table(spark, result), _SUMMED_COUNTS)
+    log.create(counts(literal_rows(spark, [], identities.schema)).schema)
+    memory = log.result.companion("seen", ByPeriod("dropoff_day", feed.dropoff))
+    memory.create_if_absent(stamped(identities, 0).schema)
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         seen = seen_from(batch, memory)
         with sole_writer(seen), Scratch(seen.spark) as scratch:
             seen.recover()
             arrived = scratch.keep(batch.distinct())
-            known = seen.read_partitions_of(arrived)
-            same_trip = [arrived[name].eqNullSafe(known[name]) for name in feed.identity]
-            seen.append(arrived.join(known, same_trip, "left_anti"))
-            seen_from(batch, table).replace_partitions(counts(seen.read_partitions_of(arrived)))
-
-    return start(identities, [table, memory], write_batch, every=every)
+            stored = seen.read_partitions_of(arrived).select(trip, "batch_id")
+            known = scratch.keep(lookup(stored, arrived.select(trip), "trip", "left_semi"))
+            first_seen = lookup(arrived.select(trip), known, "trip").select("trip.*", "batch_id")
+            seen.append(stamped(first_seen.where("batch_id IS NULL"), batch_id))
+            # On a replay, the batch's own trips are in the memory already, and still count.
+            own = F.coalesce("batch_id", F.lit(batch_id)) == batch_id
+            log.add(counts(first_seen.where(own)), batch_id)
+
+    return start(identities, [log.result, log.entries, memory], write_batch, every=every)
