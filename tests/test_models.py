@@ -124,6 +124,17 @@ def test_neither_stray_rows_nor_a_flood_of_repeats_set_the_level(spark):
     assert sum(row.forecast_trips for row in rows) < 1.5 * 50 * 30
 
 
+def test_a_trip_of_last_year_still_moves_the_forecast(spark):
+    def expected(trips):
+        rows = demand.forecast(trip_rows(spark, trips), zones, YELLOW, Month(2024, 6))
+        return rows.where("locationid = 7").agg(F.sum("forecast_trips")).first()[0]
+
+    zones = literal_rows(spark, [(7,), (142,)], "locationid bigint")
+    trips = [trip(pickup=datetime(2024, 5, 31) - timedelta(days=back)) for back in range(400)]
+    assert expected(trips) == 0
+    assert expected([*trips, trip(pickup=datetime(2023, 9, 1), pulocationid=7)]) > 0.001
+
+
 def test_nothing_is_learnt_from_the_predicted_month(spark, small_data, tmp_path):
     trips = read_trips(spark, small_data, YELLOW)
     later = trips.where(F.to_date(YELLOW.pickup) >= "2024-06-01")

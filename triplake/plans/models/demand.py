@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.feeds import Feed
-from triplake.functions.times import on_days
 from triplake.months import Month
+from triplake.operators.joins import lookup
 from triplake.plans.reports.routes import with_zone
 from triplake.storage.scratch import cut_lineage, materialize
 
@@ -23,12 +23,13 @@ _PROFILE_PARTITIONS = 4
 _SEEDS = range(20)
 _MAX_STEPS = 500
 
-# A forecast looks this many weeks back, each week counting this much less than the next.
-_HISTORY_WEEKS = 20
+# Each week counts this much less than the next.
 _WEEKLY_DECAY = 0.9
-# A day counts for at most this many of the zone's median days, so a flood of resent rows
-# does not set its level.
-_HIGHEST_PEAK = 5
+# A day is half believed at this many of the zone's usual days, and a week at this share of the
+# city's usual week. So neither a flood of resent rows nor the stray rows from before the feed
+# began set a level, although every day counts for something.
+_DOUBTFUL_PEAK = 5
+_DOUBTFUL_WEEK = 0.25
 # The weighted trips at which a zone's own weekly pattern counts as much as the city's.
 _PATTERN_EVIDENCE = 2000.0
 
@@ -78,21 +79,13 @@ def forecast(trips: DataFrame, zones: DataFrame, feed: Feed, month: Month) -> Da
     takes that share from the whole city, a busy one from its own weeks.
     """
     first, last = month.days
-    start = first - timedelta(weeks=_HISTORY_WEEKS)
     counted = (
-        trips.where(on_days(feed.pickup, start, last))
+        trips.where(F.to_date(feed.pickup) <= F.lit(last))
         .groupBy(F.col("pulocationid").alias("locationid"), F.to_date(feed.pickup).alias("day"))
         .agg(F.count("*").alias("actual_trips"))
     )
     daily = materialize(counted)
-    weeks_ago = F.floor((F.datediff(F.lit(first), "day") - 1) / 7).cast("int")
-    usual = F.median("actual_trips").over(Window.partitionBy("locationid"))
-    history = daily.where(F.col("day") < F.lit(first)).select(
-        "locationid",
-        weeks_ago.alias("weeks_ago"),
-        F.weekday("day").alias("weekday"),
-        F.least("actual_trips", _HIGHEST_PEAK * usual).alias("trips"),
-    )
+    history = _believed(daily.where(F.col("day") < F.lit(first)), first)
     calendar = zones.select(
         "locationid", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
     )
@@ -105,25 +98,50 @@ def forecast(trips: DataFrame, zones: DataFrame, feed: Feed, month: Month) -> Da
     )
 
 
+def _believed(days: DataFrame, first: date) -> DataFrame:
+    """Each zone's past days, their ``trips`` drawn to its usual day the more they exceed it."""
+    weeks_ago = F.floor((F.datediff(F.lit(first), "day") - 1) / 7)
+    recency, zone = F.pow(_WEEKLY_DECAY, weeks_ago), Window.partitionBy("locationid")
+    logs, weights = F.sum(recency * F.log("actual_trips")).over(zone), F.sum(recency).over(zone)
+    usual, count = F.exp(F.try_divide(logs, weights)), F.col("actual_trips")
+    trips = usual + (count - usual) * _belief(count / (_DOUBTFUL_PEAK * usual))
+    return days.select(
+        "locationid",
+        weeks_ago.alias("weeks_ago"),
+        F.weekday("day").alias("weekday"),
+        F.coalesce(trips, count).alias("trips"),
+    )
+
+
+def _belief(doubt: Column) -> Column:
+    """A smooth step from 1 down to nearly 0, which is a half where ``doubt`` is 1."""
+    return 1 / (1 + F.pow(doubt, 4))
+
+
 def _expected_week(history: DataFrame) -> DataFrame:
-    """Per zone, the trips to expect ``by_weekday``, from its ``trips`` on past days."""
-    # The city's trips on each day of the history: 140 numbers at most.
-    city = history.groupBy("weeks_ago", "weekday").agg(F.sum("trips").alias("trips"))
-    days = city.collect()
-    volumes = [sum(d.trips for d in days if d.weeks_ago == week) for week in range(_HISTORY_WEEKS)]
-    # Weeks before the feed began hold a few stray rows, which must not pull the level down.
-    weights = [
-        _WEEKLY_DECAY**week if volume > max(volumes) / 4 or week == 0 else 0.0
-        for week, volume in enumerate(volumes)
-    ]
-    pattern = [sum(d.trips for d in days if d.weekday == weekday) + 1 for weekday in _WEEKDAYS]
-
-    weighted = F.col("trips") * F.get(F.lit(weights), "weeks_ago")
+    """Per zone, the trips to expect ``by_weekday``, from its ``trips`` on all past days."""
+
+    def on(weekday: int, amount: Column) -> Column:
+        return F.sum(F.when(F.col("weekday") == weekday, amount).otherwise(0.0))
+
+    by_weekday = F.array(*(on(weekday, F.col("trips")) for weekday in _WEEKDAYS)).alias("days")
+    city = history.groupBy("weeks_ago").agg(F.sum("trips").alias("volume"), by_weekday)
+    weeks = materialize(city)
+    recency, volume = F.pow(_WEEKLY_DECAY, "weeks_ago"), F.col("volume")
+    # The size of the week that a recent trip typically fell in, which stray weeks hardly move.
+    usual = weeks.agg(F.try_divide(F.sum(recency * volume**2), F.sum(recency * volume))).first()[0]
+    weight = recency * _belief(_DOUBTFUL_WEEK * (usual or 0) / volume)
+    weighted_days = (F.sum(weight * F.col("days")[weekday]) for weekday in _WEEKDAYS)
+    all_weights, *days = weeks.agg(F.sum(weight), *weighted_days).first()
+    pattern = [(trips or 0) + 1 for trips in days]
+
+    weighted = F.col("trips") * F.col("weight")
     total = F.sum(weighted)
 
     def expected(weekday: int) -> Column:
-        own = F.sum(F.when(F.col("weekday") == weekday, weighted).otherwise(0.0))
         prior = _PATTERN_EVIDENCE * pattern[weekday] / sum(pattern)
-        return total / sum(weights) * (own + prior) / (total + _PATTERN_EVIDENCE)
+        share = (on(weekday, weighted) + prior) / (total + _PATTERN_EVIDENCE)
+        return total / (all_weights or 1) * share
 
-    return history.groupBy("locationid").agg(F.array(*map(expected, _WEEKDAYS)).alias("by_weekday"))
+    weighed = lookup(history, weeks.select("weeks_ago", weight.alias("weight")), "weeks_ago")
+    return weighed.groupBy("locationid").agg(F.array(*map(expected, _WEEKDAYS)).alias("by_weekday"))

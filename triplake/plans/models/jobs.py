@@ -34,11 +34,19 @@ def trip_duration_model(
 
 
 def tip_model(
-    spark: SparkSession, data_dir: str, *, feed: Feed = YELLOW, month: Month = PREDICTED_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: Feed = YELLOW,
+    month: Month = PREDICTED_MONTH,
+    zone_trips: int = 100,
 ) -> DataFrame:
-    """The recorded and the predicted tip of every card or cash trip from a month on."""
+    """The recorded and the predicted tip of every card or cash trip from a month on.
+
+    A pickup zone with fewer than ``zone_trips`` earlier card payments uses the overall rate.
+    """
     paid, earlier = tippable_trips(read_trips(spark, data_dir, feed), feed), _before(feed, month)
-    predicted = TipModel.fit(paid.where(earlier), feed).predict(paid.where(~earlier))
+    predicted = TipModel.fit(paid.where(earlier), feed, zone_trips).predict(paid.where(~earlier))
     return predicted.select(
         feed.pickup, *LOCATIONS, "payment_type", "fare_amount", "tip_amount", "predicted_tip"
     )

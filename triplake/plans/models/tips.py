@@ -12,10 +12,8 @@ from triplake.operators.joins import lookup
 from triplake.operators.medians import lower_median
 from triplake.storage.scratch import materialize
 
-# A pickup zone gets a rate of its own from this many trips on.
-_ENOUGH_TRIPS = 100
-# Rates are counted in steps of a thousandth, and all above ten times the bill as one.
-_STEPS, _HIGHEST_RATE = 1000, 10
+# Rates are counted in steps of a thousandth.
+_STEPS = 1000
 
 
 def tippable_trips(trips: DataFrame, feed: Feed) -> DataFrame:
@@ -41,9 +39,12 @@ class TipModel:
     zone_rates: DataFrame
 
     @classmethod
-    def fit(cls, tippable: DataFrame, feed: Feed) -> TipModel:
-        """Learn, in one scan, from the card payments among :func:`tippable_trips`."""
-        rate = F.least(F.col("tip_amount") / _bill(feed), F.lit(_HIGHEST_RATE))
+    def fit(cls, tippable: DataFrame, feed: Feed, zone_trips: int = 100) -> TipModel:
+        """Learn, in one scan, from the card payments among :func:`tippable_trips`.
+
+        A pickup zone gets a rate of its own from ``zone_trips`` such payments on.
+        """
+        rate = F.col("tip_amount") / _bill(feed)
         counted = (
             tippable.where(F.col("payment_type") == CARD)
             .select("pulocationid", (F.rint(rate * _STEPS) / _STEPS).alias("rate"))
@@ -52,7 +53,7 @@ class TipModel:
         )
         medians = materialize(lower_median(counted, ["overall", "pulocationid"], "rate"))
         overall = medians.where("overall").first()
-        zones = medians.where(~F.col("overall") & (F.col("count") >= _ENOUGH_TRIPS))
+        zones = medians.where(~F.col("overall") & (F.col("count") >= zone_trips))
         zone_rates = zones.select("pulocationid", F.col("median").alias("zone_rate"))
         return cls(feed, overall.median if overall else 0.0, zone_rates)
 
