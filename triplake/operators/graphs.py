@@ -1,7 +1,7 @@
 """Iterative work on a directed graph, given as ``source``, ``target`` and ``weight`` rows.
 
-Each pair of nodes has one edge at most. A step is a join and an aggregation. Lineage is cut with
-reliable checkpoints, and whether to go on is measured in the job that writes one.
+Each pair of nodes has one edge at most. A step is a join and an aggregation. Its state goes to
+shared scratch space, which is freed at the end, and whether to go on is measured in that write.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from triplake.operators.joins import lookup
-from triplake.session import scoped_settings
-from triplake.storage.scratch import Scratch, cut_lineage
+from triplake.session import own_session
+from triplake.storage.scratch import Scratch, materialize
 
 _EDGES_PER_TASK = 1_000_000
 _FEWEST_TASKS = 4
@@ -30,22 +30,23 @@ def pagerank(
     Jumps are uniform, so they only scale the scores. A step can therefore hand each node one unit
     of them, and needs no total over all nodes; the scale is put right at each checkpoint.
     """
-    moves, measured = _checkpoint_measuring(
-        _transitions(nodes, edges),
-        moves=F.count("*"),
-        nodes=F.count("dead_end"),
-        dead_ends=F.count_if("dead_end"),
-    )
-    size = measured.get("nodes", 0)
-    if not size:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    scores = moves.where(F.isnotnull("dead_end")).select("node", F.lit(1 / size).alias("score"))
-    stranded = measured["dead_ends"] / size
+    spark = nodes.sparkSession
+    with Scratch(spark) as scratch:
+        moves = scratch.keep(_transitions(nodes, edges))
+        edge_count, size, dead_ends = moves.selectExpr(
+            "count(*)", "count(dead_end)", "count_if(dead_end)"
+        ).first()
+        if not size:
+            return nodes.select("node", F.lit(0.0).alias("score"))
+        session = own_session(spark, _same_plan_each_step(edge_count))
+        moves = session.read.schema(moves.schema).parquet(scratch.path, recursiveFileLookup=True)
+        scores = moves.where(F.isnotnull("dead_end")).select("node", F.lit(1 / size).alias("score"))
+        stranded = dead_ends / size
 
-    with scoped_settings(nodes.sparkSession, _same_plan_each_step(measured["moves"])):
         for _ in range(_MAX_CHECKPOINTS):
             jump = (1 - damping + damping * stranded) / size
-            walked, measured = _checkpoint_measuring(
+            walked, measured = _keep_measuring(
+                scratch,
                 _walk(scores.withColumn("score", F.col("score") / jump), moves, damping),
                 moved=F.sum(F.abs(F.col("score") - F.col("before"))),
                 total=F.sum("score"),
@@ -54,7 +55,9 @@ def pagerank(
             scores = walked.select("node", (F.col("score") / measured["total"]).alias("score"))
             stranded = measured["stranded"] / measured["total"]
             if measured["moved"] < tolerance * measured["total"]:
-                return scores
+                result = Scratch(spark).path
+                scores.write.parquet(result)
+                return spark.read.schema(scores.schema).parquet(result)
     raise RuntimeError(f"PageRank did not converge with a damping of {damping}")
 
 
@@ -75,16 +78,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         paths = costs.where(F.col("source") != F.col("target")).withColumn("improved", F.lit(True))
         improving = True
         while improving:
-            paths, measured = _checkpoint_measuring(
-                _extend_paths(paths, onward), improved=F.count_if("improved")
+            paths, measured = _keep_measuring(
+                scratch, _extend_paths(paths, onward), improved=F.count_if("improved")
             )
             improving = measured.get("improved", 0) > 0
-    return paths.select(
-        "source",
-        "target",
-        F.call_function("div", "cost", F.lit(base)).alias("weight"),
-        (F.col("cost") % base).cast("int").alias("legs"),
-    )
+        weight = F.call_function("div", "cost", F.lit(base)).alias("weight")
+        legs = (F.col("cost") % base).cast("int").alias("legs")
+        return materialize(paths.select("source", "target", weight, legs))
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -150,7 +150,9 @@ def _extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, float]]:
+def _keep_measuring(
+    scratch: Scratch, rows: DataFrame, **figures: Column
+) -> tuple[DataFrame, dict[str, float]]:
     measured = Observation()
     named = (figure.alias(name) for name, figure in figures.items())
-    return cut_lineage(rows.observe(measured, *named)), measured.get
+    return scratch.keep(rows.observe(measured, *named)), measured.get
