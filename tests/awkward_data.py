@@ -97,6 +97,8 @@ def write(folder: Path, seed: int) -> str:
     }
     for name, (columns, rows) in tables.items():
         _table(folder, name, columns, rng.sample(rows, len(rows)))
+    first = pq.read_table(folder / "yellow_csv_lines.parquet").to_pylist()
+    _table(folder, "yellow_redelivered_lines", "line_id filename line", _redelivered(rng, first))
     return str(folder)
 
 
@@ -158,6 +160,18 @@ def _csv_lines(rng: random.Random, feed: Feed) -> list[tuple]:
     return rng.sample(rows, len(rows))
 
 
+def _redelivered(rng: random.Random, first: list[dict]) -> list[tuple]:
+    again = []
+    for row in first:
+        name, text = row["filename"], row["line"]
+        corrected, respelled = text.replace(",2.0,", ",3.0,"), text.replace(",8.0,", ",8.00,")
+        versions = rng.choice([[text]] * 4 + [[], [text, text], [corrected], [respelled]])
+        again += [(name, version) for version in versions if "2019-07" not in name]
+        new_trip = rng.choice([f"9{text}", text])
+        again += [(YELLOW.file_name(month, "csv.gz"), new_trip) for month in ("2020-12", "2021-05")]
+    return _numbered(again)
+
+
 def _fetched(rng: random.Random) -> datetime:
     return datetime(2025, 3, 9, rng.choice([1, 2, 3]), 30)
 

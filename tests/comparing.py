@@ -12,6 +12,7 @@ _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR[]": "array<string>",
     "BIGINT[]": "array<bigint>",
     "INTEGER[]": "array<int>",
 }

@@ -74,3 +74,13 @@ def test_the_exit_status_reports_refused_and_missing_files(spark, small_data, la
     assert status(f"audit --feeds yellow --first 2021-01 --last 2021-02 {strict}") == 0
     assert status(f"audit --first 2021-01 --last 2021-01 {strict}") == 1
     assert status(f"land --data-dir {small_data} --first 2024-06 --last 2024-07") == 1
+
+
+def test_a_month_is_loaded_corrected_and_compacted(spark, landing, namespace):
+    month = f"--landing {landing.folder} --year 2021 --month 1"
+    for tip, command in ((1, f"load {month}"), (5, f"reload {month}"), (9, "compact")):
+        land(landing, "2021-01", line(tip_amount=tip))
+        assert main([*command.split(), "--namespace", namespace], spark) == 0
+    assert main(["external", "--landing", landing.folder, "--namespace", namespace], spark) == 0
+    tables = (spark.table(f"{namespace}.yellow_tripdata{end}") for end in ("", "_2021_01_ext"))
+    assert [table.select("tip_amount").collect() for table in tables] == [[(5,)], [(9,)]]

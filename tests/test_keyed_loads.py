@@ -5,13 +5,15 @@ The faulty lines are made up.
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.made_up import Stopped, land, line
 from triplake.feeds import GREEN, YELLOW
 from triplake.months import Month
-from triplake.plans.loads import backfill, load_log
+from triplake.plans.loads import backfill, keyed, load_log, refresh
 from triplake.plans.loads.keyed import STRICT, WAREHOUSE, KeyedLoad, load_month
 from triplake.plans.loads.load_log import FileOutcome
 from triplake.storage.tables import Table
@@ -92,7 +94,7 @@ def test_rows_lie_under_their_own_day_and_match_across_days(spark, landing, targ
 def test_a_load_that_stopped_in_mid_commit(spark, landing, target, profile, monkeypatch):
     append = Table.append
 
-    def append_one_copy(self, rows):
+    def append_one_copy(self, rows, *_):
         if self.name != target:
             return append(self, rows)
         append(self, rows.where("vendorid = 1").limit(1))
@@ -112,6 +114,33 @@ def test_a_load_that_stopped_in_mid_commit(spark, landing, target, profile, monk
     assert_rows(stored(spark, target), [(JANUARY, "1")] * 3 + [(JANUARY, "2"), (FEBRUARY, "3")])
 
 
+def test_a_merge_joins_once(spark, landing, target, nothing_fits_a_broadcast, monkeypatch):
+    joined, unmatched_rows = spark.sparkContext.accumulator(0), keyed.unmatched_rows
+
+    def counting(names: pa.Array) -> pa.Array:
+        joined.add(len(names))
+        return names
+
+    def counted(*arguments):
+        filename = F.arrow_udf(counting, "string").asNondeterministic()("filename")
+        return unmatched_rows(*arguments).withColumn("filename", filename)
+
+    monkeypatch.setattr(keyed, "unmatched_rows", counted)
+    land(landing, "2021-01", *[A] * 1000, B)
+    land(landing, "2021-02", *[A] * 1000, C)
+    outcomes = KeyedLoad(spark, YELLOW, target).load_files(landing, landing.csv_files(YELLOW))
+    assert [outcome.rows_inserted for outcome in outcomes] == [1001, 1]
+    assert joined.value == 1002
+
+
+def test_only_a_line_feed_ends_a_line(spark, landing, namespace, target):
+    land(landing, "2021-01", line(store_and_fwd_flag="N\rY"), f"{B}\r")
+    assert load_month(landing, YELLOW, 2021, 1, target, STRICT).rows_inserted == 2
+    refreshed = Table(spark, f"{namespace}.refreshed")
+    refresh.ingest_month(landing, 2021, 1, refreshed)
+    assert_rows(refreshed.read().select("index", "store_and_fwd_flag"), [(0, "N\rY"), (1, "N")])
+
+
 def test_a_target_keeps_its_profile(spark, landing, target):
     land(landing, "2021-01", A)
     load_month(landing, YELLOW, 2021, 1, target, WAREHOUSE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.made_up import Stopped
-from triplake.operators.merge import replacing, unmatched_rows, upsert
+from triplake.operators.merge import replacing, surplus_rows, unmatched_rows, upsert
 from triplake.sources.literals import literal_rows
 from triplake.storage.layouts import ByColumn
 from triplake.storage.scratch import Scratch
@@ -33,6 +33,13 @@ def test_one_pass_equals_merging_turn_by_turn(spark):
     assert_rows(inserted, expected)
 
 
+def test_the_missing_copies_of_a_hot_row_are_made_by_many_tasks(spark):
+    rows = spark.range(30_003).selectExpr("if(id < 3, id, NULL) AS k")
+    missing = surplus_rows(rows, literal_rows(spark, [(None,), (1,), (1,), (7,)], "k long"))
+    assert_rows(missing.groupBy("k").count(), [(None, 29_999), (0, 1), (2, 1)])
+    assert max(n for _, n in missing.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+
+
 @pytest.fixture
 def table(spark, namespace):
     table = Table(spark, f"{namespace}.versions", ByColumn("part"))

@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,15 +57,43 @@ def test_a_model_sees_every_passage_of_a_long_text(spark):
     assert vectors == [pytest.approx([0.6, 0.8]), None, None, [0, 0]]
 
 
-def test_the_store_is_dropped_only_on_request(spark, namespace):
+def test_the_store_is_dropped_only_on_request_and_takes_no_note_twice(spark, namespace):
     table = Table(spark, f"{namespace}.store")
     store.ingest(notes(spark, "one"), table, drop=False)
-    store.ingest(notes(spark, "two"), table, drop=False)
-    assert_rows(table.read().select("text"), [("one",), ("two",)])
+    for _ in range(2):
+        store.ingest(notes(spark, "one", "two"), table, drop=False)
+        assert_rows(table.read().select("text"), [("one",), ("two",)])
     store.ingest(notes(spark, "three"), table)
     assert_rows(table.read().select("text"), [("three",)])
 
 
+def test_a_store_is_searched_with_its_own_model_and_left_unchanged(spark, awkward, namespace):
+    def letter_counts():
+        return lambda passages: [[text.count("a") + 1, text.count("b")] for text in passages]
+
+    options = {"load_model": letter_counts, "namespace": namespace}
+    stored = jobs.model_note_embeddings(spark, awkward, **options)
+    table = store.table_of(spark, namespace, model_embedder(letter_counts))
+    vectors, written = dict(stored.drop("url").collect()), table.read().inputFiles()
+    questions = read_table(spark, awkward, "questions")
+    prompts = dict(questions.select("question_id", "prompt").collect())
+
+    hits = jobs.model_note_search(spark, awkward, limit=1, **options).collect()
+    assert len(hits) == sum(bool((prompt or "").strip()) for prompt in prompts.values())
+    for hit in hits:
+        (asked,) = letter_counts()([prompts[hit.question_id]])
+        best = max(math.sumprod(asked, vector) for vector in vectors.values() if vector)
+        assert hit.score == pytest.approx(best / math.hypot(*asked))
+
+    own = jobs.grounded_prompts(spark, awkward, embedding=letter_counts, namespace=namespace)
+    nearest_notes = own.selectExpr("question_id", "get(note_ids, 0)").dropna()
+    assert_rows(nearest_notes, [(hit.question_id, hit.note_id) for hit in hits])
+    jobs.grounded_prompts(spark, awkward, namespace=namespace)
+    assert table.read().inputFiles() == written
+    with pytest.raises(ValueError, match="filled by letter_counts"):
+        store.search(table.read(), questions, 1)
+
+
 @pytest.mark.parametrize("query_block", [100, 4], ids=["one block", "tiles"])
 def test_nearest_equals_scoring_every_pair(spark, monkeypatch, query_block):
     def cosine(a, b):
@@ -90,32 +118,45 @@ def test_nearest_equals_scoring_every_pair(spark, monkeypatch, query_block):
         5,
         query_block,
     )
-    assert "Join" not in plan_of(hits)
+    assert not re.search("NestedLoop|Cartesian|SortMergeJoin", plan_of(hits))
     assert_rows(hits, expected)
 
 
-def test_the_index_finds_most_true_hits_and_can_be_used_again(spark, medium_data, namespace):
+def test_the_index_finds_most_true_hits_in_a_small_part_of_the_store(spark, large_data, namespace):
     truth = defaultdict(dict)
-    with duck(medium_data) as db:
+    with duck(large_data) as db:
         for question, note, score in db.sql(sql_spec("question_note_scores")).fetchall():
             truth[question][note] = score
     best = {question: sorted(scores.values())[-10:] for question, scores in truth.items()}
 
-    hits = jobs.retrieve_notes_approx(spark, medium_data, namespace=namespace).collect()
+    hits = jobs.retrieve_notes_approx(spark, large_data, probes=12, namespace=namespace).collect()
     assert len({hit[:2] for hit in hits}) == len(hits) <= 10 * len(best)
     assert all(score == pytest.approx(truth[question][note]) for question, note, score in hits)
     right = sum(score >= best[question][0] - 1e-6 for question, _, score in hits)
     assert right >= 0.9 * sum(map(len, best.values()))
 
-    index = NoteIndex(spark, f"{namespace}.note_index")
-    questions = read_table(spark, medium_data, "questions")
-    narrow = index.search(questions, limit=1).collect()
-    assert sum(hit.score >= best[hit.question_id][-1] - 1e-6 for hit in narrow) >= 0.8 * len(best)
+    index = NoteIndex(spark, f"{namespace}.note_embeddings_word_counts_index")
+    questions = read_table(spark, large_data, "questions")
+    sizes = Counter(row.cell for row in index.vectors.read().select("cell").collect())
+    for probing in index.probe(questions, probes=12).collect():
+        assert sum(sizes[cell] for cell in probing.cells) < sizes.total() / 3
+
+    written = sorted(index.vectors.read().inputFiles())
+    narrow = jobs.retrieve_notes_approx(spark, large_data, limit=1, namespace=namespace).collect()
+    assert sum(hit.score >= best[hit.question_id][-1] - 1e-6 for hit in narrow) >= 0.9 * len(best)
+    assert sorted(index.vectors.read().inputFiles()) == written
     one = index.search(questions.where(F.col("question_id") == min(best)), limit=1)
     opened = re.search(r"PartitionFilters: \[(.*)\]", plan_of(one))[1].count(",") + 1
     assert opened < len(index.vectors.partitions())
 
 
+def test_tiles_bring_a_query_only_to_its_own_cells(spark):
+    items = spark.range(90).selectExpr("id item_id", "array(1, id) vector", "int(id % 3) cell")
+    queries = spark.range(9).selectExpr("id query_id", "array(1, 0) vector", "array(int(id)) cells")
+    hits = nearest.nearest(items, queries, 1, query_block=2)
+    assert_rows(hits.select("query_id", "item_id"), [(0, 0), (1, 1), (2, 2)])
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["same"], ["same"] * 9])
 def test_an_index_over_next_to_nothing(spark, namespace, texts):
     table, index = Table(spark, f"{namespace}.store"), NoteIndex(spark, f"{namespace}.idx")
@@ -138,12 +179,12 @@ def test_the_callers_chat_model_gets_whole_prompts(spark, namespace):
     answers = Table(spark, f"{namespace}.answers")
     chat.answer(chat.assemble(questions, hits), load_model, answers, clients=2)
     assert_rows(
-        answers.read().drop("prompt"),
+        answers.read().drop("prompt", "model"),
         [(1, [9, 5], "2:S\n\nfirst\n\nsecond\n\nQ"), (2, [], "0:R"), (3, [], None)],
     )
 
 
-def test_only_grounded_answers_quote_the_notes(spark, small_data):
+def test_the_offline_model_quotes_the_notes(spark, small_data):
     texts = dict(read_table(spark, small_data, "release_notes").select("note_id", "text").collect())
     grounded = jobs.grounded_chat_answers(spark, small_data).collect()
     quoting = [row for row in grounded if row.answer not in (None, offline_models.NO_ANSWER)]
@@ -151,8 +192,22 @@ def test_only_grounded_answers_quote_the_notes(spark, small_data):
     for row in quoting:
         context = "".join(texts[note] for note in row.note_ids)
         assert all(sentence in context for sentence in row.answer.split("\n"))
-    plain = jobs.plain_chat_answers(spark, small_data).collect()
-    assert len(plain) == 100 and {row.answer for row in plain} == {None, offline_models.NO_ANSWER}
+
+
+@pytest.mark.parametrize("job", [jobs.plain_chat_answers, jobs.grounded_chat_answers])
+def test_the_chat_jobs_send_everything_to_the_callers_model(spark, awkward, job):
+    def echo():
+        return lambda requests: [request.full_prompt for request in requests]
+
+    texts = dict(read_table(spark, awkward, "release_notes").select("note_id", "text").collect())
+    asked = {row.question_id: row for row in read_table(spark, awkward, "questions").collect()}
+    rows = job(spark, awkward, load_model=echo).collect()
+    assert len(rows) == len(asked) and {row.model for row in rows} == {"echo"}
+    for row in rows:
+        context = map(texts.get, row.asDict().get("note_ids", []))
+        pieces = [asked[row.question_id].system_message, *context, row.prompt]
+        sent = "\n\n".join(piece for piece in pieces if piece is not None)
+        assert row.answer == (sent if (row.prompt or "").strip() else None)
 
 
 def test_model_embeddings_depend_on_the_text_alone(spark, awkward):

@@ -71,6 +71,15 @@ def test_an_external_csv_table_is_lenient(landing):
     assert_rows(landing.spark.sql("SELECT vendorid FROM two_years"), [(1,), (2,)])
 
 
+def test_an_external_csv_table_lasts_and_sees_later_files(spark, landing, namespace):
+    table = external.external_years(landing, namespace, YELLOW, [2019])
+    sessions = spark, spark.newSession()
+    assert all(session.table(table.name).isEmpty() for session in sessions)
+    land(landing, "2019-02", line(store_and_fwd_flag="N\rY"), f"{line()}\r")
+    for session in sessions:
+        assert_rows(session.table(table.name).select("store_and_fwd_flag"), [("N\rY",), ("N",)])
+
+
 def test_replacing_an_external_table_leaves_its_files(landing, namespace):
     names = [YELLOW.file_name(f"2024-0{month}", "parquet") for month in (1, 2, 3)]
     for number, name in enumerate(names):
@@ -117,6 +126,22 @@ def test_json_files(spark, tmp_path):
     assert_rows(json_files.read_documents(spark, str(tmp_path)).select("body"), [(body,)])
 
 
+def test_types_are_inferred_from_every_record_of_every_file(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"id": 1, "size": {"w": 2}, "mixed": 7, "no": null}]')
+    (tmp_path / "b.json").write_text('[{"ID": "x", "tags": ["t"], "mixed": "7", "a b": {}}]')
+    rows = json_files.read_record_arrays(spark, str(tmp_path))
+    assert dict(rows.dtypes) == {
+        "id": "bigint",
+        "ID_": "string",
+        "size": "struct<w:bigint>",
+        "tags": "array<string>",
+        "mixed": "variant",
+        "no": "string",
+        "a b": "variant",
+    }
+    assert_rows(rows.selectExpr("id", "to_json(mixed)"), [(1, "7"), (None, '"7"')])
+
+
 def test_a_comma_join_in_sql_equals_the_routes_report(spark, awkward):
     statement = """
         SELECT tpep_pickup_datetime, tpep_dropoff_datetime, total_amount,

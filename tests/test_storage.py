@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.made_up import plan_of, trip, trip_rows
 from triplake.feeds import YELLOW
-from triplake.operators import spreading
 from triplake.session import scoped_settings, side_by_side
 from triplake.storage import files, lease
 from triplake.storage.database import DatabaseTable, default_connection
@@ -59,6 +58,22 @@ def test_replacing_leaves_no_old_partition_whatever_the_session_says(spark, tabl
     assert table.read().count() == 1
 
 
+def test_a_failed_replace_keeps_the_old_table(spark, table, trips):
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('made up'), id) AS id")
+    with pytest.raises(Exception, match="made up"):
+        Table(spark, table.name).replace(failing)
+    assert_rows(table.read(), trips.collect())
+    assert not files.entries(spark, table.side_folder("versions"))
+
+
+def test_a_table_is_replaced_from_its_own_rows_and_found_again(spark, table, trips):
+    table.replace(table.read().where(F.isnull(YELLOW.pickup)))
+    spark.sql(f"DROP TABLE {table.name}")
+    table.create_if_absent(trips.schema)
+    assert_rows(table.read().select(YELLOW.pickup), [(None,)])
+    assert [local(folder).name for folder in table.superseded_folders()] == ["trips"]
+
+
 def test_appending_matches_columns_by_name(table, trips):
     table.append(trips.select(trips.columns[::-1]))
     assert_rows(table.read(), trips.collect() * 2)
@@ -104,17 +119,11 @@ def one_busy_day(spark):
     return spark.range(90_000, numPartitions=16).select("id", (F.col("id") % 3).alias("v"), pickup)
 
 
-def test_a_day_of_identical_rows_is_written_by_several_tasks(spark, namespace):
-    table = Table(spark, f"{namespace}.hot", BY_DAY)
-    table.replace(one_busy_day(spark).select(YELLOW.pickup))
-    assert len(table.scan().inputFiles()) >= 4 and table.read().count() == 90_000
-
-
-def test_a_hot_day_of_a_vast_table_is_written_by_several_tasks(spark, namespace, monkeypatch):
-    monkeypatch.setattr(spreading, "_MOST_TASKS", 0)
+@pytest.mark.parametrize("columns", [YELLOW.pickup, "*"], ids=["identical rows", "distinct rows"])
+def test_a_day_larger_than_a_task_is_written_by_several(spark, namespace, columns):
     table = Table(spark, f"{namespace}.hot", BY_DAY)
-    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
-        table.replace(one_busy_day(spark))
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
+        table.replace(one_busy_day(spark).select(columns))
     assert len(table.scan().inputFiles()) >= 4 and table.read().count() == 90_000
 
 
@@ -183,12 +192,13 @@ def test_jobs_leave_the_session_as_they_found_it(spark, namespace, trips):
 def test_a_database_gives_back_what_it_was_given(spark, trips):
     in_gap = trip(pickup=datetime(2021, 3, 14, 2, 30), store_and_fwd_flag=None, total_amount=None)
     rows = trips.union(trip_rows(spark, [in_gap, in_gap]))
+    rows = rows.withColumn("serial", F.dayofyear(YELLOW.pickup))
     table = DatabaseTable(spark, default_connection(spark), "trips", batch_size=2)
     table.replace(spark.range(3))
     table.create_empty(rows)
     assert table.read().dtypes == rows.dtypes and table.count() == 0
     assert table.replace(rows) == 6
-    in_ranges = table.read_in_ranges(YELLOW.pickup, like=rows)
+    in_ranges = table.read_in_ranges("serial")
     assert in_ranges.rdd.getNumPartitions() > 2
     assert_rows(in_ranges, rows.collect())
 

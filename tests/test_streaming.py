@@ -2,8 +2,10 @@
 
 import os
 import shutil
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +17,7 @@ from triplake.plans.loads.keyed import STRICT, WAREHOUSE
 from triplake.sources.arrivals import arriving_parquet
 from triplake.sql_specs import sql_spec
 from triplake.storage.tables import Table
-from triplake.streaming import jobs, loads, trips
+from triplake.streaming import batch_log, jobs, loads, trips
 
 
 @pytest.mark.parametrize(
@@ -82,6 +84,44 @@ def test_each_arriving_file_is_loaded_once(spark, landing, namespace, tmp_path,
     assert spark.table(f"{target.name}_loads").where("status <> 'started'").count() == 6
 
 
+def test_a_batch_of_notes_adds_only_its_newer_fetches(spark, tmp_path, namespace, monkeypatch):
+    def arrive(*fetches):
+        rows = [
+            {"note_id": number, "url": url, "fetched_at": datetime(2025, 1, day), "text": "words"}
+            for number, url, day in fetches
+        ]
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{fetches[0][0]}.parquet")
+        return jobs.stream_note_store(spark, str(tmp_path), namespace=namespace).select("note_id")
+
+    folder = tmp_path / "release_notes.parquet"
+    folder.mkdir()
+    log = Table(spark, f"{namespace}.current_note_embeddings_log")
+    arrive((1, "a", 5), (2, "b", 5))
+    earlier = set(log.read().inputFiles())
+    assert_rows(arrive((3, "a", 6), (4, "b", 4)), [(2,), (3,)])
+    assert earlier < set(log.read().inputFiles())
+    assert_rows(log.read().select("batch_id", "note_id"), [(0, 1), (0, 2), (1, 3)])
+
+    monkeypatch.setattr(batch_log, "COMPACT_EVERY", 2)
+    assert_rows(arrive((5, "b", 5)), [(3,), (5,)])
+    assert_rows(log.read().select("batch_id", "note_id"), [(1, 2), (1, 3), (2, 5)])
+
+
+def test_a_late_trip_opens_and_counts_no_other_day(spark, tmp_path, namespace):
+    folder, days = tmp_path / "yellow_trips.parquet", [datetime(2021, 1, day) for day in (1, 2)]
+    folder.mkdir()
+    write_trips(folder / "a.parquet", [trip(dropoff=day) for day in days])
+    jobs.stream_distinct_daily_trips(spark, str(tmp_path), namespace=namespace)
+
+    # The other day's memory is made unreadable for the test, so opening it would fail the batch.
+    remembered = spark.table(f"{namespace}.yellow_distinct_daily_trips_seen").inputFiles()
+    (other_day,) = (path for path in remembered if "2021-01-02" in path)
+    Path(other_day.removeprefix("file:")).write_bytes(b"not Parquet")
+    write_trips(folder / "b.parquet", [trip(dropoff=days[0], pulocationid=n) for n in (142, 1)])
+    counts = jobs.stream_distinct_daily_trips(spark, str(tmp_path), namespace=namespace)
+    assert_rows(counts, [(date(2021, 1, 1), 1, 2), (date(2021, 1, 2), 1, 1)])
+
+
 def test_a_stream_that_keeps_running(spark, landing, namespace):
     write_trips(Path(landing.path("a.parquet")), [trip(), trip()])
     arriving = arriving_parquet(spark, landing.folder, files_per_batch=1)

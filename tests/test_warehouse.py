@@ -2,20 +2,32 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.made_up import plan_of
+from tests.made_up import Stopped, line, plan_of, trip, write_trips
 from triplake.feeds import YELLOW
 from triplake.plans.warehouse import comparisons, jobs
+from triplake.plans.warehouse.compaction import compact
 from triplake.plans.warehouse.copies import build_copies
 from triplake.sources.dataset import read_trips
 from triplake.sql_specs import sql_spec
+from triplake.storage.layouts import ByPeriod
+from triplake.storage.tables import Table, namespace_folder
 
 LAYOUTS = ["plain", "partitioned", "clustered"]
 
 
+def files_of(spark, namespace):
+    folder = Path(namespace_folder(spark, namespace).removeprefix("file:"))
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
 def test_rebuilt_copies_hold_every_row_and_prune_by_day(spark, awkward, namespace):
     trips = read_trips(spark, awkward, YELLOW)
     build_copies(trips.limit(50), YELLOW, namespace, "pickup", LAYOUTS)
@@ -47,3 +59,82 @@ def test_the_preview_shows_rows_of_the_table(spark, small_data):
     shown = Counter(jobs.table_preview(spark, small_data).collect())
     assert shown.total() == 10
     assert shown <= Counter(read_trips(spark, small_data, YELLOW).collect())
+
+
+def test_a_rebuild_finds_the_new_lines_of_a_csv_file(spark, tmp_path, namespace):
+    name = YELLOW.file_name("2019-01", "csv.gz")
+    for size in (1, 3):
+        lines = [{"line_id": number, "filename": name, "line": line()} for number in range(size)]
+        pq.write_table(pa.Table.from_pylist(lines), tmp_path / "yellow_csv_lines.parquet")
+        built = jobs.csv_warehouse_build(spark, str(tmp_path), namespace=namespace)
+        assert_rows(built.select("row_count"), [(size,)] * 4)
+
+
+def test_a_rebuild_finds_the_changed_rows_of_a_parquet_file(spark, tmp_path, namespace):
+    for tips in ([1.0], [1.0, 2.0, 2.0], [1.0, 3.0, 3.0]):
+        name = YELLOW.file_name("2024-01", "parquet")
+        trips = [trip(filename=name, tip_amount=tip) for tip in tips]
+        write_trips(tmp_path / "yellow_trips.parquet", trips)
+        jobs.parquet_warehouse_build(spark, str(tmp_path), namespace=namespace)
+        stored = spark.table(f"{namespace}.yellow_tripdata_clustered_by_dropoff")
+        assert_rows(stored.select("tip_amount"), [(tip,) for tip in tips])
+    with pytest.raises(FileNotFoundError, match="2024-02"):
+        jobs.parquet_warehouse_build(spark, str(tmp_path), require_all=True, namespace=namespace)
+
+
+def test_a_built_namespace_answers_without_its_source_or_any_write(spark, awkward, namespace):
+    jobs.csv_warehouse_build(spark, awkward, namespace=namespace)
+    jobs.parquet_warehouse_build(spark, awkward, namespace=namespace)
+    built = files_of(spark, namespace)
+    for job in (
+        jobs.partition_stats,
+        jobs.vendor_trip_count,
+        jobs.vendors_in_pickup_period,
+        jobs.vendors_in_dropoff_period,
+    ):
+        answer = job(spark, "no such folder", namespace=namespace)
+        assert_matches_sql(answer, sql_spec(job.__name__), awkward)
+    assert files_of(spark, namespace) == built
+
+
+def test_sql_that_fails_or_writes_leaves_tables_and_answer_alone(spark, awkward, namespace):
+    def ask(query):
+        return jobs.sql_on_stored_tables(spark, awkward, query=query, namespace=namespace)
+
+    assert_rows(ask('SELECT max("LocationID") AS id FROM zones;'), [(41,)])
+    stored = files_of(spark, namespace)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        ask("SELECT 1 / (locationid - 41) AS id FROM zones")
+    with pytest.raises(AnalysisException):
+        ask("INSERT INTO zones VALUES (1, 'a', 'b')")
+    assert files_of(spark, namespace) == stored
+    assert_rows(spark.table(f"{namespace}.route_revenue"), [(41,)])
+    assert_rows(ask("SELECT id + 1 AS id FROM route_revenue"), [(42,)])
+
+
+def test_compacting_keeps_every_row_even_if_it_fails(spark, namespace, monkeypatch):
+    pickup = "if(id < 9, NULL, timestamp_ntz '2021-01-01 08:00:00') AS pickup"
+    rows = spark.range(20_000).selectExpr("nullif(id % 3, 0) AS vendorid", "md5(hex(id)) t", pickup)
+    table = Table(spark, f"{namespace}.trips", ByPeriod("day", "pickup"))
+    table.create_if_absent(rows.schema)
+    for _ in range(3):
+        table.append(rows)
+
+    save = Table._save
+
+    def save_and_die(*arguments):
+        save(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "_save", save_and_die)
+        compact(table)
+    assert table.read().count() == 60_000
+
+    sizes = {row.day: row for row in compact(table, file_bytes=300_000).collect()}
+    busy = sizes[date(2021, 1, 1)]
+    assert sizes[None][1:3] == (3, 1) and 3 < busy.files_after <= 1 + busy.bytes_after / 150_000
+    assert Counter(table.read().collect()) == Counter(rows.collect() * 3)
+    for path in table.read().inputFiles():
+        vendors = pq.ParquetFile(path.removeprefix("file:")).read()["vendorid"].drop_null()
+        assert vendors == vendors.sort()
