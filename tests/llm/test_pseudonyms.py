@@ -23,7 +23,9 @@ VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "ssn": ["123-45-6789", "667-01-0001"],
-    "phone": ["+1 (415) 555-0134", "415.555.0134", "+14155550134", "+44 20 7946 0958"],
+    "phone": [
+        "+1 (415) 555-0134", "415.555.0134", "+14155550134", "+1 015 555 0134", "+44 20 7946 0958",
+    ],
     "ipv4": ["192.0.2.17", "255.100.99.10"],
     "date": ["1984-02-29", "02/29/1984", "29.02.1984", "2099-12-31"],
     "email": ["Jo.Doe+7@mail.example.com", "jo.doe+7@example.org", "éloß.90@example.org"],

@@ -145,18 +145,22 @@ def _social_security_number(value: Column, permuted: Permutation) -> Column:
 
 
 def _north_american_phone(value: Column, permuted: Permutation) -> Column:
-    """Area code and exchange from 200 up."""
+    """Area code and exchange from 200 up, unless ``+1`` leaves no doubt that it is a phone."""
     digits = _digits(value)
     area, exchange, line = (
         F.substring(digits, start, size).cast("int") for start, size in ((-10, 3), (-7, 3), (-4, 4))
     )
+    floors = [F.when(code < 200, 0).otherwise(200) for code in (area, exchange)]
+    sizes = [F.when(code < 200, 200).otherwise(800) for code in (area, exchange)]
 
     def written(new: Column) -> Column:
         country = F.left(digits, F.length(digits) - 10)
-        return F.format_string("%s%d%d%04d", country, new[0] + 200, new[1] + 200, new[2])
+        codes = (new[0] + floors[0], new[1] + floors[1], new[2])
+        return F.format_string("%s%03d%03d%04d", country, *codes)
 
-    new = permuted(F.array(area - 200, exchange - 200, line), F.lit([800, 800, 10_000]))
-    return F.when((area >= 200) & (exchange >= 200), _lay_out(let(new, written), value))
+    old = F.array(area - floors[0], exchange - floors[1], line)
+    new = let(permuted(old, F.array(*sizes, F.lit(10_000))), written)
+    return F.when(value.startswith("+") | (F.least(area, exchange) >= 200), _lay_out(new, value))
 
 
 def _international_phone(value: Column, permuted: Permutation) -> Column:
