@@ -16,9 +16,9 @@ from triplake.sources.literals import literal_rows
 
 
 @pytest.fixture(scope="module")
-def split(spark, medium_data):
+def split(spark, large_data):
     """The documents, two thirds of their labels, and the rest. Copies are on the same side."""
-    docs, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, large_data, name) for name in ("documents", "labels"))
     sided = labels.join(docs.select("doc_id", (F.crc32("text") % 3).alias("side")), "doc_id")
     return docs, sided.where("side > 0"), sided.where("side = 0")
 
@@ -43,7 +43,7 @@ def test_toxicity_on_held_out_documents(split):
     docs, given, held_out = split
     scored = fit_severity(docs, given, "toxic", split_top_grade=2).score(docs)
     clean, toxic = hit_rates(scored.select("doc_id", "toxic"), held_out.select("doc_id", "toxic"))
-    assert clean > 0.97 and toxic > 0.8
+    assert clean > 0.99 and toxic > 0.9
 
 
 def test_four_grades_are_learnt_in_order(spark):
@@ -64,7 +64,7 @@ def test_quality_on_held_out_documents(split):
     model = co_train(pages, given)
     scored = model.score(pages)
     bad, good = hit_rates(scored.select("doc_id", "kept"), held_out.select("doc_id", "quality"))
-    assert bad > 0.9 and good > 0.98
+    assert bad > 0.95 and good > 0.99
     assert model.keep_good(docs).count() == scored.where("kept").count()
 
 
