@@ -14,7 +14,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows sorted by ``keys`` and cut into ranges with equal numbers of rows.
 
-    A row's place in the input breaks ties, which splits even a flood of identical rows.
+    A row's place in the input breaks ties, which splits even a flood of identical rows. So that
+    a repeated task sends each row the same way, they must come straight from files.
     """
     cut = rows.repartitionByRange(*keys, F.monotonically_increasing_id())
     return cut.sortWithinPartitions(*keys)

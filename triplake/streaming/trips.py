@@ -28,11 +28,11 @@ def keep_daily_zone_revenue(
 
     The state is one row for each day and zone. A late row rewrites only its own month.
     """
-    zoned = with_zone(trips.where(F.isnotnull(feed.pickup)), zones, "pickup", "left_semi")
-    totals = zoned.groupBy(F.to_date(feed.pickup).alias("pickup_day"), "pulocationid").agg(
+    dated = trips.where(F.isnotnull(feed.pickup))
+    totals = dated.groupBy(F.to_date(feed.pickup).alias("pickup_day"), "pulocationid").agg(
         F.count("*").alias("trips"), money_sum("total_amount").alias("total_revenue")
     )
-    # Names are joined after the state, so renaming a zone does not split its days in two.
+    # Zones are joined after the state: no trip is shuffled, and a new name splits no day in two.
     named = with_zone(totals, zones, "pickup").select(
         "pickup_day", "pulocationid", "pickup_zone", "trips", "total_revenue"
     )
@@ -47,21 +47,21 @@ def route_by_location(
 
     Each batch has a partition of its own in both, ``batch_id``, which a replay overwrites.
     """
-    judged = with_location_verdict(trips, zones)
     by_batch = ByColumn("batch_id")
     tables = [Table(trips.sparkSession, name, by_batch) for name in (accepted, quarantine)]
 
     def split(rows: DataFrame, batch_id: int) -> list[DataFrame]:
-        rows, passed = stamped(rows, batch_id), F.col("verdict") == ACCEPTED
-        return [rows.where(passed).drop("verdict"), rows.where(~passed)]
+        judged = stamped(with_location_verdict(rows, zones), batch_id)
+        passed = F.col("verdict") == ACCEPTED
+        return [judged.where(passed).drop("verdict"), judged.where(~passed)]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         for table, rows in zip(tables, split(batch, batch_id), strict=True):
             seen_from(batch, table).replace_partitions(rows)
 
-    for table, rows in zip(tables, split(judged, 0), strict=True):
+    for table, rows in zip(tables, split(trips, 0), strict=True):
         table.create_if_absent(rows.schema)
-    return start(judged, tables, write_batch, every=every)
+    return start(trips, tables, write_batch, every=every)
 
 
 def routing_summary(accepted: DataFrame, quarantine: DataFrame) -> DataFrame:
