@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+
+from triplake.llm.expressions import tie_break
 
 IDENTITY = ("doc_id", "text_hash")
+DOCUMENT = "struct<doc_id: long, text_hash: long>"
 
 
 def doc_id() -> Column:
@@ -29,6 +31,15 @@ def texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(doc_id(), F.xxhash64(text()).alias("text_hash"), text(), *others)
 
 
+def document() -> Column:
+    """The identity as one column, on which a join matches a null id too.
+
+    The cast gives it the type that it has when read from Parquet. Otherwise a join would cast it,
+    and shuffle again what is already partitioned by it.
+    """
+    return F.struct(*IDENTITY).cast(DOCUMENT).alias("document")
+
+
 def precedence() -> Column:
     """A total order of documents: by id with null last, and then by the text's hash."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)
@@ -36,7 +47,7 @@ def precedence() -> Column:
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, apart from those of the dropped documents."""
-    return _keyed(docs).join(_keys(dropped), "document", "left_anti").select("row.*")
+    return _keyed(docs).join(dropped.select(document()), "document", "left_anti").select("row.*")
 
 
 def only_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -44,14 +55,8 @@ def only_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Of rows that differ only outside id and text, the same one is chosen in every run.
     """
-    plain = [
-        F.col("row")[field.name]
-        for field in docs.schema
-        if isinstance(field.dataType, AtomicType) and field.name != "text"
-    ]
-    one_row = F.min_by("row", F.to_json(F.struct(F.lit(0), *plain))).alias("row")
-    distinct = _keyed(docs).groupBy("document").agg(one_row)
-    return distinct.join(_keys(kept).distinct(), "document").select("row.*")
+    distinct = _keyed(docs).groupBy("document").agg(F.min_by("row", "tie").alias("row"))
+    return distinct.join(kept.select(document()).distinct(), "document").select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
@@ -63,14 +68,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int)
     known = labels.select(doc_id(), F.col(column).cast("int").alias("label")).dropna()
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     by_id = present.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Only the lots that stand a chance go on to the one task that picks the lowest.
+    likely = by_id.where(lot * by_id.count() <= 2 * limit + 100)
+    drawn = likely.orderBy(lot, "doc_id").limit(limit)
     return docs.join(F.broadcast(drawn), "doc_id")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    document = F.struct(doc_id(), F.xxhash64(text()).alias("text_hash"))
-    return docs.select(document.alias("document"), F.struct("*").alias("row"))
-
-
-def _keys(documents: DataFrame) -> DataFrame:
-    return documents.select(F.struct(*IDENTITY).alias("document"))
+    return texts(docs, F.struct("*").alias("row"), tie_break(docs)).select(document(), "row", "tie")

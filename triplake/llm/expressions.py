@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -16,3 +17,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def record(**fields: Column) -> Column:
     """A struct with the given fields, in that order."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def tie_break(rows: DataFrame) -> Column:
+    """``tie``: a hash of a row's plain columns, which orders tied rows alike in every run."""
+    plain = (
+        F.col(f"`{field.name.replace('`', '``')}`")
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    )
+    return F.xxhash64(*plain).alias("tie")
