@@ -136,11 +136,11 @@ class Table:
         try:
             self._save(rows, incoming, version.path)
             if self.exists():
-                self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {outgoing}")
-            self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {self.name}")
+                self._rename(self.name, outgoing)
+            self._rename(incoming, self.name)
         except Exception:
             if self.spark.catalog.tableExists(outgoing):
-                self.spark.sql(f"ALTER TABLE {outgoing} RENAME TO {self.name}")
+                self._rename(outgoing, self.name)
             self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
             version.discard()
             raise
@@ -277,6 +277,9 @@ class Table:
         with wide_rows(rows.sparkSession), many_files(rows.sparkSession):
             self._arranged(rows).write.saveAsTable(name, "parquet", None, partitions, path=folder)
 
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new.rpartition('.')[2]}")
+
     def _first_folder(self) -> str:
         return f"{namespace_folder(self.spark, self.namespace)}/{self.short_name}"
 
