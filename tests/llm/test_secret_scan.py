@@ -22,7 +22,7 @@ PLAIN_RULES = [
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -68,7 +68,7 @@ def test_odd_rows_and_an_empty_table(spark):
     flood = "token=Made4Up " * 5000
     more = documents(spark, [(None, key), (20, flood), (20, flood)])
     rows = scan_secrets(odd_documents(spark).unionByName(more, allowMissingColumns=True)).collect()
-    found = {doc_id: [(it.start, it.end) for it in spans] for doc_id, _, spans in rows if spans}
+    found = {row[0]: [(it.value_start, it.end) for it in row[2]] for row in rows if row.findings}
     assert len(rows) == 11
     assert found == {None: [(28, 110)], 20: [(n + 6, n + 13) for n in range(0, len(flood), 14)]}
     assert scan_secrets(documents(spark, [])).isEmpty()

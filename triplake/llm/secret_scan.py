@@ -57,8 +57,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Each document's ``findings``, by start and then in the order of :data:`KINDS`.
 
-    A finding has its ``kind``, ``start`` and ``end`` (code points, end excluded), the value's
-    ``sha256``, the distinct ``repositories`` and ``owners`` that have it, and a ``verdict``:
+    A finding has its ``kind``; the ``start`` and ``end`` of the whole match (code points, end
+    excluded); the value's ``value_start`` and ``sha256``; the distinct ``repositories`` and
+    ``owners`` that have it; and a ``verdict``:
 
     - ``copied``: ``copied_owners`` have it, or several have it in ``copied_repositories``;
     - ``placeholder``: it does not look random;
@@ -108,6 +109,7 @@ def scan_secrets(
         (F.col("end") - F.col("length")).alias("start"),
         "rank",
         "end",
+        (F.col("end") - F.col("value_length")).alias("value_start"),
         F.lit([kind.name for kind in KINDS])[F.col("rank")].alias("kind"),
         *("sha256", "repositories", "owners", "verdict"),
     )
@@ -131,7 +133,8 @@ def _candidates(rank: int, kind: Kind) -> Column:
             rank=F.lit(rank),
             index=index,
             advance=F.length(match["before"]) + F.length(match["whole"]),
-            length=F.length(value),
+            length=F.length(match["whole"]),
+            value_length=F.length(value),
             sha256=F.when(F.length(value) >= kind.min_length, F.sha2(value, 256)),
             looks_random=_looks_random(value),
         )
