@@ -1,5 +1,6 @@
 """Token ids are the tokenizer's own, and sequences are valid and nearly as few as possible."""
 
+import json
 import os
 import random
 import zlib
@@ -24,8 +25,18 @@ def vocabulary(name="byte_bpe_50k.json"):
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def encoded(texts, name="byte_bpe_50k.json"):
-    tokenizer = Tokenizer.from_file(vocabulary(name))
+def with_runs_of_spaces(folder):
+    """The byte-level vocabulary with made-up tokens for several white space characters."""
+    definition = json.loads(Tokenizer.from_file(vocabulary()).to_str())
+    for pair in (["Ġ", "Ġ"], ["Ċ", "Ġ"], ["Ġ", "Ċ"]):
+        definition["model"]["vocab"]["".join(pair)] = len(definition["model"]["vocab"])
+        definition["model"]["merges"].append(pair)
+    (folder / "spaces.json").write_text(json.dumps(definition))
+    return str(folder / "spaces.json")
+
+
+def encoded(texts, file=None):
+    tokenizer = Tokenizer.from_file(file or vocabulary())
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
 
 
@@ -46,18 +57,19 @@ def best_fit_decreasing(lengths, capacity):
     return len(gaps)
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_join_up_to_the_tokenizers_ids(spark, name):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", None])
+def test_pieces_join_up_to_the_tokenizers_ids(spark, tmp_path, name):
+    file = vocabulary(name) if name else with_runs_of_spaces(tmp_path)
     chance = random.Random(1)
-    parts = [*"  \n\n\t\r.,'ab1é  　\u0085\x1c漢\U0001f600", "'s", "word", " the"]
+    parts = [*"  \n\n\t\r.,'ab1é\xa0\u2003\u3000\x85\x1c漢\U0001f600", "'s", "word", " the"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(2000)]
     texts += [None, "", "one <|endoftext|> two, three  <|endoftext|>"]
     joined = defaultdict(list)
-    for row in sorted(token_pieces(documents(spark, texts), vocabulary(name), 8).collect()):
+    for row in sorted(token_pieces(documents(spark, texts), file, 8).collect()):
         assert row.start == len(joined[row.doc_id]) and 4 * row.length == len(row.ids)
         assert row.length == 8 or (row.piece == 0 and 0 < row.length < 8)
         joined[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
-    assert list(joined.values()) == encoded(texts, name)
+    assert list(joined.values()) == encoded(texts, file)
 
 
 @pytest.mark.parametrize(

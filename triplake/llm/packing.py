@@ -13,11 +13,13 @@ Only counts by length, ``capacity`` of them at most, come back from the executor
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.llm.expressions import tie_break
 from triplake.llm.running import running_total
 from triplake.sources.literals import literal_rows
 from triplake.storage.scratch import Scratch, materialize
@@ -39,42 +41,40 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     with Scratch(pieces.sparkSession) as scratch:
-        waiting = scratch.keep(
-            pieces.select(F.col("length").cast("long").alias("size"), F.struct("*").alias("piece"))
-        )
+        piece = F.struct(tie_break(pieces), F.struct("*").alias("row")).alias("piece")
+        waiting = scratch.keep(pieces.select(F.col("length").cast("long").alias("size"), piece))
         if not waiting.where(~F.coalesce("size", F.lit(0)).between(1, capacity)).isEmpty():
             raise ValueError(f"every length must be from 1 to {capacity}")
-        lengths, gap_sizes, sequences = _count_sizes(waiting), {}, 0
-        gaps = literal_rows(pieces.sparkSession, [], "sequence_id long, size long")
-        placed = waiting.limit(0).select("piece", F.lit(0).cast("long").alias("sequence_id"))
+        gaps, sequences = literal_rows(pieces.sparkSession, [], "sequence_id long, size long"), 0
+        lengths, gap_sizes = _count_sizes(waiting, gaps)
+        placed = waiting.limit(0).withColumn("sequence_id", F.lit(0).cast("long"))
 
         while lengths:
             swept = scratch.keep(_sweep(waiting, _offers(gaps, gap_sizes, lengths), scratch))
             matched = swept.where("piece IS NOT NULL AND sequence_id IS NOT NULL")
             unmatched = swept.where("sequence_id IS NULL").drop("sequence_id")
             gaps = _gaps_left(swept)
-            lengths, gap_sizes = _count_sizes(unmatched), _count_sizes(gaps)
+            lengths, gap_sizes = _count_sizes(unmatched, gaps)
 
             floor = max([_opening_floor(max(lengths, default=0), capacity), *gap_sizes])
             opening = {size: count for size, count in lengths.items() if size > floor}
-            opened, sequences = _open_sequences(unmatched, opening, sequences, capacity)
+            opened, fresh_sizes = _open_sequences(unmatched, opening, sequences, capacity)
             fresh = opened.groupBy("sequence_id").agg((capacity - F.sum("size")).alias("size"))
-            for size, count in _count_sizes(fresh).items():
-                gap_sizes[size] = gap_sizes.get(size, 0) + count
 
-            gaps = gaps.unionByName(fresh)
+            gaps, gap_sizes = gaps.unionByName(fresh), gap_sizes + fresh_sizes
+            sequences += fresh_sizes.total()
             waiting = unmatched.where(F.col("size") <= floor).select("size", "piece")
             lengths = {size: count for size, count in lengths.items() if size <= floor}
             for settled in (matched, opened):
-                placed = placed.unionByName(settled.select("piece", "sequence_id"))
+                placed = placed.unionByName(settled.select(placed.columns))
 
         earlier = (
             Window.partitionBy("sequence_id")
-            .orderBy(F.desc("piece.length"), "piece")
+            .orderBy(F.desc("size"), "piece.tie")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        offset = F.coalesce(F.sum("piece.length").over(earlier), F.lit(0))
-        return materialize(placed.select("piece.*", "sequence_id", offset.alias("offset")))
+        offset = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+        return materialize(placed.select("piece.row.*", "sequence_id", offset.alias("offset")))
 
 
 def assemble(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -123,7 +123,7 @@ def _sweep(waiting: DataFrame, offers: DataFrame, scratch: Scratch) -> DataFrame
     most one offer and one piece of each size, so none is hot.
     """
     is_piece = F.isnotnull("piece")
-    order = [F.desc("size"), is_piece, "sequence_id", "piece"]
+    order = [F.desc("size"), is_piece, "sequence_id", "piece.tie"]
     events = waiting.unionByName(offers, allowMissingColumns=True)
     swept = running_total(events, order, F.when(is_piece, -1).otherwise(1), "depth", scratch)
     levelled = swept.withColumn("depth", F.col("depth") + is_piece.cast("int"))
@@ -144,26 +144,36 @@ def _opening_floor(longest: int, capacity: int) -> int:
 
 def _open_sequences(
     unmatched: DataFrame, lengths: Counts, sequences: int, capacity: int
-) -> tuple[DataFrame, int]:
+) -> tuple[DataFrame, Counter]:
     """Fill new sequences, one after another, with the pieces of some lengths in order of rank.
 
-    Gives those pieces with their ``sequence_id``, and the number of sequences there now are.
+    Gives those pieces with a ``sequence_id`` from ``sequences`` on, and the new gaps by size.
     """
-    rules, rank, free = [], 0, 0
+    rules, gap_sizes, rank, free = [], Counter(), 0, 0
     for size, count in sorted(lengths.items(), reverse=True):
         # The first few finish the last sequence of the larger pieces.
-        finishing, per_sequence = min(count, free // size), capacity // size
-        rules.append((size, rank + finishing, per_sequence, sequences))
-        full, in_last = divmod(count - finishing - 1, per_sequence)
-        free = capacity - (in_last + 1) * size if count > finishing else free - count * size
-        rank, sequences = rank + count, sequences + full + 1
+        finishing, each = min(count, free // size), capacity // size
+        rules.append((size, rank + finishing, each, sequences + gap_sizes.total()))
+        gap_sizes[free] -= 1
+        rank, free = rank + count, free - finishing * size
+        gap_sizes[free] += 1
+        if count > finishing:
+            full, others_in_last = divmod(count - finishing - 1, each)
+            free = capacity - (others_in_last + 1) * size
+            gap_sizes[capacity % size] += full
+            gap_sizes[free] += 1
     schema = "size long, rank long, each long, first long"
     rule = literal_rows(unmatched.sparkSession, rules, schema)
     place = -F.col("depth") - F.col("rank")
     sequence_id = F.col("first") + F.floor(place / F.col("each"))
     opened = unmatched.join(F.broadcast(rule), "size")
-    return opened.select("size", "piece", sequence_id.alias("sequence_id")), sequences
+    return opened.select("size", "piece", sequence_id.alias("sequence_id")), gap_sizes
 
 
-def _count_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("size").count().collect())
+def _count_sizes(pieces: DataFrame, gaps: DataFrame) -> tuple[Counter, Counter]:
+    both = pieces.selectExpr("size", "true AS piece").union(gaps.selectExpr("size", "false"))
+    rows = both.groupBy("size", "piece").count().collect()
+    return (
+        Counter({size: count for size, is_piece, count in rows if is_piece}),
+        Counter({size: count for size, is_piece, count in rows if not is_piece}),
+    )

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import json
-import string
-from itertools import batched
+import os
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from triplake.llm import corpus
 from triplake.llm.words import bounds_of, lists, map_texts, segments, utf8
 
 # The more text is encoded at once, the more of its words are repeats.
-_CHUNK_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 1000
+_CHUNK_BYTES = 16 * 2**20
+_WORDS_PER_CALL = 200
+# A Python worker forgets its encoded words when they take more than this: some two million.
+_REMEMBERED_BYTES = 32 * 2**20
 
 
 def token_pieces(
@@ -33,17 +38,16 @@ def token_pieces(
     the executors, which need no copy.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _encodes_words_apart(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    loaded: list[Tokenizer] = []
+    encoder_type = _WordEncoder if _encodes_words_apart(json.loads(definition)) else _Encoder
+    # A worker keeps a broadcast value from task to task, and with it the encoder put there.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pieces(batch: pa.RecordBatch) -> list:
-        if not loaded:
-            loaded.append(Tokenizer.from_str(shared.value))
-            loaded[0].no_truncation()
-            loaded[0].no_padding()
-        encode = _encode_by_words if by_words else _encode_whole
-        ids, bounds = encode(loaded[0], batch["text"])
+        if "encoder" not in shared.value:
+            # Spark already runs a task on each core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = encoder_type(shared.value["definition"])
+        ids, bounds = shared.value["encoder"].encode(batch["text"])
         ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
 
         full, first_length = np.divmod(np.diff(bounds), capacity)
@@ -59,67 +63,97 @@ def token_pieces(
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, whose tokens never reach across :func:`_safe_cuts`."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether this is plain byte-level BPE, whose tokens spell out their text byte for byte."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and not any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the bounds of each text in them."""
-    encoded = [
-        np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
-        for text in texts
-    ]
-    return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
-
-
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The same ids as :func:`_encode_whole`, with each distinct word encoded only once."""
-    data, offsets = utf8(texts)
-    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    cuts = _safe_cuts(data, offsets, added)
-    words = segments(data, cuts).dictionary_encode()
-
-    ids, lengths = [], []
-    for some in batched(words.dictionary.cast(pa.large_string()).to_pylist(), _WORDS_PER_CALL):
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        lengths.append(np.bincount(encoded.word_ids, minlength=len(some)))
-    nothing = [np.zeros(0, np.uint32)]
-    known = lists(bounds_of(np.concatenate(lengths or nothing)), np.concatenate(ids or nothing))
-    in_order = known.take(words.indices)
-    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-
-def _safe_cuts(data: bytes, offsets: np.ndarray, added_tokens: list[bytes]) -> np.ndarray:
-    """Places where the byte-level pattern ends a token whatever stands further away.
-
-    Those are before a space that a visible character follows, before a line feed that follows
-    one, and between a letter and a full stop or comma. A text that spells an added token stays
-    whole.
+class _Encoder:
+    """Gives the ids of several texts end to end, and the bounds of each text in them."""
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = [np.array(encode([text])[0].ids, np.uint32) for text in texts.to_pylist()]
+        ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
+        return ids, bounds_of(list(map(len, encoded)))
+
+
+class _WordEncoder(_Encoder):
+    """The same ids for byte-level BPE, with each distinct word encoded only once."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {number: token.content.encode() for number, token in added.items()}
+        spellings = {n: token for token, n in self.tokenizer.get_vocab().items()} | self.added
+        self.token_bytes = np.array([len(spellings.get(n, "")) for n in range(max(spellings) + 1)])
+        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = utf8(texts)
+        cuts = self._cuts(data, offsets)
+        words = segments(data, cuts).dictionary_encode()
+        if self.words.nbytes > _REMEMBERED_BYTES:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        places = np.array(pc.index_in(words.dictionary, self.words).fill_null(-1))
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self.words) + np.arange(len(unknown))
+        self._learn(words.dictionary.take(unknown))
+
+        in_order = self.ids.take(places).take(words.indices)
+        bounds = in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return in_order.values.to_numpy(), bounds
+
+    def _learn(self, new: pa.Array) -> None:
+        """Encode words in runs, which are broken only where two would grow together."""
+        spelled, bounds = utf8(new.cast(pa.large_string()))
+        breaks = ~_token_starts(spelled, bounds)[bounds]
+        breaks[::_WORDS_PER_CALL] = True
+        ids, _ = super().encode(segments(spelled, bounds[breaks]).cast(pa.large_string()))
+        by_word = lists(np.searchsorted(bounds_of(self.token_bytes[ids]), bounds), ids)
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, by_word])
+
+    def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
+        """The bounds of the words. A text that spells an added token stays whole."""
+        cut, codes = _token_starts(data, offsets), np.frombuffer(data, np.uint8)
+        # A line feed starts a token too, if it follows a visible ASCII character.
+        feeds = np.flatnonzero(codes[1:] == ord("\n")) + 1
+        cut[feeds] = (codes[feeds - 1] > ord(" ")) & (codes[feeds - 1] < 0x7F)
+        # So does a full stop or a comma after a small ASCII letter.
+        stops = np.flatnonzero((codes[1:] == ord(".")) | (codes[1:] == ord(","))) + 1
+        cut[stops] = (codes[stops - 1] >= ord("a")) & (codes[stops - 1] <= ord("z"))
+        for token in (token for token in self.added.values() if token in data):
+            for start, end in pairwise(offsets):
+                if data.find(token, start, end) >= 0:
+                    cut[start:end] = False
+        cut[offsets] = True
+        return np.flatnonzero(cut)
+
+
+def _token_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """For each place: whether the byte-level pattern starts a token there, whatever came before.
+
+    That is so at a space that a visible character follows, between the same two bounds.
     """
     # Every white space character beyond ASCII begins with one of these bytes.
     maybe_space = (0xC2, 0xE1, 0xE2, 0xE3)
-    visible_ascii = list(range(0x21, 0x7F))
-    begins_visible = visible_ascii + [b for b in range(0xC0, 0x100) if b not in maybe_space]
-    before_pair, within_pair = np.zeros((2, 256, 256), bool)
-    before_pair[ord(" "), begins_visible] = True
-    within_pair[visible_ascii, ord("\n")] = True
-    within_pair[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-
-    cut = np.zeros(len(data) + 1, bool)
-    if len(data) > 1:
-        pairs = np.ndarray(len(data) - 1, ">u2", data, strides=1)
-        cut[:-2] = before_pair.ravel()[pairs]
-        cut[1:-1] |= within_pair.ravel()[pairs]
-    for token in (token for token in added_tokens if token in data):
-        for start, end in zip(offsets[:-1], offsets[1:], strict=True):
-            if data.find(token, start, end) >= 0:
-                cut[start:end] = False
-    cut[offsets] = True
-    return np.flatnonzero(cut)
+    is_visible = bytes(byte > ord(" ") and byte not in maybe_space for byte in range(256))
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.frombuffer(data, np.uint8)[:-1] == ord(" ")
+    starts[: len(spaces)] = spaces & np.frombuffer(data.translate(is_visible), bool)[1:]
+    starts[bounds - 1] = False
+    return starts
