@@ -12,20 +12,24 @@ have them.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, repeat
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm import corpus
 from triplake.llm.components import component_roots
+from triplake.llm.words import map_texts
 from triplake.operators.joins import skewed_join
 from triplake.session import shuffle_partitions
 from triplake.storage.scratch import Scratch
 
 _BITS = 64
-_ASCII_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_WORD = r"[^\x20\x09-\x0D]+"
+# The seed of Spark's own xxhash64.
+_SEED = 42
 # A task holds this many meeting points in its hash table, some 50 MB.
 _HUBS_PER_TASK = 500_000
 
@@ -77,26 +81,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words are split at ASCII white space, with A-Z in lower case. Repeated shingles all count,
     and a text shorter than a shingle is one shingle.
     """
-    lowered = F.translate("text", _ASCII_CAPITALS, _ASCII_CAPITALS.lower())
-    worded = corpus.texts(docs).withColumn("words", F.regexp_extract_all(lowered, F.lit(_WORD), 0))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(
-        firsts, lambda first: F.xxhash64(F.concat_ws(" ", F.slice("words", first, shingle_words)))
-    )
-    shingles = worded.select(
-        *corpus.IDENTITY, F.explode_outer(F.when(F.size("words") > 0, hashes)).alias("hash")
-    )
 
-    # Each sum counts two bits at once, one in either half of a long.
-    half, both_halves = _BITS // 2, 2**32 + 1
-    sums = (f"sum(shiftright(hash, {bit}) & {both_halves}) AS votes_{bit}" for bit in range(half))
-    counted = shingles.groupBy(*corpus.IDENTITY).agg(F.count("hash").alias("n"), *map(F.expr, sums))
-    majorities = (
-        f"if(2 * ((votes_{bit} >> {lane}) & {2**32 - 1}) > n, 1L << {lane + bit}, 0)"
-        for lane in (0, half)
-        for bit in range(half)
-    )
-    return counted.selectExpr(*corpus.IDENTITY, f"{' | '.join(majorities)} AS fingerprint")
+    def fingerprinted(batch: pa.RecordBatch) -> list:
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
+        found = [_fingerprint(text, shingle_words) for text in texts]
+        return [batch["doc_id"], batch["text_hash"], found]
+
+    schema = "doc_id long, text_hash long, fingerprint long"
+    return map_texts(corpus.texts(docs), fingerprinted, schema).distinct()
 
 
 def near_links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -109,16 +101,17 @@ def near_links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
         raise ValueError("max_distance must be 0 to 5; larger balls have too many variants")
     half, odd = divmod(max_distance, 2)
     ball = [mask for flips in range(half + 1) for mask in _masks(flips)]
-    inner = emitted = _variants(distinct, ball)
+    needed = distinct.count() * len(ball) // _HUBS_PER_TASK
+    tasks = max(shuffle_partitions(distinct.sparkSession), needed)
+    # Each fingerprint becomes hundreds of rows, far too many for the tasks of its small scan.
+    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    inner = emitted = _variants(spread, ball)
     if odd:
-        shell = _variants(distinct, _masks(half + 1))
+        shell = _variants(spread, _masks(half + 1))
         emitted = inner.union(shell.where("fingerprint & flips = flips"))
 
     # The rows carry the flips, which compress well, and are dealt out by the variant they make.
     variant = F.col("fingerprint").bitwiseXOR(F.col("flips"))
-    tasks = max(
-        shuffle_partitions(distinct.sparkSession), distinct.count() * len(ball) // _HUBS_PER_TASK
-    )
     hubs = inner.groupBy(variant.alias("variant")).agg(F.min("fingerprint").alias("hub"))
     collided = emitted.repartition(tasks, variant).join(
         hubs.repartition(tasks, "variant").hint("shuffle_hash"),
@@ -131,6 +124,15 @@ def near_links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     return pairs.distinct().where(distance <= max_distance)
 
 
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    columns = (words[first:] for first in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*columns, strict=False))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+
+
 def _masks(flips: int) -> list[int]:
     """All signed longs with so many bits set."""
     values = [1 << bit for bit in range(_BITS - 1)] + [-(1 << (_BITS - 1))]
