@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm import corpus
 from triplake.llm.ordinal import CumulativeLink, SparseRows, fit_cumulative_link, sigmoid
-from triplake.llm.words import Words, hash_each, lists, map_texts
+from triplake.llm.words import Words, gram_hashes, hash_each, lists, map_texts
 from triplake.sources.literals import literal_rows
 from triplake.storage.scratch import Scratch
 
@@ -25,6 +25,10 @@ from triplake.storage.scratch import Scratch
 _STEM_BYTES = (4, 5)
 # The G statistic that a feature needs. Chance gives so much to one feature in a thousand.
 _LEAST_EVIDENCE = 10.83
+# It must also be so many times as common in toxic texts, which keeps everyday words out.
+_LEAST_LIFT = 3
+# Texts that share their least shingle of so many words are taken for near copies.
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,8 @@ def fit_severity(
 
     At most ``max_examples`` labelled documents are used, and at most ``max_features`` words and
     stems: those most clearly tied to toxicity. Copies of a text count once, with their highest
-    grade, and null labels are ignored. Without labels, every text gets grade 0.
+    grade, and so do most near copies, or all words of a much-copied insult would seem toxic. Null
+    labels are ignored. Without labels, every text gets grade 0.
 
     Labels that only say whether a text is toxic have no order to learn. ``split_top_grade``
     divides the highest grade into so many of equal size, by the density of toxic words.
@@ -81,7 +86,9 @@ def fit_severity(
         F.first("text").alias("text"), F.max("label").alias("label")
     )
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.keep(_counted(distinct))
+        counted = scratch.keep(_counted(distinct))
+        originals = counted.groupBy("sketch", "label").agg(F.min("text_hash").alias("text_hash"))
+        examples = counted.join(F.broadcast(originals), "text_hash", "left_semi")
         features = _telling_features(examples, max_features)
         matrix, grades = _training_set(examples, features)
 
@@ -137,12 +144,21 @@ def _counted(examples: DataFrame) -> DataFrame:
         rows, columns, counts = _counts(words, features)
         found = pa.StructArray.from_arrays([features[columns], counts], ["feature", "count"])
         by_text = lists(np.searchsorted(rows, np.arange(batch.num_rows + 1)), found)
-        return [batch["text_hash"], batch["label"], words.counts(), by_text]
+        sketches = list(map(_least_shingle, np.split(words.hashes(), words.bounds[1:-1])))
+        return [batch["text_hash"], batch["label"], sketches, words.counts(), by_text]
 
-    schema = "text_hash long, label int, size long, found array<struct<feature: long, count: long>>"
+    schema = (
+        "text_hash long, label int, sketch long, size long, "
+        "found array<struct<feature: long, count: long>>"
+    )
     return map_texts(examples, counted, schema)
 
 
+def _least_shingle(hashes: np.ndarray) -> int:
+    size = min(len(hashes), _SHINGLE_WORDS)
+    return gram_hashes(hashes, size).view(np.int64).min() if size else 0
+
+
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     """The features that toxic texts have more often than others, by a likelihood-ratio test."""
     tally = [F.count("*").alias("texts"), F.count_if(F.col("label") > 0).alias("toxic")]
@@ -158,7 +174,7 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         examples.select("label", F.explode("found.feature").alias("feature"))
         .groupBy("feature")
         .agg(*tally)
-        .where(F.col("toxic") * texts > toxic * F.col("texts"))
+        .where(F.col("toxic") * (texts - toxic) >= _LEAST_LIFT * F.expr("texts - toxic") * toxic)
         .withColumn("evidence", 2 * (having + lacking - likelihood(toxic, texts)))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
@@ -171,9 +187,9 @@ def _training_set(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows
     """The examples' values for the chosen features, and their grades, in a fixed order."""
     listed = examples.select("text_hash", "size", "label").toArrow().sort_by("text_hash")
     hashes, sizes, grades = (column.to_numpy() for column in listed.columns)
-    chosen = literal_rows(examples.sparkSession, enumerate(features), "column long, feature long")
+    chosen = literal_rows(examples.sparkSession, enumerate(features), "column int, feature long")
     found = examples.select("text_hash", F.inline("found")).join(F.broadcast(chosen), "feature")
-    cells = found.select("text_hash", "column", "count").toArrow()
+    cells = found.selectExpr("text_hash", "column", "int(count)").toArrow()
     cells = cells.sort_by([("text_hash", "ascending"), ("column", "ascending")])
     rows = np.searchsorted(hashes, cells["text_hash"].to_numpy())
     values = _density(cells["count"].to_numpy(), sizes[rows])
