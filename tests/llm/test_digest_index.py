@@ -20,7 +20,7 @@ def test_the_job_matches_its_sql(spark, medium_data):
 
 def test_the_index_outlives_its_catalog_entry_and_a_replay_is_harmless(spark, namespace):
     name = f"{namespace}.digests"
-    first = documents(spark, ["ab", "a\v\fb", "a\r\nb", "AB", "a b"])
+    first = documents(spark, ["ab", "a\v\fb", "a\r\nb", "AB", "a\xa0b"])
     stays = [(0, 1, 3, False), (1, 1, 3, True), (2, 1, 3, False), (3, 3, 1, True), (4, 4, 1, True)]
     assert_rows(decisions(DigestIndex(spark, name, buckets=3), first), stays)
 
