@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up import plan_of
 from triplake.llm.argument_checks import violations
 from triplake.llm.tool_calls import link_tool_calls, serialize
 from triplake.session import scoped_settings
@@ -111,6 +112,25 @@ def test_a_very_long_conversation_goes_on_in_further_records(spark):
     assert said == list(map(str, range(2500)))
 
 
+def test_cutting_into_parts_changes_no_position(spark):
+    rows = [(2, 0, "user", "short", None, None)] + [(3, 0, "user", "echo", None, None)] * 40
+    for conv in (1, None):
+        rows += [asks(conv, n, call(f"b{n}", f"a{n}"), call(f"a{n}")) for n in range(6)] * 2
+        rows += [answers(conv, 9 - n, f"{name}{n}") for n in range(6) for name in "ab"]
+    log = literal_rows(spark, rows, LOG)
+    whole, cut = link_tool_calls(log, TOOLS).collect(), link_tool_calls(log, TOOLS, 4).collect()
+    assert len(cut) == 62 and all(row.part == row.position // 4 for row in cut)
+    assert all(outline(cut, conv) == outline(whole, conv) for conv in (1, 2, 3, None))
+    with pytest.raises(ValueError, match="positive"):
+        link_tool_calls(log, TOOLS, 0)
+
+
+def test_writing_the_records_adds_no_shuffle(spark):
+    events = linked(spark, [asks(1, 0, call("a")), answers(1, 1, "a")])
+    before, after = (plan_of(it).count("hashpartitioning") for it in (events, serialize(events)))
+    assert before == after > 0
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(None,) * 6, asks(None, 0, call("a")), answers(None, None, "a", "x" * 10**6)] * 2
     rows += [(None, 1, "user", text, "null", None) for text in ("tie", "tied")]

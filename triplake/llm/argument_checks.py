@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from triplake.llm.expressions import let, record
+
 Schema = Mapping[str, Any]
 
 _CHECKED = {
@@ -16,7 +18,7 @@ _CHECKED = {
     "properties", "required", "additionalProperties",
 }
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
-_TYPE_BY_FIRST_CHARACTER = {
+_TYPE_BY_OPENING = {
     "{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null",
 }
 
@@ -29,26 +31,44 @@ def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     unknown = schema.keys() - _CHECKED - _ANNOTATIONS
     if unknown or not isinstance(schema.get("additionalProperties", True), bool):
         raise ValueError(f"the schema at {path} needs checks that are not supported: {schema}")
-    broken = (F.when(fails, f"{path}: {keyword}") for keyword, fails in _checks(value, schema))
-    found = [F.array_compact(F.array(*broken)).cast("array<string>")]
-    for name, part in schema.get("properties", {}).items():
-        inner = violations(F.try_element_at(_members(value), F.lit(name)), part, f"{path}.{name}")
-        found.append(F.when(F.map_contains_key(_members(value), name), inner))
-    if "items" in schema:
-        items = F.try_variant_get(value, "$", "array<variant>")
-        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        found.append(F.array_distinct(F.flatten(each)))
-    return F.flatten(F.array_compact(F.array(*found)))
-
-
-def _checks(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
+
+    def broken(facts: Column) -> Column:
+        members, checks = facts["members"], _checks(facts, schema)
+        named = (F.when(fails, f"{path}: {keyword}") for keyword, fails in checks)
+        found = [F.array_compact(F.array(*named)).cast("array<string>")]
+        for name, part in schema.get("properties", {}).items():
+            inner = violations(F.try_element_at(members, F.lit(name)), part, f"{path}.{name}")
+            found.append(F.when(F.map_contains_key(members, name), inner))
+        if "items" in schema:
+            items = F.try_variant_get(value, "$", "array<variant>")
+            each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
+            found.append(F.array_distinct(F.flatten(each)))
+        return F.flatten(F.array_compact(F.array(*found)))
+
+    return let(_facts(value), broken)
+
+
+def _facts(value: Column) -> Column:
+    """All that the keywords ask about a value, so that it is decoded only once."""
+
+    def of(written: Column) -> Column:
+        types = (F.when(written.startswith(it), name) for it, name in _TYPE_BY_OPENING.items())
+        kind = F.coalesce(*types, F.lit("number"))
+        return record(
+            written=written,
+            kind=kind,
+            number=F.when(kind == "number", written.try_cast("double")),
+            text=F.when(kind == "string", F.try_variant_get(value, "$", "string")),
+            members=F.when(kind == "object", F.try_variant_get(value, "$", "map<string, variant>")),
+        )
+
+    return let(F.coalesce(F.to_json(value), F.lit("null")), of)
+
+
+def _checks(facts: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
     """Each keyword about the value itself, and when it is broken. Null means it does not apply."""
-    written = F.coalesce(F.to_json(value), F.lit("null"))
-    types = (F.when(written.startswith(it), name) for it, name in _TYPE_BY_FIRST_CHARACTER.items())
-    kind = F.coalesce(*types, F.lit("number"))
-    number = F.when(kind == "number", written.try_cast("double"))
-    text = F.when(kind == "string", F.try_variant_get(value, "$", "string"))
-    names = F.map_keys(_members(value))
+    written, kind, number, text = (facts[it] for it in ("written", "kind", "number", "text"))
+    names = F.map_keys(facts["members"])
 
     for keyword, rule in schema.items():
         match keyword:
@@ -74,7 +94,3 @@ def _checks(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
             case "additionalProperties" if not rule:
                 known = F.lit(list(schema.get("properties", {}))).cast("array<string>")
                 yield keyword, F.array_size(F.array_except(names, known)) > 0
-
-
-def _members(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string, variant>")

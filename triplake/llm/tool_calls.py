@@ -10,20 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.argument_checks import Schema, violations
 from triplake.llm.expressions import let, record
 from triplake.llm.running import running_total
-from triplake.operators.joins import skewed_join
+from triplake.operators.joins import lookup, skewed_join
 from triplake.storage.scratch import Scratch
 
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 _LAST_DEPTH = 2**31 - 1
 
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+def link_tool_calls(
+    messages: DataFrame, tools: Mapping[str, Schema], part_size: int = 1000
+) -> DataFrame:
     """One row for each message, call and result, with its ``position`` in the conversation.
 
     Messages keep the order of their turns. A message's calls follow it in layers: first those
@@ -31,26 +33,89 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     those, and so on. ``json`` is the row in canonical form: keys sorted at every level, no
     spaces, nulls left out. ``tools`` maps each tool's name to the schema of its arguments.
 
+    Every ``part_size`` rows of a conversation are one ``part``, so that no task gets all of a
+    very long one. The rows come partitioned by part, and :func:`serialize` shuffles nothing.
+
     Nothing is dropped for being wrong; ``errors`` says what is. Calls in or behind a cycle come
     last in their message. If an id is used twice, the first call gets the first result. Repeated
     rows count once, tied turns are ordered by a hash of their content, null turns come last, a
     null text is empty, and the rows with a null ``conv_id`` are one conversation.
     """
-    scratch = Scratch(messages.sparkSession)
-    events = scratch.keep(_events(messages, tools))
-    # The texts stay behind until the order is known.
-    slim = events.select("conv_id", "place", "kind", "call_id", _key("call_id"))
+    if part_size < 1:
+        raise ValueError("part_size must be positive")
+    scratch, log = Scratch(messages.sparkSession), _parsed(messages)
+    is_result = F.col("role").eqNullSafe("tool")
+    calls = F.transform("calls", lambda call, index: _call(call, index, tools))
+    own = F.flatten(F.array_compact(F.array(F.when(is_result, F.array(_message())), calls)))
+    # Only calls and results take part in the linking. All other texts go straight to their part.
+    exchanges = scratch.keep(log.select("conv_id", F.inline(own)))
+    spoken = log.where(~is_result).select("conv_id", _message().alias("it"))
+    spoken = spoken.select("conv_id", "it.*").withColumn("slot", F.col("place"))
+    linked = _linked(exchanges, scratch)
+    events = linked.unionByName(spoken.select(linked.columns))
+
+    counted = messages.select("conv_id").union(exchanges.where("kind = 'call'").select("conv_id"))
+    sizes = counted.groupBy("conv_id").count()
+    long_ones = scratch.keep(sizes.where(F.col("count") > part_size).select(_conversation()))
+    parted = _with_parts(events, long_ones, part_size, scratch)
+
+    # Only repeats of one row have the same slot.
+    in_order = Window.partitionBy("conv_id", "part").orderBy("slot")
+    numbered = parted.withColumns(
+        {
+            "position": F.col("part") * part_size + F.dense_rank().over(in_order) - 1,
+            "repeat": F.row_number().over(in_order) > F.rank().over(in_order),
+        }
+    )
+    return numbered.where(~F.col("repeat")).select(
+        "conv_id", "part", "position", "kind", "call_id", "json", "errors"
+    )
+
+
+def serialize(events: DataFrame) -> DataFrame:
+    """The rows of :func:`link_tool_calls` as one canonical JSON record for each conversation.
+
+    A long one has a record for each ``part``, so that no record is unbounded. Each has
+    ``n_messages``, ``n_calls``, ``errors`` and ``valid``.
+    """
+    parts = events.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("position", "json"))).alias("rows"),
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("kind") == "call").alias("n_calls"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"),
+    )
+    written = F.format_string('{"messages":[%s]}', F.array_join("rows.json", ","))
+    return parts.withColumns({"valid": F.size("errors") == 0, "json": written}).drop("rows")
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """The log with each row's rank as a ``message``, its ``calls`` and their ``depths``."""
+    fields = ("role", "text", "tool_calls", "tool_call_id")
+    given = {name: F.col(name) if name in messages.columns else F.lit(None) for name in fields}
+    log = messages.select("conv_id", "turn", *(given[it].cast("string").alias(it) for it in fields))
+    tie = F.xxhash64(*fields, *map(F.isnull, fields))
+    return (
+        log.fillna({"text": ""})
+        .withColumn("message", record(last=F.isnull("turn"), turn=F.col("turn"), tie=tie))
+        .withColumn("calls", F.from_json("tool_calls", _CALLS))
+        .withColumn("depths", _depths(F.col("calls")))
+    )
+
+
+def _linked(exchanges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Calls and results with their faults of linking, and a ``slot`` that puts answers in place."""
+    keyed = exchanges.select("*", _key("call_id"), _event())
 
     def firsts(kind: str) -> DataFrame:
-        named = slim.where((F.col("kind") == kind) & F.isnotnull("call_id"))
+        named = keyed.where((F.col("kind") == kind) & F.isnotnull("call_id"))
         return named.groupBy("key").agg(F.min("place").alias(kind))
 
     links = scratch.keep(firsts("call").join(firsts("result").hint("shuffle_hash"), "key", "full"))
-    needs = events.select("conv_id", "place", F.explode("needs").alias("needed"))
-    unmet = (
+    needs = exchanges.select("conv_id", "place", F.explode("needs").alias("needed"))
+    unmet = scratch.keep(
         skewed_join(needs.select("*", _key("needed")), links, "key")
         .where("call IS NULL OR result IS NULL OR call.message > place.message")
-        .select(_event(), F.lit(True).alias("unmet"))
+        .select(_event(), F.lit("unmet_dependency").alias("unmet"))
         .distinct()
     )
 
@@ -63,51 +128,38 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         .when(is_result & F.isnull("call"), "orphan_result")
         .when(is_result & ~answers, "duplicate_result")
     )
-    linked = skewed_join(slim, links, "key").select(
-        "conv_id", _event(), slot.alias("slot"), link_error.alias("link_error")
+    errors = F.concat("errors", F.array_compact(F.array(link_error, "unmet")))
+    return skewed_join(lookup(keyed, unmet, "event"), links, "key").select(
+        "conv_id", slot.alias("slot"), "kind", "call_id", "json", errors.alias("errors")
     )
-    ordered = _numbered(linked.distinct(), scratch).drop("conv_id").join(unmet, "event", "left")
-
-    more = F.array_compact(F.array("link_error", F.when(F.col("unmet"), "unmet_dependency")))
-    whole = events.select("*", _event()).dropDuplicates(["event"]).join(ordered, "event")
-    errors = F.concat("errors", more).alias("errors")
-    return whole.select("conv_id", "position", "kind", "call_id", "json", errors)
-
 
-def serialize(events: DataFrame, part_size: int = 1000) -> DataFrame:
-    """The rows of :func:`link_tool_calls` as one canonical JSON record for each conversation.
 
-    One with more than ``part_size`` rows goes on in further records, numbered in ``part``, so
-    that no record is unbounded. Each has ``n_messages``, ``n_calls``, ``errors`` and ``valid``.
-    """
-    parts = events.groupBy("conv_id", F.expr(f"position div {int(part_size)}").alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "json"))).alias("rows"),
-        F.count("*").alias("n_messages"),
-        F.count_if(F.col("kind") == "call").alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"),
+def _with_parts(
+    events: DataFrame, long_ones: DataFrame, part_size: int, scratch: Scratch
+) -> DataFrame:
+    """Add ``part``. That is 0 but in the long conversations, which are numbered across tasks."""
+    whole = events.withColumn("part", F.lit(0).cast("long"))
+    if long_ones.isEmpty():
+        return whole
+    short, long = (
+        lookup(whole.select("*", _conversation()), long_ones, "conversation", how)
+        for how in ("left_anti", "left_semi")
     )
-    record = F.format_string('{"messages":[%s]}', F.array_join("rows.json", ","))
-    return parts.withColumns({"valid": F.size("errors") == 0, "json": record}).drop("rows")
-
-
-def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """Each message and each of its calls, with its ``place`` and what is wrong with it alone."""
-    fields = ("role", "text", "tool_calls", "tool_call_id")
-    given = {name: F.col(name) if name in messages.columns else F.lit(None) for name in fields}
-    log = messages.select("conv_id", "turn", *(given[it].cast("string").alias(it) for it in fields))
-    log = log.fillna({"text": ""})
-    tie = F.xxhash64(F.to_json(F.struct(*fields)))
-    message = record(last=F.isnull("turn"), turn=F.col("turn"), tie=tie)
-    parsed = (
-        log.withColumn("message", message)
-        .withColumn("calls", F.from_json("tool_calls", _CALLS))
-        .withColumn("depths", _depths(F.col("calls")))
+    ranked = running_total(long.distinct(), ["conv_id", "slot"], F.lit(1), "rank", scratch)
+    ranked = scratch.keep(ranked)
+    starts = scratch.keep(ranked.groupBy("conversation").agg(F.min("rank").alias("first")))
+    cut = lookup(ranked, starts, "conversation", "inner").withColumn(
+        "part", F.expr(f"(rank - first) div {int(part_size)}")
     )
+    return short.select(whole.columns).unionByName(cut.select(whole.columns))
 
+
+def _message() -> Column:
+    """A row of the log without its calls: its ``place``, and what is wrong with it alone."""
     answered = F.when(F.col("role") == "tool", F.col("tool_call_id"))
     unreadable = F.isnull("calls") & ~F.col("tool_calls").rlike(r"^\s*(null)?\s*$")
     canonical = record(content=F.col("text"), role=F.col("role"), tool_call_id=answered)
-    itself = record(
+    return record(
         place=_place(F.lit(-1), F.lit(0)),
         kind=F.when(F.col("role") == "tool", "result").otherwise("message"),
         call_id=answered,
@@ -115,39 +167,40 @@ def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         json=F.to_json(canonical),
         errors=_flags(missing_role=F.isnull("role"), malformed_calls=unreadable),
     )
-    calls = F.transform("calls", lambda call, index: _call(call, index, tools))
-    both = F.concat(F.array(itself), F.coalesce(calls, F.array()))
-    return parsed.select("conv_id", F.inline(both))
 
 
 def _call(call: Column, index: Column, tools: Mapping[str, Schema]) -> Column:
+    """One of a message's calls: its ``place``, and what is wrong with it alone."""
     depth, name = F.col("depths")[index], call["name"]
-    arguments = F.try_parse_json(F.coalesce(call["arguments"], F.lit("{}")))
     needs = F.sort_array(F.array_distinct(F.array_compact(call["depends_on"])))
-    canonical = record(
-        arguments=F.coalesce(arguments, call["arguments"].cast("variant")),
-        depends_on=F.when(F.array_size(needs) > 0, needs),
-        id=call["id"],
-        name=name,
-    )
-    faults = _flags(
-        missing_id=call["id"].isNull(),
-        unknown_tool=name.isNull() | ~name.isin(list(tools)),
-        malformed_arguments=arguments.isNull(),
-        cyclic_dependency=depth.isNull(),
-    )
-    checks = (
-        F.when((name == tool) & arguments.isNotNull(), violations(arguments, schema))
-        for tool, schema in tools.items()
-    )
-    return record(
-        place=_place(F.coalesce(depth, F.lit(_LAST_DEPTH)), index),
-        kind=F.lit("call"),
-        call_id=call["id"],
-        needs=needs,
-        json=F.to_json(record(role=F.col("role"), tool_call=canonical)),
-        errors=F.concat(faults, F.coalesce(*checks, F.array())),
-    )
+
+    def described(arguments: Column) -> Column:
+        canonical = record(
+            arguments=F.coalesce(arguments, call["arguments"].cast("variant")),
+            depends_on=F.when(F.array_size(needs) > 0, needs),
+            id=call["id"],
+            name=name,
+        )
+        faults = _flags(
+            missing_id=call["id"].isNull(),
+            unknown_tool=name.isNull() | ~name.isin(list(tools)),
+            malformed_arguments=arguments.isNull(),
+            cyclic_dependency=depth.isNull(),
+        )
+        checks = (
+            F.when((name == tool) & arguments.isNotNull(), violations(arguments, schema))
+            for tool, schema in tools.items()
+        )
+        return record(
+            place=_place(F.coalesce(depth, F.lit(_LAST_DEPTH)), index),
+            kind=F.lit("call"),
+            call_id=call["id"],
+            needs=needs,
+            json=F.to_json(record(role=F.col("role"), tool_call=canonical)),
+            errors=F.concat(faults, F.coalesce(*checks, F.array())),
+        )
+
+    return let(F.try_parse_json(F.coalesce(call["arguments"], F.lit("{}"))), described)
 
 
 def _depths(calls: Column) -> Column:
@@ -173,19 +226,14 @@ def _depths(calls: Column) -> Column:
     return F.aggregate(F.transform(calls, lambda _, index: index), unsettled, next_layer)
 
 
-def _numbered(events: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``position``, from 0 by ``slot``, without bringing a conversation into one task."""
-    ranked = scratch.keep(running_total(events, ["conv_id", "slot"], F.lit(1), "rank", scratch))
-    ranked = ranked.withColumn("conversation", F.struct("conv_id"))
-    starts = ranked.groupBy("conversation").agg(F.min("rank").alias("first"))
-    joined = skewed_join(ranked, starts, "conversation", "inner")
-    return joined.withColumn("position", F.col("rank") - F.col("first"))
-
-
 def _place(depth: Column, index: Column) -> Column:
     return record(message=F.col("message"), depth=depth, answer=F.lit(False), index=index)
 
 
+def _conversation() -> Column:
+    return F.struct("conv_id").alias("conversation")
+
+
 def _key(call_id: str) -> Column:
     return F.struct("conv_id", F.col(call_id).alias("id")).alias("key")
 
