@@ -35,6 +35,7 @@ LOOK_ALIKES = [
     "(015) 555-0134", "256.1.1.1", "1.2.3.4.5", "01.2.3.4", "1985-02-29", "x4111111111111111",
     "version 2.0", "me@home",
 ]
+DATE_LAYOUTS = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%d %b %Y", "%d-%b-%Y", "%b %d, %Y"]
 
 
 def passes_luhn(number):
@@ -117,3 +118,18 @@ def test_odd_rows_and_an_empty_table(spark):
     assert pseudonymize(documents(spark, []), "one secret").isEmpty()
     with pytest.raises(ValueError, match="secret"):
         pseudonymize(docs, "")
+
+
+@pytest.mark.parametrize(("day_first", "slashed"), [(False, "%m/%d/%Y"), (True, "%d/%m/%Y")])
+def test_a_day_has_one_pseudonym_in_every_layout(spark, day_first, slashed):
+    def written(day):
+        dates = (day.strftime(layout) for layout in [*DATE_LAYOUTS, slashed])
+        return "; ".join([*dates, "30 Feb 1984", "12 Man 1984", "Apr 31, 1984", "1984/13/01"])
+
+    days = [date(1984, 2, 29), date(2001, 5, 3)]
+    docs = documents(spark, map(written, days))
+    hidden = [row.text for row in sorted(pseudonymize(docs, "key", day_first=day_first).collect())]
+    for day, text in zip(days, hidden, strict=True):
+        assert text == written(date.fromisoformat(text[:10])) != written(day)
+    back = pseudonymize(documents(spark, hidden), "key", restore=True, day_first=day_first)
+    assert [row.text for row in sorted(back.collect())] == list(map(written, days))

@@ -37,28 +37,33 @@ class Format(NamedTuple):
     pseudonym: Callable[[Column, Permutation], Column]
 
 
-def pseudonymize(docs: DataFrame, secret: str, restore: bool = False) -> DataFrame:
+def pseudonymize(
+    docs: DataFrame, secret: str, restore: bool = False, day_first: bool = False
+) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` with pseudonyms, and what was put in.
 
     ``pseudonyms`` lists the ``kind`` and ``value`` of each, and ``n_replaced`` counts them.
     Look-alikes that fail their check stay, and a text keeps its length. A null text comes back
     empty, and repeated rows come back alike. With ``restore``, the same secret undoes it all.
+    ``day_first`` says that ``03/04/2020`` is in April; read the other way, ``29/02/1984`` stays.
 
     A digest of the secret is part of the query plan, so guard event logs like the secret itself.
     """
     if not secret:
         raise ValueError("the secret must not be empty")
+    slashed = partial(_date, "dd/MM/yyyy" if day_first else "MM/dd/yyyy")
+    formats = (*FORMATS, Format("date", rf"\d\d/\d\d/{_YEAR}(?!\d)", slashed))
 
     def replacement(value: Column) -> Column:
         options = []
-        for kind, pattern, pseudonym in FORMATS:
+        for kind, pattern, pseudonym in formats:
             key = F.lit(hashlib.sha256(f"{kind}:{secret}".encode()).hexdigest())
             new = pseudonym(value, partial(permute, key=key, inverse=restore))
             described = F.struct(F.lit(kind).alias("kind"), new.alias("value"))
             options.append(F.when(value.rlike(f"^(?:{pattern})$"), described))
         return F.coalesce(*options)
 
-    anything = rf"(?<!\w)(?:{'|'.join(each.pattern for each in FORMATS)})"
+    anything = rf"(?<!\w)(?:{'|'.join(each.pattern for each in formats)})"
     text = F.col("text")
     # Every format has a digit or an at sign, and looking for those is far quicker.
     candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(anything), 0))
@@ -213,6 +218,7 @@ def _interleave(parts: Column, fillers: Column) -> Column:
 
 
 _YEAR = r"(?:19|20)\d\d"
+_MONTH = "[ADFJMNOS][a-z]{2}"
 
 # Where several patterns match at one place, the first counts.
 FORMATS = (
@@ -223,7 +229,10 @@ FORMATS = (
     ),
     Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{0,2}\d)?\b", _iban),
     Format("date", rf"{_YEAR}-\d\d-\d\d(?!\d)", partial(_date, "yyyy-MM-dd")),
-    Format("date", rf"\d\d/\d\d/{_YEAR}(?!\d)", partial(_date, "MM/dd/yyyy")),
+    Format("date", rf"{_YEAR}/\d\d/\d\d(?!\d)", partial(_date, "yyyy/MM/dd")),
+    Format("date", rf"\d\d {_MONTH} {_YEAR}(?!\d)", partial(_date, "dd MMM yyyy")),
+    Format("date", rf"\d\d-{_MONTH}-{_YEAR}(?!\d)", partial(_date, "dd-MMM-yyyy")),
+    Format("date", rf"{_MONTH} \d\d, {_YEAR}(?!\d)", partial(_date, "MMM dd, yyyy")),
     Format("date", rf"\d\d\.\d\d\.{_YEAR}(?!\d)", partial(_date, "dd.MM.yyyy")),
     Format("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _ipv4),
     Format("ssn", r"\d{3}-\d\d-\d{4}\b", _social_security_number),
