@@ -25,7 +25,7 @@ from triplake.llm.components import component_roots
 from triplake.llm.words import map_texts
 from triplake.operators.joins import skewed_join
 from triplake.session import shuffle_partitions
-from triplake.storage.scratch import Scratch
+from triplake.storage.scratch import Scratch, materialize
 
 _BITS = 64
 # The seed of Spark's own xxhash64.
@@ -43,22 +43,23 @@ def find_near_duplicates(
     the least id in its group; ``component_size``; and ``kept``, true for that one document of
     each group. A null id ranks last. Texts without words have fingerprint 0, and link like any.
     """
-    scratch = Scratch(docs.sparkSession)
-    documents = scratch.keep(fingerprints(docs, shingle_words))
-    distinct = scratch.keep(
-        documents.groupBy("fingerprint").agg(
-            F.min(corpus.precedence()).alias("first"), F.count("*").alias("size")
+    documents = materialize(fingerprints(docs, shingle_words))
+    with Scratch(docs.sparkSession) as scratch:
+        distinct = scratch.keep(
+            documents.groupBy("fingerprint").agg(
+                F.min(corpus.precedence()).alias("first"), F.count("*").alias("size")
+            )
         )
-    )
-    roots = component_roots(near_links(distinct, max_distance)).toDF("fingerprint", "root")
-    linked = scratch.keep(
-        distinct.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
+        roots = component_roots(near_links(distinct, max_distance)).toDF("fingerprint", "root")
+        linked = scratch.keep(
+            distinct.join(roots, "fingerprint", "left").withColumn(
+                "root", F.coalesce("root", "fingerprint")
+            )
         )
-    )
-    groups = linked.groupBy("root").agg(F.min("first").alias("first"), F.sum("size").alias("size"))
-    named = skewed_join(linked.select("fingerprint", "root"), groups, "root", "inner")
-    return skewed_join(documents, scratch.keep(named), "fingerprint", "inner").select(
+        totals = F.min("first").alias("first"), F.sum("size").alias("size")
+        members, groups = linked.select("fingerprint", "root"), linked.groupBy("root").agg(*totals)
+        named = materialize(skewed_join(members, groups, "root", "inner"))
+    return skewed_join(documents, named, "fingerprint", "inner").select(
         *corpus.IDENTITY,
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
