@@ -166,6 +166,33 @@ def test_an_index_over_next_to_nothing(spark, namespace, texts):
     assert_rows(hits, [(1, place + 1, place, 1.0) for place in range(min(texts.count("same"), 2))])
 
 
+def test_the_index_follows_its_store(spark, namespace, tmp_path):
+    questions = [(n, None, word) for n, word in enumerate(["apple", "quince", "zebra"])]
+
+    def found_after(name, texts, drop):
+        folder = tmp_path / name
+        delivered = notes(spark, *texts).withColumn("url", F.col("text"))
+        delivered.write.parquet(str(folder / "release_notes.parquet"))
+        literal_rows(spark, questions, QUESTIONS).write.parquet(str(folder / "questions.parquet"))
+        jobs.ingest_note_embeddings(spark, str(folder), drop=drop, namespace=namespace)
+        hits = jobs.retrieve_notes_approx(spark, str(folder), namespace=namespace)
+        return sorted(hit[:2] for hit in hits.collect())
+
+    index = NoteIndex(spark, f"{namespace}.note_embeddings_word_counts_index")
+    first = ["apple pear", "plum fig"]
+    assert found_after("first", first, drop=True) == [(0, 0)]
+    written = set(index.vectors.read().inputFiles())
+
+    questions[1] = (1, None, "quince fig")
+    grown = [*first, "fig quince", None]
+    assert found_after("grown", grown, drop=False) == [(0, 0), (1, 1), (1, 2)]
+    assert written < (extended := set(index.vectors.read().inputFiles()))
+    index.catch_up(spark.table(f"{namespace}.note_embeddings_word_counts"))
+    assert set(index.vectors.read().inputFiles()) == extended
+
+    assert found_after("replaced", ["zebra"], drop=True) == [(2, 0)]
+
+
 def test_the_callers_chat_model_gets_whole_prompts(spark, namespace):
     def load_model():
         return lambda requests: [f"{len(r.context)}:{r.full_prompt}" for r in requests]

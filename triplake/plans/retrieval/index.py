@@ -15,10 +15,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.operators.joins import lookup
 from triplake.plans.retrieval.embedders import WORD_COUNTS, Embedder
 from triplake.plans.retrieval.store import embed_questions, nearest_notes
 from triplake.sources.literals import literal_rows
 from triplake.storage.layouts import ByColumn
+from triplake.storage.lease import sole_writer
 from triplake.storage.scratch import Scratch, materialize
 from triplake.storage.tables import Table
 
@@ -44,12 +46,27 @@ class NoteIndex:
 
     def build(self, stored: DataFrame) -> None:
         """Create or replace the index from a store's rows."""
-        notes = stored.select("note_id", "vector").where(F.exists("vector", lambda x: x != 0))
-        placed, centres = _clustered(notes)
+        placed, centres = _clustered(_searchable(stored))
         self.vectors.replace(placed.hint("rebalance", "cell"))
         schema = "cell bigint, centre array<double>"
         self.cells.replace(literal_rows(self.spark, enumerate(centres), schema))
 
+    def catch_up(self, stored: DataFrame) -> None:
+        """Add the notes that a store has gained, each to the cell whose centre is nearest it.
+
+        Earlier files and the centres stay, so :meth:`build` again once the store has grown by
+        much, or has been replaced. An index without any cell is built.
+        """
+        with sole_writer(self.vectors):
+            if not self.cells.exists() or self.cells.read().isEmpty():
+                self.build(stored)
+                return
+            with Scratch(self.spark) as scratch:
+                indexed = self.vectors.read().select("note_id")
+                new = scratch.keep(lookup(_searchable(stored), indexed, "note_id", "left_anti"))
+                if not new.isEmpty():
+                    self.vectors.append(self._placed(new, scratch).hint("rebalance", "cell"))
+
     def search(
         self,
         questions: DataFrame,
@@ -76,6 +93,17 @@ class NoteIndex:
         cells = F.collect_list(F.col("note_id").cast("int")).alias("cells")
         return embedded.join(nearest.groupBy("question_id").agg(cells), "question_id")
 
+    def _placed(self, notes: DataFrame, scratch: Scratch) -> DataFrame:
+        """The notes with their ``cell``. One that is like no centre at all goes to the first."""
+        centres = self.cells.read().toDF("note_id", "vector")
+        nearest = nearest_notes(centres, notes.toDF("question_id", "vector"), 1)
+        cells = scratch.keep(nearest.select("question_id", "note_id").toDF("note_id", "cell"))
+        return lookup(notes, cells, "note_id").fillna({"cell": 0})
+
+
+def _searchable(stored: DataFrame) -> DataFrame:
+    return stored.select("note_id", "vector").where(F.exists("vector", lambda x: x != 0))
+
 
 def _clustered(notes: DataFrame) -> tuple[DataFrame, list[list[float]]]:
     """The notes with their ``cell``, by k-means on all their directions, and the cells' centres.

@@ -2,7 +2,8 @@
 
 The jobs that need a model take a function that loads it, and fall back on an offline stand-in.
 Each embedder has a store of its own, in a new namespace unless ``namespace`` names one. Only the
-two embedding jobs rewrite a store. The others use it as it is, and fill it only if it is absent.
+two embedding jobs rewrite a store, and they keep its index, if it has one, in step. The others use
+it as it is, and fill it only if it is absent.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def ingest_note_embeddings(
     """Embed all release notes into the store, and return its weights per note and dimension."""
     embedder = _embedder(embedding)
     table = store.table_of(spark, namespace or fresh_namespace(spark), embedder)
-    store.ingest(_notes(spark, data_dir), table, embedder, drop=drop)
+    _ingest(_notes(spark, data_dir), table, embedder, drop)
     return store.weights(table.read())
 
 
@@ -50,7 +51,7 @@ def model_note_embeddings(
     """Replace a model's store with every release note as that embedding model sees it."""
     embedder = model_embedder(load_model)
     table = store.table_of(spark, namespace or fresh_namespace(spark), embedder)
-    store.ingest(_notes(spark, data_dir), table, embedder)
+    _ingest(_notes(spark, data_dir), table, embedder, drop=True)
     return table.read().select("note_id", "url", F.col("vector").alias("embedding"))
 
 
@@ -94,12 +95,12 @@ def retrieve_notes_approx(
 ) -> DataFrame:
     """Nearly each question's nearest release notes, from a reusable index over the store.
 
-    The index is built if it is absent, or with ``rebuild`` after the store has changed. A question
+    The index is built if it is absent, or with ``rebuild`` once the store has grown. A question
     reads ``probes`` of its cells; by default 1.5 times the root of their number.
     """
     embedder = _embedder(embedding)
     table = _filled(spark, data_dir, namespace, embedder)
-    index = NoteIndex(spark, f"{table.name}_index")
+    index = _index_of(table)
     if rebuild or not index.cells.exists():
         index.build(table.read())
     return index.search(_questions(spark, data_dir), limit, probes, embedder).drop("rank")
@@ -159,6 +160,18 @@ def _embedder(embedding: LoadEmbedding | None) -> Embedder:
     return model_embedder(embedding) if embedding else WORD_COUNTS
 
 
+def _index_of(table: Table) -> NoteIndex:
+    return NoteIndex(table.spark, f"{table.name}_index")
+
+
+def _ingest(notes: DataFrame, table: Table, embedder: Embedder, drop: bool) -> None:
+    store.ingest(notes, table, embedder, drop=drop)
+    index = _index_of(table)
+    if index.cells.exists():
+        update = index.build if drop else index.catch_up
+        update(table.read())
+
+
 def _filled(spark: SparkSession, data_dir: str, namespace: str | None, embedder: Embedder) -> Table:
     table = store.table_of(spark, namespace or fresh_namespace(spark), embedder)
     if not table.exists():
