@@ -237,6 +237,13 @@ def test_the_chat_jobs_send_everything_to_the_callers_model(spark, awkward, job)
         assert row.answer == (sent if (row.prompt or "").strip() else None)
 
 
+@pytest.mark.parametrize("job", [jobs.plain_chat_answers, jobs.grounded_chat_answers])
+def test_the_default_quotes_need_no_model_call(spark, small_data, monkeypatch, job):
+    expected = job(spark, small_data, load_model=offline_models.quoting_model).collect()
+    monkeypatch.delattr(chat, "answer")
+    assert sorted(job(spark, small_data).collect()) == sorted(expected)
+
+
 def test_model_embeddings_depend_on_the_text_alone(spark, awkward):
     texts = dict(read_table(spark, awkward, "release_notes").select("note_id", "text").collect())
     rows, by_text = jobs.model_note_embeddings(spark, awkward).collect(), {}

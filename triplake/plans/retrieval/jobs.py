@@ -18,7 +18,8 @@ from triplake.plans.retrieval import chat, store
 from triplake.plans.retrieval.chat import ChatModel
 from triplake.plans.retrieval.embedders import WORD_COUNTS, Embedder, EmbeddingModel, model_embedder
 from triplake.plans.retrieval.index import NoteIndex
-from triplake.plans.retrieval.offline_models import quoting_model, spelling_model
+from triplake.plans.retrieval.offline_models import spelling_model
+from triplake.plans.retrieval.quoting import quoted_answers
 from triplake.sources.dataset import read_table
 from triplake.storage.scratch import materialize
 from triplake.storage.tables import Table, fresh_namespace
@@ -123,7 +124,7 @@ def grounded_chat_answers(
     spark: SparkSession,
     data_dir: str,
     *,
-    load_model: Callable[[], ChatModel] = quoting_model,
+    load_model: Callable[[], ChatModel] | None = None,
     embedding: LoadEmbedding | None = None,
     limit: int = 3,
     namespace: str | None = None,
@@ -131,7 +132,7 @@ def grounded_chat_answers(
     """A chat model's answer to every question, given the release notes retrieved for it."""
     answers = Table(spark, f"{namespace or fresh_namespace(spark)}.grounded_answers")
     prompts = _grounded(spark, data_dir, answers.namespace, _embedder(embedding), limit)
-    chat.answer(prompts, load_model, answers)
+    _answer(prompts, load_model, answers)
     return answers.read()
 
 
@@ -139,15 +140,22 @@ def plain_chat_answers(
     spark: SparkSession,
     data_dir: str,
     *,
-    load_model: Callable[[], ChatModel] = quoting_model,
+    load_model: Callable[[], ChatModel] | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
     """A chat model's answer to every question without any notes, to compare grounded ones with."""
     answers = Table(spark, f"{namespace or fresh_namespace(spark)}.plain_answers")
-    chat.answer(chat.assemble(_questions(spark, data_dir)), load_model, answers)
+    _answer(chat.assemble(_questions(spark, data_dir)), load_model, answers)
     return answers.read().drop("note_ids")
 
 
+def _answer(prompts: DataFrame, load_model: Callable[[], ChatModel] | None, answers: Table) -> None:
+    if load_model is None:
+        answers.replace(quoted_answers(materialize(prompts)))
+    else:
+        chat.answer(prompts, load_model, answers)
+
+
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "release_notes")
 
