@@ -4,15 +4,17 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, duck
 from tests.made_up import plan_of
 from triplake.operators import nearest
-from triplake.plans.retrieval import chat, jobs, offline_models, store
+from triplake.plans.retrieval import chat, embedders, jobs, offline_models, store
 from triplake.plans.retrieval.embedders import model_embedder, word_counts
 from triplake.plans.retrieval.index import NoteIndex
 from triplake.plans.retrieval.retries import with_retries
@@ -122,6 +124,22 @@ def test_nearest_equals_scoring_every_pair(spark, monkeypatch, query_block):
     assert_rows(hits, expected)
 
 
+def test_counting_words_takes_no_more_memory_in_a_larger_batch():
+    def working_memory(copies):
+        texts = pa.array(["ab cd " * 2000, None, "", "Ab"] * copies)
+        tracemalloc.start()
+        try:
+            vectors = embedders._count_words(texts)
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert list(map(sum, vectors.to_pylist())) == [4000, 0, 0, 1] * copies
+        return peak - vectors.nbytes
+
+    smaller = working_memory(100)
+    assert working_memory(1000) < 1.5 * smaller
+
+
 def test_the_index_finds_most_true_hits_in_a_small_part_of_the_store(spark, large_data, namespace):
     truth = defaultdict(dict)
     with duck(large_data) as db:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,9 @@ EmbeddingModel = Callable[[Sequence[str]], Sequence[Sequence[float]]]
 
 WORD_DIMENSIONS = 256
 
+# The bytes of texts and vectors handled at once. Counting takes many times as much memory.
+_CHUNK_BYTES = 2**19
+
 # Maps ASCII letters and digits to their lower case, and every other byte to a space.
 _WORD_BYTES = bytes(
     ord(chr(byte).lower()) if byte < 128 and chr(byte).isalnum() else ord(" ")
@@ -42,7 +45,7 @@ def word_counts(text: Column) -> Column:
     """The offline embedder: 256 word counts, a word's dimension being the first byte of its MD5.
 
     Words are runs of ASCII letters and digits, lower-cased. A null or wordless text gives zeros.
-    An Arrow batch hashes each distinct word once, where column expressions would hash every
+    A chunk of texts hashes each distinct word once, where column expressions would hash every
     occurrence and then search the words again for each dimension.
     """
     return F.arrow_udf(_count_words, "array<int>")(text)
@@ -81,6 +84,16 @@ def vector_length(vector: str) -> Column:
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
+    counts = np.empty((len(texts), WORD_DIMENSIONS), np.int32)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + counts.itemsize * WORD_DIMENSIONS
+    starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // _CHUNK_BYTES, prepend=-1))
+    for start, end in pairwise([*starts, len(texts)]):
+        counts[start:end] = _chunk_counts(texts[start:end])
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * WORD_DIMENSIONS
+    return pa.ListArray.from_arrays(offsets, counts.ravel())
+
+
+def _chunk_counts(texts: pa.Array) -> np.ndarray:
     raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     spaced = pa.array([text.translate(_WORD_BYTES) for text in raw], pa.large_string())
     words = pc.ascii_split_whitespace(spaced)
@@ -97,9 +110,7 @@ def _count_words(texts: pa.Array) -> pa.Array:
     )
     rows = pc.list_parent_indices(words).to_numpy()
     slots = rows * width + dimensions[encoded.indices.to_numpy()]
-    counts = np.bincount(slots, minlength=len(texts) * width).reshape(-1, width)[:, :-1]
-    offsets = np.arange(len(texts) + 1, dtype=np.int32) * WORD_DIMENSIONS
-    return pa.ListArray.from_arrays(offsets, counts.astype(np.int32).ravel())
+    return np.bincount(slots, minlength=len(texts) * width).reshape(-1, width)[:, :-1]
 
 
 def _pooled_vectors(
