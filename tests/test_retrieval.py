@@ -140,6 +140,25 @@ def test_counting_words_takes_no_more_memory_in_a_larger_batch():
     assert working_memory(1000) < 1.5 * smaller
 
 
+@pytest.mark.parametrize("drop", [True, False])
+def test_a_larger_table_reaches_the_embedder_in_no_larger_batches(spark, namespace, drop):
+    def batch_sizes(texts: pa.Array) -> pa.Array:
+        return pa.array([[len(texts)]] * len(texts), pa.list_(pa.int32()))
+
+    embedder = embedders.Embedder("batch_sizes", F.arrow_udf(batch_sizes, "array<int>"))
+    table = store.table_of(spark, namespace, embedder)
+
+    def largest_batch(count):
+        ids = spark.range(count, numPartitions=1).toDF("note_id")
+        notes = ids.withColumn("text", F.concat("note_id", F.lit(" ab cd" * 1000)))
+        store.ingest(notes, table, embedder, drop=drop)
+        assert table.read().count() == count
+        return table.read().agg(F.max(F.col("vector")[0])).first()[0]
+
+    smaller = largest_batch(500)
+    assert largest_batch(5000) < 1.1 * smaller
+
+
 def test_the_index_finds_most_true_hits_in_a_small_part_of_the_store(spark, large_data, namespace):
     truth = defaultdict(dict)
     with duck(large_data) as db:

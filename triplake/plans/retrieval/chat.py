@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from triplake.operators.joins import lookup
 from triplake.plans.retrieval.embedders import model_name
 from triplake.plans.retrieval.retries import with_retries
+from triplake.session import small_batches
 from triplake.storage.scratch import materialize
 from triplake.storage.tables import Table
 
@@ -34,7 +35,9 @@ ChatModel = Callable[[Sequence[ChatRequest]], Sequence[str]]
 
 def with_note_columns(hits: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
     """Add some of the store's columns to each hit, without shuffling the store if hits are few."""
-    return lookup(stored.select("note_id", *columns), materialize(hits), "note_id", "inner")
+    with small_batches(hits.sparkSession):
+        found = materialize(hits)
+    return lookup(stored.select("note_id", *columns), found, "note_id", "inner")
 
 
 def assemble(questions: DataFrame, hits: DataFrame | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from triplake.operators.joins import lookup
 from triplake.operators.nearest import nearest
 from triplake.operators.ranking import first_per_group
 from triplake.plans.retrieval.embedders import WORD_COUNTS, Embedder, vector_length
+from triplake.session import small_batches
 from triplake.storage.lease import sole_writer
 from triplake.storage.tables import Table
 
@@ -39,9 +40,10 @@ def ingest(
     """
     vector = embedder(F.col("text"))
     if drop:
-        store.replace(documents.select("*", vector))
+        with small_batches(documents.sparkSession):
+            store.replace(documents.select("*", vector))
         return
-    with sole_writer(store):
+    with sole_writer(store), small_batches(documents.sparkSession):
         store.create_if_absent(documents.select("*", vector).schema)
         _require_filled_by(embedder, store.read())
         new = lookup(documents, store.read().select("note_id"), "note_id", "left_anti")
