@@ -9,7 +9,7 @@ from tests.comparing import assert_rows
 from tests.made_up import header, land, line, trip, trip_rows, write_trips
 from triplake.feeds import YELLOW
 from triplake.months import Month
-from triplake.plans.loads import exports, one_per_trip, parquet_landing, refresh
+from triplake.plans.loads import exports, jobs, one_per_trip, parquet_landing, refresh
 from triplake.session import scoped_settings
 from triplake.sources.literals import literal_rows
 from triplake.storage.database import DatabaseTable, default_connection
@@ -48,6 +48,18 @@ def test_ingest_binds_by_header_name_into_a_database(spark, landing):
     assert_rows(target.read(), [(0, *(trip()[name] for name in YELLOW.columns))])
 
 
+@pytest.fixture(params=["file:", "file://"])
+def shared_folder_as_uri(request, tmp_path, monkeypatch):
+    folder = f"{request.param}{tmp_path}/shared"
+    monkeypatch.setattr("triplake.storage.scratch.shared_folder", lambda _: folder)
+
+
+def test_export_to_an_embedded_database_under_a_file_uri(spark, tmp_path, shared_folder_as_uri):
+    write_trips(tmp_path / "yellow_trips.parquet", [trip(), trip(), trip(total_amount=None)])
+    filename, pickup = trip()["filename"], trip()[YELLOW.pickup]
+    assert_rows(jobs.database_export(spark, str(tmp_path)), [(filename, 3, pickup, pickup, 20.0)])
+
+
 def test_the_zone_table_is_replaced_from_a_file(spark, tmp_path, namespace):
     lines = ['"LocationID","Zone","Borough"', '1,"A, ""b"" ",007', '1,"N/A",""', "x,y,z", "2,short"]
     (tmp_path / "lookup.csv").write_text("\n".join(lines))
