@@ -60,6 +60,13 @@ def test_export_to_an_embedded_database_under_a_file_uri(spark, tmp_path, shared
     assert_rows(jobs.database_export(spark, str(tmp_path)), [(filename, 3, pickup, pickup, 20.0)])
 
 
+def test_ingest_to_an_embedded_database_under_a_file_uri(spark, tmp_path, shared_folder_as_uri):
+    lines = archived(spark, (1, 1, header()), (2, 1, line()), (3, 1, "bad"), (4, 1, line()))
+    lines.write.parquet(str(tmp_path / "yellow_csv_lines.parquet"))
+    fields = [trip()[name] for name in YELLOW.columns]
+    assert_rows(jobs.ingest_month_to_database(spark, str(tmp_path)), [(0, *fields), (2, *fields)])
+
+
 def test_the_zone_table_is_replaced_from_a_file(spark, tmp_path, namespace):
     lines = ['"LocationID","Zone","Borough"', '1,"A, ""b"" ",007', '1,"N/A",""', "x,y,z", "2,short"]
     (tmp_path / "lookup.csv").write_text("\n".join(lines))
