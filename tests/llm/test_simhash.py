@@ -9,6 +9,7 @@ import xxhash
 
 from tests.comparing import assert_rows
 from tests.llm.made_up import ascii_lower, documents, least_reachable, odd_documents, prose
+from tests.measuring import measured
 from triplake.llm import jobs, simhash
 from triplake.llm.components import component_roots
 from triplake.session import scoped_settings
@@ -52,6 +53,29 @@ def test_meeting_in_the_middle_loses_no_link(spark, radius):
     assert least_reachable(prints, links) == least_reachable(prints, near)
 
 
+def test_fingerprints_without_a_neighbour_emit_no_variants(spark):
+    chance = random.Random(1)
+    prints = [chance.getrandbits(64) - 2**63 for _ in range(2000)]
+    near = [(each, each ^ sum(1 << n for n in chance.sample(range(63), 3))) for each in prints[:20]]
+    prints += [other for _, other in near]
+    distinct = literal_rows(spark, [(each,) for each in prints], "fingerprint long")
+    with measured(spark) as work:
+        assert_rows(simhash.near_links(distinct), [(max(pair), min(pair)) for pair in near])
+    assert 0 < work.rows_shuffled < 50 * len(prints)
+
+
+@pytest.mark.parametrize("count", [0, 10**4, 10**6, 10**8, 10**10])
+def test_any_three_bits_are_masked_out_together_at_any_size(count):
+    masks = simhash._block_masks(count, max_distance=3, variants_each=600)
+    flips = map(sum, combinations([1 << bit for bit in range(64)], 3))
+    assert all(any(each & mask == each for mask in masks) for each in flips)
+
+
+def test_null_and_repeated_fingerprints_make_no_links_of_their_own(spark):
+    rows = [(None,), (None,), (-1,), (-1,), (0,), (0,), (7,)]
+    assert_rows(simhash.near_links(literal_rows(spark, rows, "fingerprint long")), [(7, 0)])
+
+
 def test_components_of_a_long_path_and_a_hub_spread_over_many_tasks(spark):
     nodes = random.Random(1).sample(range(-500, 500), 600)
     links = [*zip(nodes[:299], nodes[1:300], strict=True), *((n, nodes[-1]) for n in nodes[300:])]

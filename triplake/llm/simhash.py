op7_simhash_near_dedup: emit no variants for isolated fingerprints

Symptom: Grouping near duplicates shuffled 2.5 times its input, 252 MB for 0.10 GB of documents.
Evidence: 244 MB of it were 28.7 million variant rows from 47,223 fingerprints, of which only 1,070 have a neighbour.
Fix: Before variants are made, drop the fingerprints that stay unique whichever three blocks of bits are masked out, as they can have no neighbour. The rest meet in the middle as before; block and task counts follow the data, and no broadcast is added.
Effect: at 0.6 GB of input CPU 610 -> 544 s, shuffle 2.61 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 72 -> 69 MB; at 6 GB of input CPU 4018 -> 1707 s, shuffle 32.68 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.84 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 503 -> 101 MB; with hot keys, at 0.6 GB of input CPU 604 -> 531 s, shuffle 2.05 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 72 -> 68 MB.

@@ -8,16 +8,20 @@ variants with ``h + 1`` of its set bits cleared.
 
 No variant can be hot, since only the few fingerprints around it emit it, however many documents
 have them.
+
+Variants are hundreds of rows for each fingerprint, so those that provably have no neighbour are
+left out beforehand.
 """
 
 from __future__ import annotations
 
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.llm import corpus
@@ -102,10 +106,11 @@ def near_links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
         raise ValueError("max_distance must be 0 to 5; larger balls have too many variants")
     half, odd = divmod(max_distance, 2)
     ball = [mask for flips in range(half + 1) for mask in _masks(flips)]
-    needed = distinct.count() * len(ball) // _HUBS_PER_TASK
-    tasks = max(shuffle_partitions(distinct.sparkSession), needed)
+    variants_each = 2 * len(ball) + odd * comb(_BITS // 2, half + 1)
+    candidates = materialize(_without_isolated(distinct, max_distance, variants_each))
+    tasks = _tasks(distinct.sparkSession, candidates.count() * len(ball))
     # Each fingerprint becomes hundreds of rows, far too many for the tasks of its small scan.
-    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    spread = candidates.repartition(tasks, "fingerprint")
     inner = emitted = _variants(spread, ball)
     if odd:
         shell = _variants(spread, _masks(half + 1))
@@ -125,6 +130,41 @@ def near_links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     return pairs.distinct().where(distance <= max_distance)
 
 
+def _without_isolated(distinct: DataFrame, max_distance: int, variants_each: int) -> DataFrame:
+    """Every fingerprint that has a neighbour, and few of the others.
+
+    Cut into blocks, two neighbours differ in ``max_distance`` of them at most. So a fingerprint
+    that stays unique, whichever ``max_distance`` blocks are masked out, has none.
+    """
+    count = distinct.count()
+    masks = _block_masks(count, max_distance, variants_each)
+    tasks = _tasks(distinct.sparkSession, count * len(masks))
+    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    rest = F.col("fingerprint").bitwiseAND(F.bitwise_not("flips"))
+    alike = F.count("*").over(Window.partitionBy(rest))
+    counted = _variants(spread, masks).repartition(tasks, rest).withColumn("alike", alike)
+    return counted.where("alike > 1").select("fingerprint").distinct()
+
+
+def _block_masks(count: int, max_distance: int, variants_each: int) -> list[int]:
+    """Each choice of ``max_distance`` blocks, at the block size that shuffles the fewest rows.
+
+    More blocks make more choices, but fewer of ``count`` fingerprints look alike by chance.
+    """
+
+    def rows_each(blocks: int) -> float:
+        choices, bits_left = comb(blocks, max_distance), _BITS * (1 - max_distance / blocks)
+        return choices + variants_each * min(1, choices * count / 2**bits_left)
+
+    blocks = min(range(max_distance + 1, _BITS + 1), key=rows_each)
+    each_block = [sum(_masks(1)[first::blocks]) for first in range(blocks)]
+    return [sum(chosen) for chosen in combinations(each_block, max_distance)]
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    return max(shuffle_partitions(spark), rows // _HUBS_PER_TASK)
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     columns = (words[first:] for first in range(min(shingle_words, len(words))))
