@@ -6,8 +6,9 @@ that it brought itself. Keys that another file brought, and keys that it no long
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -91,7 +92,9 @@ def _apply(loading: KeyedLoad, batch: DataFrame) -> dict[str, Row]:
     """Change the target, and return each file's ``added`` and ``replaced`` rows and their total."""
     target, stored = loading.target, loading.possible_matches(batch)
     with Scratch(loading.spark) as scratch:
-        changed = _changed_keys(batch, stored, scratch)
+        sent = scratch.keep(batch.select(KEY).distinct())
+        held = scratch.keep(lookup(stored, sent, KEY, "left_semi"))
+        changed = scratch.keep(_changed_keys(batch, held))
         tally = F.struct(
             F.sum(F.when(F.col("is_new"), F.col("rows")).otherwise(0)).alias("added"),
             F.sum(F.when(F.col("is_new"), 0).otherwise(F.col("rows"))).alias("replaced"),
@@ -103,32 +106,51 @@ def _apply(loading: KeyedLoad, batch: DataFrame) -> dict[str, Row]:
 
         owned = lookup(batch, changed.select(KEY, F.col("filename").alias("owner")), KEY, "inner")
         incoming = scratch.keep(owned.where("filename = owner").drop("owner"))
-        outgoing = lookup(stored, changed.select(KEY), KEY, "left_semi")
-        touched = target.read_partitions_of(incoming.unionByName(outgoing))
-        staying = lookup(touched, changed.select(KEY), KEY, "left_anti")
-        rows = staying.unionByName(incoming)
-
-        # A key can move between a day and the partition of nulls, and leave its old one empty.
-        day = target.layout.value()
-        emptied = outgoing.select(day).subtract(rows.select(day).distinct()).collect()
-        swap_partitions(target, rows)
-        for (value,) in emptied:
-            target.clear_partition(value)
+        _replace_keys(target, changed.select(KEY), held, incoming)
     return tallies
 
 
-def _changed_keys(batch: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    """The keys to write: the ``filename`` that owns each, its ``rows`` there, and if ``is_new``."""
-    sent = scratch.keep(
-        batch.groupBy(KEY, "filename").agg(
-            F.count("*").alias("rows"), F.sum(cents("total_amount")).alias("cents")
+def _changed_keys(batch: DataFrame, held: DataFrame) -> DataFrame:
+    """The keys to write: the ``filename`` that owns each, its ``rows`` there, and if ``is_new``.
+
+    ``held`` are the target's rows of the batch's keys. What a file sends of a key is what is held
+    from it plus the balance between the two.
+    """
+    old = held.withColumns({"surplus": F.lit(1), "is_held": F.lit(True)})
+    balances = row_balances(batch, held).withColumn("is_held", F.lit(False))
+    claims = (
+        old.unionByName(balances)
+        .groupBy(KEY, "filename")
+        .agg(
+            F.bool_and(~F.col("is_held")).alias("is_new"),
+            F.bool_or(~F.col("is_held")).alias("differs"),
+            F.sum("surplus").alias("rows"),
+            F.sum(F.col("surplus") * cents("total_amount")).alias("cents"),
         )
     )
-    held = scratch.keep(lookup(stored, sent.select(KEY), KEY, "left_semi"))
-    claims = sent.select(KEY, "filename", F.lit(True).alias("is_new")).union(
-        held.select(KEY, "filename", F.lit(False))
+    first_claim = F.min(F.struct("is_new", "filename", "differs", "rows", "cents"))
+    owners = claims.groupBy(KEY).agg(first_claim.alias("owner")).select(KEY, "owner.*")
+    return owners.where(F.col("differs") & (F.col("rows") > 0)).drop("differs")
+
+
+def _replace_keys(target: Table, keys: DataFrame, held: DataFrame, incoming: DataFrame) -> None:
+    """Put ``incoming`` in place of the target's rows of ``keys``, all of which are in ``held``."""
+
+    def staying(days: Iterable[date | None]) -> DataFrame:
+        return lookup(target.read_partitions(days), keys, KEY, "left_anti")
+
+    day = target.layout.value().alias("day")
+    outgoing = lookup(held, keys, KEY, "left_semi")
+    moves = incoming.select(day, F.lit(True).alias("gains")).union(
+        outgoing.select(day, F.lit(False))
     )
-    owners = claims.groupBy(KEY).agg(F.min(F.struct("is_new", "filename")).alias("owner"))
-    differing = row_balances(batch, held).select(KEY, "filename").distinct()
-    by_owner = sent.join(owners.select(KEY, "owner.*"), [KEY, "filename"])
-    return scratch.keep(by_owner.join(differing, [KEY, "filename"]))
+    # One row for each day that changes.
+    touched = moves.groupBy("day").agg(F.bool_or("gains").alias("gains")).collect()
+
+    # A key can move between a day and the partition of nulls, and leave its old one empty.
+    emptied = {row.day for row in touched if not row.gains}
+    if emptied:
+        emptied -= {row.day for row in staying(emptied).select(day).distinct().collect()}
+    swap_partitions(target, staying(row.day for row in touched).unionByName(incoming))
+    for value in emptied:
+        target.clear_partition(value)
