@@ -1,16 +1,18 @@
 """Copies of a table in several layouts, and the questions that compare them."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import Stopped, line, plan_of, trip, write_trips
+from tests.measuring import measured
 from triplake.feeds import YELLOW
 from triplake.plans.warehouse import comparisons, jobs
 from triplake.plans.warehouse.compaction import compact
@@ -45,6 +47,49 @@ def test_rebuilt_copies_hold_every_row_and_prune_by_day(spark, awkward, namespac
         comparisons.reconcile(copies, YELLOW)
 
 
+@pytest.fixture
+def untidy_month(tmp_path):
+    usual = trip(filename=YELLOW.file_name("2024-01", "parquet"))
+    changes = [
+        {},
+        {"pulocationid": None},
+        {YELLOW.dropoff: None},
+        {"pulocationid": -1, YELLOW.dropoff: datetime(2098, 1, 1)},
+    ]
+    write_trips(tmp_path / "yellow_trips.parquet", [usual | change for change in changes] * 25)
+    return str(tmp_path)
+
+
+def test_the_external_table_is_measured_while_it_is_copied(spark, untidy_month, monkeypatch):
+    reconcile = comparisons.reconcile
+
+    def reading_only_the_copies(*arguments, **options):
+        with measured(spark) as work:
+            report = reconcile(*arguments, **options)
+        assert work.rows_read == 2 * 100
+        return report
+
+    monkeypatch.setattr(comparisons, "reconcile", reading_only_the_copies)
+    expected = [(layout, 100, 2, 2) for layout in ("external", "regular", "clustered")]
+    assert_rows(jobs.parquet_warehouse_build(spark, untidy_month), expected, ordered=True)
+
+
+def test_copies_that_both_lack_the_same_rows_fail_the_build(spark, untidy_month, monkeypatch):
+    replace, some = Table.replace, "pulocationid > 0"
+    monkeypatch.setattr(Table, "replace", lambda table, rows: replace(table, rows.where(some)))
+    with pytest.raises(comparisons.CopiesDisagree, match="record_count=100"):
+        jobs.parquet_warehouse_build(spark, untidy_month)
+
+
+def test_an_empty_source_reconciles_with_its_copies(spark, tmp_path, namespace):
+    write_trips(tmp_path / "yellow_trips.parquet", [])
+    seen = Observation()
+    trips = comparisons.observe_figures(read_trips(spark, tmp_path, YELLOW), YELLOW, seen)
+    copies = build_copies(trips, YELLOW, namespace, "dropoff", LAYOUTS)
+    report = comparisons.reconcile(copies, YELLOW, observed={"source": seen})
+    assert_rows(report, [(layout, 0, 0, 0) for layout in ("source", *LAYOUTS)])
+
+
 def test_partitioning_cuts_the_bytes_to_read(spark, medium_data):
     costs = jobs.scan_cost(spark, medium_data)
     rows_kept = costs.drop("files_kept", "bytes_kept")

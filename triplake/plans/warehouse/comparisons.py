@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from triplake.feeds import Feed
@@ -77,10 +77,26 @@ def table_spans(tables: Mapping[Table, Feed]) -> DataFrame:
     return listed.join(figures, "table_name", "left").fillna({"row_count": 0})
 
 
-def reconcile(tables: Layouts, feed: Feed) -> DataFrame:
+def observe_figures(trips: DataFrame, feed: Feed, seen: Observation) -> DataFrame:
+    """The same trips; a query that reads them once leaves :func:`reconcile`'s figures in ``seen``.
+
+    It holds one value for each location and each day, however many trips there are.
+    """
+    return trips.observe(
+        seen,
+        F.count("*").alias("record_count"),
+        F.size(F.collect_set("pulocationid")).alias("distinct_pulocationids"),
+        F.size(F.collect_set(F.to_date(feed.dropoff))).alias("dropoff_days"),
+    )
+
+
+def reconcile(
+    tables: Layouts, feed: Feed, observed: Mapping[str, Observation] | None = None
+) -> DataFrame:
     """Rows, distinct pickup locations and distinct dropoff days, which must agree on all tables.
 
-    Raises :class:`CopiesDisagree` if they don't.
+    Raises :class:`CopiesDisagree` if they don't. ``observed`` adds layouts that were already read
+    through :func:`observe_figures`, and so need no further scan.
     """
 
     def figures(table: Table) -> DataFrame:
@@ -93,7 +109,8 @@ def reconcile(tables: Layouts, feed: Feed) -> DataFrame:
         )
 
     report = _ask_each(tables, figures)
-    measured = report.collect()
+    measured = [Row(layout=layout, **seen.get) for layout, seen in (observed or {}).items()]
+    measured += report.collect()
     if len({row[1:] for row in measured}) > 1:
         raise CopiesDisagree(f"the copies differ: {measured}")
     return literal_rows(report.sparkSession, measured, report.schema)

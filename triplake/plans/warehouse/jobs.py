@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.feeds import ANALYSIS_TYPES, YELLOW
@@ -80,8 +80,10 @@ def parquet_warehouse_build(
         raise FileNotFoundError([it.filename for it in landed.months if it.status == MISSING])
     files = [month.filename for month in landed.months]
     external = external_parquet(landing, f"{namespace}.{YELLOW.stem}_external", files)
-    copies = build_copies(external.read(), YELLOW, namespace, "dropoff", ["regular", CLUSTERED])
-    return comparisons.reconcile({"external": external, **copies}, YELLOW)
+    seen = Observation()
+    trips = comparisons.observe_figures(external.read(), YELLOW, seen)
+    copies = build_copies(trips, YELLOW, namespace, "dropoff", ["regular", CLUSTERED])
+    return comparisons.reconcile(copies, YELLOW, observed={"external": seen})
 
 
 def unified_trips(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
